@@ -23,6 +23,32 @@ def feed_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cleanse_posts(pages)
 
 
+# DuckDB: items of successful post pages, in array order.
+POST_PAGE_ITEMS_SQL = """
+WITH pages AS (
+  SELECT page_id, body FROM feed_pages
+  WHERE source = 'posts' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.items') = 'ARRAY'
+),
+items AS (
+  SELECT page_id, CAST(i - 1 AS INTEGER) AS item_index, json_extract(body, '$.items')[i - 1] AS item
+  FROM pages, range(1, 1 + CAST(json_array_length(body, '$.items') AS BIGINT)) AS r(i)
+),
+cleansed AS (
+  SELECT page_id, item_index, item ->> 'id' AS key,
+         json_object('id', item -> 'id', 'content', item -> 'content', 'sendTime', item -> 'sendTime',
+                     'sendTimePersian', item -> 'sendTimePersian', 'senderName', item -> 'senderName',
+                     'senderUsername', item -> 'senderUsername', 'type', item -> 'type',
+                     'raw-data', CASE WHEN coalesce(item ->> 'image', '') != ''
+                                      THEN json_merge_patch(item, '{"image": null}') ELSE item END) AS value
+  FROM items
+  WHERE json_type(item) = 'OBJECT' AND item ->> 'content' IS NOT NULL AND item ->> 'content' != ''
+)
+"""
+
+FEED_POST_INGEST_SQL = POST_PAGE_ITEMS_SQL + "SELECT page_id, item_index, key, value FROM cleansed"
+
+
 def feed_profile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per profile, keyed by username."""
     return ops.profile_messages_from_pages(feed_pages(spark, data_dir))
@@ -41,3 +67,31 @@ WHERE source = 'profiles' AND status = 200 AND json_valid(body) AND json_type(bo
 def post_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged post messages from the cleansed ones, keyed by post id."""
     return ops.tag_posts(ops.cleanse_posts(feed_pages(spark, data_dir)))
+
+
+POST_TAGGING_SQL = POST_PAGE_ITEMS_SQL + """
+, fields AS (
+  SELECT page_id, item_index,
+         value ->> 'id' AS id, value ->> 'content' AS content, value ->> 'sendTime' AS sendTime,
+         value ->> 'sendTimePersian' AS sendTimePersian, value ->> 'senderName' AS senderName,
+         value ->> 'senderUsername' AS senderUsername, value ->> 'type' AS type
+  FROM cleansed
+),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(sendTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                 THEN try_strptime(sendTime, '%Y-%m-%dT%H:%M:%SZ') END AS event_ts
+  FROM fields
+)
+SELECT page_id, item_index, coalesce(id, '') AS key,
+       json_object('id', coalesce(id, ''), 'content', coalesce(content, ''), 'sendTime', coalesce(sendTime, ''),
+                   'sendTimePersian', coalesce(sendTimePersian, ''), 'senderName', coalesce(senderName, ''),
+                   'senderUsername', coalesce(senderUsername, ''), 'type', coalesce(type, ''),
+                   'hashtags', regexp_extract_all(coalesce(content, ''), '#([\\p{L}\\p{N}_]+)', 1),
+                   'timestamp', coalesce(strftime(event_ts, '%Y-%m-%d %H:%M:%S'), ''),
+                   'persian_timestamp', coalesce(strftime(timezone('Asia/Tehran', timezone('UTC', event_ts)),
+                                                          '%Y-%m-%d %H:%M:%S'), ''),
+                   'persianYear', coalesce(substr(sendTimePersian, 1, 4), ''),
+                   'persianMonth', coalesce(substr(sendTimePersian, 6, 2), ''),
+                   'persianDay', coalesce(substr(sendTimePersian, 9, 2), '')) AS value
+FROM timed
+"""

@@ -9,7 +9,7 @@ from tidewater import session
 from tidewater.functions.messages import POST_SCHEMA, decode_messages, message_rejects
 from tidewater.operators import posts as ops
 from tidewater.operators import sketches
-from tidewater.plans.posts_sql import DECODED_POSTS_SQL
+from tidewater.plans.posts_sql import DECODED_POSTS_SQL, jalali_label_sql
 from tidewater.sources.tables import read_table
 
 TOPIC_TABLE = "post_messages"
@@ -231,6 +231,14 @@ def jalali_send_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.jalali_send_time_check(decoded_posts(spark, data_dir))
 
 
+JALALI_SEND_TIME_CHECK_SQL = DECODED_POSTS_SQL + f"""
+SELECT "partition", "offset", id, sendTime, sendTimePersian, expected
+FROM (SELECT *, {jalali_label_sql('local_time', '/', False)} AS expected FROM timed
+      WHERE local_time IS NOT NULL AND sendTimePersian IS NOT NULL)
+WHERE sendTimePersian != expected
+"""
+
+
 def post_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival lag per local event hour."""
     return ops.lateness_report(decoded_posts(spark, data_dir))

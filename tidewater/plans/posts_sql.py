@@ -27,3 +27,29 @@ timed AS (
   )
 )
 """
+
+
+def jalali_sql(ts: str) -> dict[str, str]:
+    """DuckDB expressions for the Jalali year, month and day of a wall-clock timestamp.
+
+    The same 33-year arithmetic cycle as :mod:`tidewater.functions.jalali`.
+    """
+    n = f"(date_diff('day', DATE '1970-01-01', CAST({ts} AS DATE)) + 1075195)"
+    rest = f"({n} % 12053)"
+    u = f"({rest} % 1461)"
+    base = f"(({n} // 12053) * 33 + ({rest} // 1461) * 4 - 1595)"
+    year = f"(CASE WHEN {u} > 365 THEN {base} + ({u} - 1) // 365 ELSE {base} END)"
+    doy = f"(CASE WHEN {u} > 365 THEN ({u} - 1) % 365 ELSE {u} END)"
+    month = f"(CASE WHEN {doy} < 186 THEN {doy} // 31 + 1 ELSE ({doy} - 186) // 30 + 7 END)"
+    day = f"(CASE WHEN {doy} < 186 THEN {doy} % 31 + 1 ELSE ({doy} - 186) % 30 + 1 END)"
+    return {"year": year, "month": month, "day": day}
+
+
+def jalali_label_sql(ts: str, sep: str = "-", seconds: bool = True) -> str:
+    """DuckDB expression for the Jalali label of a wall-clock timestamp."""
+    j = jalali_sql(ts)
+    if seconds:
+        return (f"printf('%04d{sep}%02d{sep}%02d %02d:%02d:%02d', {j['year']}, {j['month']}, {j['day']}, "
+                f"hour({ts}), minute({ts}), CAST(second({ts}) AS INTEGER))")
+    return (f"printf('%04d{sep}%02d{sep}%02d %02d:%02d', {j['year']}, {j['month']}, {j['day']}, "
+            f"hour({ts}), minute({ts}))")
