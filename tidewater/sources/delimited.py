@@ -41,8 +41,14 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool
 
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False,
                max_files: int | None = None, sep: str = ",") -> DataFrame:
-    """Stream new CSV files from a drop folder, ``max_files`` files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("header", header).option("sep", sep)
+    """Stream new CSV files from a drop folder, ``max_files`` files per micro-batch.
+
+    Field text is kept exactly as written, surrounding spaces included.
+    """
+    reader = (
+        spark.readStream.schema(schema).option("header", header).option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.csv(path)

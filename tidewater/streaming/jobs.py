@@ -24,7 +24,8 @@ from tidewater.streaming.sinks import changelog_writer, latest_result_writer
 LATENESS = "10 minutes"
 
 
-def replay_topic(messages: DataFrame, path: str, slices: int = 8, time: str = "timestamp") -> list[str]:
+def replay_topic(messages: DataFrame, path: str, slices: int = 8, time: str = "timestamp",
+                 first_slice: int = 0) -> list[str]:
     """Land topic records as ``slices`` files in arrival order, one write per slice.
 
     Slice bounds are approximate quantiles of the arrival time (``slices - 1``
@@ -44,7 +45,7 @@ def replay_topic(messages: DataFrame, path: str, slices: int = 8, time: str = "t
             cond = cond & (F.unix_micros(time) >= lo)
         if hi is not None:
             cond = cond & (F.unix_micros(time) < hi)
-        out = f"{path}/slice={i:05d}"
+        out = f"{path}/slice={first_slice + i:05d}"
         messages.where(cond).coalesce(1).write.mode("overwrite").parquet(out)
         written.append(out)
     return written
@@ -90,9 +91,8 @@ def trending_stream(spark: SparkSession, topic_path: str, checkpoint: str, out:
     stream = read_topic(spark, topic_path, max_files_per_trigger=1)
     trends = post_ops.trending_hashtags(decode_messages(stream, POST_SCHEMA), watermark=lateness)
     if mode == "complete":
-        return run_available(trends, mode="complete", checkpoint=checkpoint,
-                             foreach_batch=latest_result_writer(out))
-    return run_available(trends, mode=mode, checkpoint=checkpoint, sink="parquet", path=out)
+        return run_complete(trends, out, checkpoint)
+    return run_append(trends, out, checkpoint, mode)
 
 
 def trending_hashtags_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,61 @@ def trending_hashtags_append(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, run = _replayed(spark, data_dir, "post_messages", "trending_append")
     trending_stream(spark, topic, f"{run}/checkpoint", f"{run}/out", mode="append")
     return spark.read.parquet(f"{run}/out")
+
+
+def run_complete(df: DataFrame, out: str, checkpoint: str):
+    """Drain a complete-mode aggregate; each batch's full result lands under ``out``."""
+    return run_available(df, mode="complete", checkpoint=checkpoint, foreach_batch=latest_result_writer(out))
+
+
+def run_append(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
+    """Drain an append-mode query into a Parquet sink.
+
+    In ``update`` mode every emitted row goes to a changelog under ``out``
+    with its batch id (see :func:`tidewater.streaming.sinks.changelog_writer`).
+    """
+    if mode == "update":
+        return run_available(df, mode="update", checkpoint=checkpoint, foreach_batch=changelog_writer(out))
+    return run_available(df, mode=mode, checkpoint=checkpoint, sink="parquet", path=out)
+
+
+def hashtag_counts_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str):
+    """Running uses per tag from the earliest offset, whole sorted result per batch."""
+    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
+    counts = post_ops.hashtag_counts(decode_messages(stream, POST_SCHEMA))
+    return run_complete(counts, out, checkpoint)
+
+
+def yearly_user_activity_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+                                year: str = post_ops.PERSIAN_YEAR):
+    """Posts per sender in a Jalali year, SQL over a named view of the stream."""
+    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
+    report = post_ops.yearly_user_activity(decode_messages(stream, POST_SCHEMA), year)
+    return run_complete(report, out, checkpoint)
+
+
+def prepare_posts_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str):
+    """Typed posts appended to a Parquet sink, undecodable messages to ``out``_rejects."""
+    from tidewater.functions.messages import message_rejects
+
+    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
+    q1 = run_append(post_ops.prepare_posts(decode_messages(stream, POST_SCHEMA)), out, checkpoint)
+    q2 = run_append(message_rejects(stream, POST_SCHEMA), out + "_rejects", checkpoint + "_rejects")
+    return q1, q2
+
+
+def tag_posts_stream(spark: SparkSession, raw_topic: str, tagged_topic: str, checkpoint: str):
+    """Topic to topic: cleansed raw posts in, tagged posts out, keyed by post id."""
+    from pyspark.sql import types as T
+
+    from tidewater.operators.feeds import tag_posts
+    from tidewater.sources.topics import publish
+
+    schema = T.StructType([
+        T.StructField("page_id", T.LongType()), T.StructField("item_index", T.IntegerType()),
+        T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
+    ])
+    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(raw_topic)
+    from tidewater.streaming.runner import drain
+
+    return drain(publish(tag_posts(raw), path=tagged_topic, checkpoint=checkpoint, trigger={"availableNow": True}))
