@@ -80,9 +80,19 @@ def unindexable_events(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("time").isNull())
 
 
-def store_events(indexed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write indexed events to one folder per partition name."""
-    indexed.repartition("index").write.mode(mode).partitionBy("index").parquet(path)
+def store_events(indexed: DataFrame, path: str, mode: str = "overwrite", tasks: int | None = None) -> None:
+    """Write indexed events to one folder per partition name.
+
+    Without ``tasks`` there is no shuffle: each input task writes its rows
+    sorted by partition name, one file per name it holds. With ``tasks`` the
+    events are first range partitioned on (index, time) into that many
+    balanced tasks, so a busy day is split across tasks, never put in one.
+    """
+    if tasks:
+        indexed = indexed.repartitionByRange(tasks, "index", "time")
+    else:
+        indexed = indexed.sortWithinPartitions("index")
+    indexed.write.mode(mode).partitionBy("index").parquet(path)
 
 
 def read_events(spark, path: str) -> DataFrame:

@@ -114,13 +114,17 @@ def latest_versions(changelog: DataFrame, keys: list[str], version: str = "batch
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
-def top_senders_latest_window(activity: DataFrame, n: int = 10) -> DataFrame:
+def top_senders_latest_window(activity: DataFrame, n: int = 10, newest: Column | None = None) -> DataFrame:
     """The ``n`` most active senders of the newest window.
 
     Ties go to the smaller sender name, nulls last. The newest window start
-    is an uncorrelated scalar subquery, evaluated once.
+    is an uncorrelated scalar subquery, evaluated once; pass ``newest`` when
+    it is cheaper to derive elsewhere (see :func:`newest_hour`). The filter on
+    it is pushed below the activity aggregate, so only that window's rows are
+    aggregated.
     """
-    newest = activity.agg(F.max("window_start")).scalar()
+    if newest is None:
+        newest = activity.agg(F.max("window_start")).scalar()
     latest = activity.where(F.col("window_start") == newest)
     return (
         latest.orderBy(F.col("count").desc(), F.col("senderUsername").asc_nulls_last())
@@ -129,6 +133,16 @@ def top_senders_latest_window(activity: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def newest_hour(posts: DataFrame, zone: str = TEHRAN) -> Column:
+    """Start of the newest local hour holding a post, as a scalar subquery.
+
+    A global max over the posts (partial per task, one row shuffled), so
+    finding the latest window never builds the full per-sender aggregate.
+    """
+    local = with_local_time(posts, zone)
+    return local.agg(F.date_trunc("hour", F.max("local_time"))).scalar()
+
+
 def window_activity_totals(activity: DataFrame) -> DataFrame:
     """Per window: total posts and distinct non-null senders, newest first.
 

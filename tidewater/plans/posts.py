@@ -157,7 +157,8 @@ GROUP BY 1, 2, 3
 
 def top_senders_latest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active senders of the newest local hour."""
-    return ops.top_senders_latest_window(hourly_sender_activity(spark, data_dir), 10)
+    decoded = decoded_posts(spark, data_dir)
+    return ops.top_senders_latest_window(ops.hourly_sender_activity(decoded), 10, ops.newest_hour(decoded))
 
 
 TOP_SENDERS_LATEST_HOUR_SQL = DECODED_POSTS_SQL + """
