@@ -262,3 +262,16 @@ def test_enrich_transactions_stream_static_join(spark, scratch):
     assert got == [(1, 7, "  Male"), (1, 100, "  Male"), (2, 50, "Female")]
     s = {r.gender: (r.transactions, r.total_amount, r.avg_rating) for r in sinks.read_latest_result(spark, summary).collect()}
     assert s == {"Male": (2, 107, 4.0), "Female": (1, 50, None)}
+
+
+def test_repeated_second_stage_report(spark, scratch, data_root):
+    from tidewater.streaming.reports import repeat_report, top_senders_report
+
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "post_messages.parquet"))
+    topic, changelog = os.path.join(scratch, "topic"), os.path.join(scratch, "changelog")
+    jobs.replay_topic(messages, topic, slices=2)
+    jobs.hourly_activity_stream(spark, topic, changelog, os.path.join(scratch, "ckpt"))
+    out = os.path.join(scratch, "reports")
+    assert repeat_report(spark, top_senders_report(changelog), out, every_s=0.1, runs=2) == 2
+    batch = post_ops.top_senders_latest_window(post_ops.hourly_sender_activity(decode_messages(messages, POST_SCHEMA)))
+    assert rows_of(spark.read.parquet(out + "/run=000001")) == rows_of(batch)

@@ -52,6 +52,18 @@ GROUP BY major_category ORDER BY convictions DESC
 """
 
 
+def crime_min_max_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric min, max and total of valid convictions per major category."""
+    return ops.min_max_sum(crime_records(spark, data_dir), "major_category")
+
+
+CRIME_MIN_MAX_SUM_SQL = f"""
+SELECT major_category, min({_VALID_COUNT}) AS "min-convictions", max({_VALID_COUNT}) AS "max-convictions",
+       CAST(sum({_VALID_COUNT}) AS BIGINT) AS convictions
+FROM crime_records GROUP BY major_category ORDER BY convictions DESC
+"""
+
+
 def crime_arrival_hour_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid convictions per UTC hour of day of file arrival."""
     return ops.sum_by_hour(crime_records(spark, data_dir), "landed_at")

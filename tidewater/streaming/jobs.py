@@ -158,3 +158,34 @@ def tag_posts_stream(spark: SparkSession, raw_topic: str, tagged_topic: str, che
     from tidewater.streaming.runner import drain
 
     return drain(publish(tag_posts(raw), path=tagged_topic, checkpoint=checkpoint, trigger={"availableNow": True}))
+
+
+def replay_by_time(df: DataFrame, path: str, time: str, slices: int = 4) -> None:
+    """Land any table as ``slices`` files in ``time`` order, one write per slice."""
+    qs = [i / slices for i in range(1, slices)]
+    bounds = sorted(set(int(b) for b in df.select(F.unix_micros(time).alias("_t")).approxQuantile("_t", qs, 0.001)))
+    edges = [None, *bounds, None]
+    for i in range(len(edges) - 1):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.unix_micros(time) >= edges[i])
+        if edges[i + 1] is not None:
+            cond = cond & (F.unix_micros(time) < edges[i + 1])
+        df.where(cond).coalesce(1).write.mode("append").parquet(path)
+
+
+def notification_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert notifications from the alert table replayed as a stream in start-time order.
+
+    Each group's ticks are decided as the watermark passes them, so the
+    output holds the notifications up to the final watermark.
+    """
+    from tidewater.streaming.alerts import notification_stream
+
+    session.prepare(spark)
+    run = session.run_dir(spark, "notification_stream")
+    alerts = read_table(spark, data_dir, "alerts")
+    replay_by_time(alerts, f"{run}/alerts", "starts_at")
+    stream = spark.readStream.schema(alerts.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/alerts")
+    run_append(notification_stream(stream), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
