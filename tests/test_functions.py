@@ -99,3 +99,21 @@ def test_integer_text(spark):
     vals = [" 12", "+3", "-4", "1.0", "n/a", "", None, "12 "]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     assert [r[0] for r in df.select(integer_or_null(F.col("s"))).collect()] == [12, 3, -4, None, None, None, None, 12]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab \t\r\n  x")), max_size=25)),
+                min_size=1, max_size=6))
+def test_text_stats_and_token_counts_match_python(spark, texts):
+    from collections import Counter
+
+    from tidewater.operators import wordcount as WC
+
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    lines = [line for t in texts for line in py_lines(t)]
+    s = WC.text_stats(docs).first()
+    assert s.chars == sum(len(x) for x in lines)
+    assert s.lines == len(lines)
+    assert s.words == sum(len(x.split()) for x in lines)
+    tokens = Counter(tok for line in lines for tok in line.split(" "))
+    assert {r.word: r["count"] for r in WC.document_word_count(docs).collect()} == dict(tokens)

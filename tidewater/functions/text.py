@@ -16,8 +16,10 @@ LINE_BREAK = r"\r\n|\n|\r"
 WORD = r"[\p{L}\p{N}_']+"
 # A hashtag: the run of letters, digits and underscores right after '#'.
 HASHTAG = r"#([\p{L}\p{N}_]+)"
+# Unicode White_Space characters, listed so the class needs no Unicode mode.
+WHITE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # A run of characters that are not Unicode White_Space.
-NON_SPACE_RUN = r"(?U)\S+"
+NON_SPACE_RUN = f"[^{WHITE_SPACE}]+"
 
 
 def text_lines(text: Column) -> Column:
@@ -34,6 +36,28 @@ def words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda w: F.lower(w))
 
 
+def without_final_break(text: Column) -> Column:
+    """Text without one line break at its very end."""
+    return F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
+
+
+def count_of(text: Column, piece: str) -> Column:
+    """Occurrences of a literal ``piece`` (no regex), by length difference."""
+    return F.floor((F.length(text) - F.length(F.replace(text, F.lit(piece), F.lit("")))) / len(piece))
+
+
+def line_count(text: Column) -> Column:
+    """Number of lines: one more than the breaks left after a final break is dropped."""
+    body = without_final_break(text)
+    breaks = count_of(body, "\n") + count_of(body, "\r") - count_of(body, "\r\n")
+    return F.when(text.isNotNull() & (F.length(text) > 0), breaks + 1).otherwise(0)
+
+
+def line_chars(text: Column) -> Column:
+    """Characters of all lines together, line breaks excluded."""
+    return F.length(F.translate(text, "\r\n", ""))
+
+
 def space_tokens(line: Column) -> Column:
     """Tokens between single spaces; empty tokens kept."""
     return F.split(line, " ", -1)

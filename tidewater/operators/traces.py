@@ -68,16 +68,17 @@ def compact_partitions(df: DataFrame, path: str, partition: str = "hour",
                        input_bytes: int | None = None, mode: str = "overwrite") -> None:
     """Rewrite rows into one folder per ``partition`` value, zstd, files of at most ``target_bytes``.
 
-    Rows are range partitioned on (partition, ts) into tasks of about
-    ``target_bytes`` of input each, so a heavy hour is split over several
-    tasks rather than landing in one, and each task writes few folders.
+    Rows are range partitioned on (partition, ts) into tasks of at most about
+    ``target_bytes`` of input each (and at least one task per core), so a
+    heavy hour is split over several tasks rather than landing in one, and
+    each task writes a contiguous run of folders.
     ``maxRecordsPerFile`` caps every file at the row count that fits the
     target, from the average row size.
     """
     spark = df.sparkSession
     if input_bytes is None:
         input_bytes = _input_bytes(spark, df)
-    tasks = max(1, -(-input_bytes // target_bytes))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-input_bytes // target_bytes))
     if bytes_per_row is None:
         bytes_per_row = 200
     max_rows = max(1, target_bytes // max(1, bytes_per_row))

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import LINE_BREAK, NON_SPACE_RUN, space_tokens, text_lines, words
+from tidewater.functions.text import (
+    NON_SPACE_RUN, line_chars, line_count, space_tokens, text_lines, without_final_break, words,
+)
 
 
 def lines_of(docs: DataFrame, column: str = "text") -> DataFrame:
@@ -20,14 +22,17 @@ def lines_of(docs: DataFrame, column: str = "text") -> DataFrame:
 
 
 def text_stats(docs: DataFrame, column: str = "text") -> DataFrame:
-    """Totals of characters (code points, breaks excluded), words and lines."""
+    """Totals of characters (code points, breaks excluded), words and lines.
+
+    Characters and lines come from length arithmetic on literal replacements
+    and words from one regex count, all per document: no explode, no shuffle
+    beyond the final one-row aggregate.
+    """
     t = F.col(column)
-    body = F.regexp_replace(t, r"(\r\n|\n|\r)\z", "")
-    nonempty = t.isNotNull() & (F.length(t) > 0)
     per_doc = docs.select(
-        F.when(nonempty, F.length(F.regexp_replace(body, LINE_BREAK, ""))).alias("chars"),
-        F.when(nonempty, F.regexp_count(t, F.lit(NON_SPACE_RUN))).alias("words"),
-        F.when(nonempty, F.size(F.split(body, LINE_BREAK, -1))).alias("lines"),
+        line_chars(t).alias("chars"),
+        F.regexp_count(t, F.lit(NON_SPACE_RUN)).alias("words"),
+        line_count(t).alias("lines"),
     )
     return per_doc.agg(
         F.coalesce(F.sum("chars"), F.lit(0)).cast("bigint").alias("chars"),
@@ -52,3 +57,19 @@ def most_used_word(docs: DataFrame, column: str = "text") -> DataFrame:
 def running_word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     """Count per space-separated token, case-sensitive, empty tokens included."""
     return lines.select(F.explode(space_tokens(F.col(column))).alias("word")).groupBy("word").count()
+
+
+def document_word_count(docs: DataFrame, column: str = "text") -> DataFrame:
+    """:func:`running_word_count` over the lines of documents, in one pass.
+
+    A line break separates tokens exactly as a space does, so splitting the
+    text once on breaks and spaces gives every line's tokens without
+    exploding lines first.
+    """
+    t = F.col(column)
+    tokens = F.split(without_final_break(t), r"\r\n|\n|\r| ", -1)
+    return (
+        docs.where(t.isNotNull() & (F.length(t) > 0))
+        .select(F.explode(tokens).alias("word"))
+        .groupBy("word").count()
+    )

@@ -63,7 +63,7 @@ SELECT word, "count" FROM (
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per space-separated token over all lines."""
-    return ops.running_word_count(ops.lines_of(documents(spark, data_dir)))
+    return ops.document_word_count(documents(spark, data_dir))
 
 
 RUNNING_WORD_COUNT_SQL = DOCUMENT_LINES_SQL + """
