@@ -16,15 +16,13 @@ LINE_BREAK = r"\r\n|\n|\r"
 WORD = r"[\p{L}\p{N}_']+"
 # A hashtag: the run of letters, digits and underscores right after '#'.
 HASHTAG = r"#([\p{L}\p{N}_]+)"
-# Unicode White_Space characters, listed so the class needs no Unicode mode.
-WHITE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # A run of characters that are not Unicode White_Space.
-NON_SPACE_RUN = f"[^{WHITE_SPACE}]+"
+NON_SPACE_RUN = r"(?U)\S+"
 
 
 def text_lines(text: Column) -> Column:
     """Array of lines; a trailing break starts no new line; empty text has none."""
-    body = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
+    body = without_final_break(text)
     return F.when(
         text.isNotNull() & (F.length(text) > 0),
         F.split(body, LINE_BREAK, -1),
@@ -36,9 +34,18 @@ def words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda w: F.lower(w))
 
 
+def final_break_length(text: Column) -> Column:
+    """Characters in the line break at the very end of ``text`` (0, 1 or 2)."""
+    return (
+        F.when(text.endswith("\r\n"), 2)
+        .when(text.endswith("\n") | text.endswith("\r"), 1)
+        .otherwise(0)
+    )
+
+
 def without_final_break(text: Column) -> Column:
-    """Text without one line break at its very end."""
-    return F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
+    """Text without one line break at its very end (no regex scan)."""
+    return F.substring(text, F.lit(1), F.length(text) - final_break_length(text))
 
 
 def count_of(text: Column, piece: str) -> Column:
@@ -47,15 +54,15 @@ def count_of(text: Column, piece: str) -> Column:
 
 
 def line_count(text: Column) -> Column:
-    """Number of lines: one more than the breaks left after a final break is dropped."""
-    body = without_final_break(text)
-    breaks = count_of(body, "\n") + count_of(body, "\r") - count_of(body, "\r\n")
-    return F.when(text.isNotNull() & (F.length(text) > 0), breaks + 1).otherwise(0)
+    """Number of lines: breaks (CRLF counted once) plus one, minus a final break."""
+    breaks = count_of(text, "\n") + count_of(text, "\r") - count_of(text, "\r\n")
+    final = F.when(final_break_length(text) > 0, 1).otherwise(0)
+    return F.when(text.isNotNull() & (F.length(text) > 0), breaks - final + 1).otherwise(0)
 
 
 def line_chars(text: Column) -> Column:
     """Characters of all lines together, line breaks excluded."""
-    return F.length(F.translate(text, "\r\n", ""))
+    return F.length(text) - count_of(text, "\n") - count_of(text, "\r")
 
 
 def space_tokens(line: Column) -> Column:

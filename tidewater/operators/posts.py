@@ -9,7 +9,7 @@ tag from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.jalali import split_jalali
@@ -114,21 +114,24 @@ def latest_versions(changelog: DataFrame, keys: list[str], version: str = "batch
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
-def top_senders_latest_window(activity: DataFrame, n: int = 10, newest: Column | None = None) -> DataFrame:
+def top_senders_latest_window(activity: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most active senders of the newest window.
 
-    Ties go to the smaller sender name, nulls last. The newest window start
-    is an uncorrelated scalar subquery, evaluated once; pass ``newest`` when
-    it is cheaper to derive elsewhere (see :func:`newest_hour`). The filter on
-    it is pushed below the activity aggregate, so only that window's rows are
-    aggregated.
+    Ties go to the smaller sender name, nulls last. One top-n over
+    (window start descending, count descending, sender): every row of the
+    newest window ranks before any older row, so the first ``n`` rows hold
+    the newest window's top ``n`` (plus older rows when it has fewer, which
+    are then dropped). The top-n is a per-task top-n merged once, so only
+    ``n`` rows per task cross the network and no second pass finds the
+    newest window.
     """
-    if newest is None:
-        newest = activity.agg(F.max("window_start")).scalar()
-    latest = activity.where(F.col("window_start") == newest)
+    order = [F.col("window_start").desc(), F.col("count").desc(), F.col("senderUsername").asc_nulls_last()]
+    top = activity.orderBy(*order).limit(n)
+    newest = F.max("window_start").over(Window.partitionBy())
     return (
-        latest.orderBy(F.col("count").desc(), F.col("senderUsername").asc_nulls_last())
-        .limit(n)
+        top.withColumn("_newest", newest)
+        .where(F.col("window_start") == F.col("_newest"))
+        .orderBy(F.col("count").desc(), F.col("senderUsername").asc_nulls_last())
         .select("window_start", "window_end", "senderUsername", "count")
     )
 
