@@ -46,3 +46,24 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tidewater/{name}/{uuid.uuid4().hex}"
+
+
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streaming(spark: SparkSession) -> SparkSession:
+    """Session settings for stateful streams, applied only where the session has none.
+
+    State lives in RocksDB (off-heap, spills to local disk, scales to large
+    keyed state) with changelog checkpointing, so each micro-batch uploads
+    only the changes. A checkpoint keeps the provider it was started with,
+    so an explicit setting always wins.
+    """
+    prepare(spark)
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    key = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(key, None) in (None, "false") and \
+            spark.conf.get("spark.sql.streaming.stateStore.providerClass") == STATE_STORE_PROVIDER:
+        spark.conf.set(key, "true")
+    return spark

@@ -51,12 +51,15 @@ def replay_topic(messages: DataFrame, path: str, slices: int = 8, time: str = "t
     return written
 
 
+REPLAY_SLICES = 4
+
+
 def _replayed(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str]:
     """Replay a stored topic table; returns (topic folder, run folder)."""
-    session.prepare(spark)
+    session.prepare_streaming(spark)
     run = session.run_dir(spark, name)
     topic = f"{run}/topic"
-    replay_topic(read_table(spark, data_dir, table), topic)
+    replay_topic(read_table(spark, data_dir, table), topic, slices=REPLAY_SLICES)
     return topic, run
 
 
@@ -182,7 +185,7 @@ def notification_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tidewater.streaming.alerts import notification_stream
 
-    session.prepare(spark)
+    session.prepare_streaming(spark)
     run = session.run_dir(spark, "notification_stream")
     alerts = read_table(spark, data_dir, "alerts")
     replay_by_time(alerts, f"{run}/alerts", "starts_at")
