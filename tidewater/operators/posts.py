@@ -43,6 +43,25 @@ def with_local_time(posts: DataFrame, zone: str = TEHRAN, column: str = "local_t
     return posts.withColumn(column, wall_clock(ts, zone)).where(F.col(column).isNotNull())
 
 
+def filter_nonempty(df: DataFrame, column: str = "content") -> DataFrame:
+    """Rows whose ``column`` is present and not the empty string (whitespace counts)."""
+    return df.where(F.col(column).isNotNull() & (F.length(column) > 0))
+
+
+def latest_window(df: DataFrame, column: str = "window_start") -> DataFrame:
+    """Rows whose ``column`` equals the table's maximum (an uncorrelated scalar subquery)."""
+    return df.where(F.col(column) == df.agg(F.max(column)).scalar())
+
+
+def leaderboard(counts: DataFrame, order: list[str], n: int | None = None) -> DataFrame:
+    """Sort a running aggregate by ``order`` columns, all descending; top ``n`` if given.
+
+    On a stream this is allowed only after an aggregation in complete mode.
+    """
+    out = counts.orderBy(*[F.col(c).desc() for c in order])
+    return out.limit(n) if n else out
+
+
 def explode_tags(posts: DataFrame, column: str = "hashtags", into: str = "hashtag") -> DataFrame:
     """One row per array element; null and empty arrays give no row."""
     return posts.withColumn(into, F.explode(column))

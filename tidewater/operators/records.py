@@ -13,6 +13,14 @@ def project_rename(df: DataFrame, columns: list[str], renames: dict[str, str]) -
     return df.select(*columns).withColumnsRenamed(renames)
 
 
+def project_nested(df: DataFrame, paths: list[str]) -> DataFrame:
+    """Flatten structs (``"data.*"``) or pick nested leaves (``"location.state"``).
+
+    A picked leaf is named after its last path part.
+    """
+    return df.select(*[F.col(p) if p.endswith(".*") else F.col(p).alias(p.rsplit(".", 1)[-1]) for p in paths])
+
+
 def crime_stream_rows(records: DataFrame) -> DataFrame:
     """Records trimmed to borough, year, month and convictions (text as given)."""
     return project_rename(records, ["borough", "year", "month", "value"], {"value": "convictions"})

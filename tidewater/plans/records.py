@@ -154,3 +154,23 @@ SELECT regexp_replace(c.Gender, '^[\\s\\x{85}\\p{Z}]+|[\\s\\x{85}\\p{Z}]+$', '',
 FROM shop_transactions t JOIN shop_customers c ON t.CustomerID = c.CustomerID
 GROUP BY 1
 """
+
+
+def load_vehicle_reports(spark: SparkSession, tsv_path: str, url: str, table: str,
+                         declared: bool = True, properties: dict | None = None,
+                         string_type: str | None = None) -> DataFrame:
+    """Whole batch job: scan a tab-separated day file, add buckets, drop bad fixes, append to a database.
+
+    With ``declared`` the file is read with the vehicle-report schema (no
+    inference pass); otherwise types are inferred. Appends are not
+    idempotent. ``string_type`` overrides the database's column type for
+    text when the table is created. Returns the rows that were appended.
+    """
+    from tidewater.sources.delimited import VEHICLE_SCHEMA, scan_delimited
+    from tidewater.sources.jdbc import sink_jdbc
+
+    session.prepare(spark)
+    raw = scan_delimited(spark, tsv_path, "\t", True, "null", VEHICLE_SCHEMA if declared else None)
+    kept = ops.vehicle_report_etl(raw)
+    sink_jdbc(kept, url, table, "append", properties, string_type=string_type)
+    return kept
