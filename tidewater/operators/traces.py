@@ -77,7 +77,9 @@ def compact_partitions(df: DataFrame, path: str, partition: str = "hour",
     """
     spark = df.sparkSession
     if input_bytes is None:
-        input_bytes = _input_bytes(spark, df)
+        from tidewater.sources.tables import input_bytes as files_bytes
+
+        input_bytes = files_bytes(df)
     tasks = max(spark.sparkContext.defaultParallelism, -(-input_bytes // target_bytes))
     if bytes_per_row is None:
         bytes_per_row = 200
@@ -92,17 +94,6 @@ def compact_partitions(df: DataFrame, path: str, partition: str = "hour",
     )
 
 
-def _input_bytes(spark, df: DataFrame) -> int:
-    """Total size of the files behind ``df`` (0 when it has none)."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(hconf).getFileStatus(p).getLen()
-    return total
-
-
 def service_summary_sql() -> str:
     """SQL over a span view and a container-log view: per-service activity."""
     return """

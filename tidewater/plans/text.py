@@ -19,7 +19,7 @@ WITH lines AS (
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, data_dir, "documents").select("text")
+    return read_table(spark, data_dir, "documents", spread=True).select("text")
 
 
 def text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
