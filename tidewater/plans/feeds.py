@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater import session
 from tidewater.operators import feeds as ops
 from tidewater.sources.tables import read_table
+from tidewater.sources.topics import publish_batch
 
 
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,9 @@ def feed_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ops.page_rejects(pages, "posts", "items").write.mode("overwrite").parquet(
         session.run_dir(spark, "feed_page_rejects")
     )
-    return ops.cleanse_posts(pages)
+    topic = session.run_dir(spark, "raw_post_topic")
+    publish_batch(ops.cleanse_posts(pages), topic)
+    return spark.read.parquet(topic).select("page_id", "item_index", "key", "value")
 
 
 # DuckDB: items of successful post pages, in array order.
@@ -50,8 +53,10 @@ FEED_POST_INGEST_SQL = POST_PAGE_ITEMS_SQL + "SELECT page_id, item_index, key, v
 
 
 def feed_profile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One message per profile, keyed by username."""
-    return ops.profile_messages_from_pages(feed_pages(spark, data_dir))
+    """One message per profile, published keyed by username, read back from the topic."""
+    topic = session.run_dir(spark, "profile_topic")
+    publish_batch(ops.profile_messages_from_pages(feed_pages(spark, data_dir)), topic)
+    return spark.read.parquet(topic).select("page_id", "item_index", "key", "value")
 
 
 FEED_PROFILE_INGEST_SQL = """

@@ -66,3 +66,18 @@ def publish(df: DataFrame, path: str | None = None, checkpoint: str | None = Non
     if kafka:
         return writer.format("kafka").options(**kafka).option("topic", topic).start()
     return writer.format("parquet").option("path", path).start()
+
+
+def publish_batch(messages: DataFrame, path: str | None = None, kafka: dict | None = None,
+                  topic: str | None = None, mode: str = "append") -> None:
+    """Publish keyed messages (``key``, ``value`` and any extra columns) from a batch job.
+
+    To Kafka when ``kafka`` options are given (partitioned by key there);
+    otherwise as Parquet files in the topic folder ``path``, hash partitioned
+    by key so one key's messages stay in one file per run.
+    """
+    if kafka:
+        messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").write.format(
+            "kafka").options(**kafka).option("topic", topic).save()
+        return
+    messages.repartition("key").write.mode(mode).parquet(path)
