@@ -275,3 +275,30 @@ def test_repeated_second_stage_report(spark, scratch, data_root):
     assert repeat_report(spark, top_senders_report(changelog), out, every_s=0.1, runs=2) == 2
     batch = post_ops.top_senders_latest_window(post_ops.hourly_sender_activity(decode_messages(messages, POST_SCHEMA)))
     assert rows_of(spark.read.parquet(out + "/run=000001")) == rows_of(batch)
+
+
+def test_deduplicated_trending_stream(spark, scratch, data_root):
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "post_messages.parquet"))
+    topic, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+    jobs.replay_topic(messages, topic, slices=2)
+    jobs.deduplicated_trending_stream(spark, topic, out, ckpt, within="7 days")
+    batch = post_ops.trending_hashtags(post_ops.dedupe_posts(decode_messages(messages, POST_SCHEMA)))
+    assert rows_of(sinks.read_latest_result(spark, out)) == rows_of(batch)
+
+
+def test_crime_append_with_console_preview(spark, scratch, data_root, capfd):
+    records, drop = crime_rows(spark, scratch, data_root)
+    out = os.path.join(scratch, "append")
+    rec_streams.crime_append(spark, drop, out, os.path.join(scratch, "ck"), console=True)
+    assert spark.read.parquet(out).count() == records.count()
+
+
+def test_metric_retention_split(spark):
+    from tidewater.operators.metrics import split_by_age
+
+    t = datetime(2022, 3, 10, 12)
+    df = spark.createDataFrame([("a", t), ("a", t - timedelta(hours=201))], "series string, ts timestamp")
+    kept, expired = split_by_age(df, "ts")
+    assert kept.count() == 1 and expired.count() == 1
+    kept, expired = split_by_age(df, "ts", max_age="300 hours")
+    assert kept.count() == 2 and expired.count() == 0

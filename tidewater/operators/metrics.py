@@ -30,3 +30,15 @@ def metric_quantiles(samples: DataFrame) -> DataFrame:
 
     valid = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
     return approx_quantiles(valid, ["series"], "value")
+
+
+def split_by_age(df: DataFrame, time: str, now=None, max_age: str = "200 hours") -> tuple[DataFrame, DataFrame]:
+    """(kept, expired) rows: expired when ``time`` is before ``now - max_age``.
+
+    ``now`` defaults to the greatest ``time``. Nothing expired is an empty
+    frame, not an error. Deleting is a separate step: write ``kept`` over a
+    fresh location (or drop expired partitions) explicitly.
+    """
+    now_col = df.agg(F.max(time)).scalar() if now is None else F.lit(now).cast("timestamp")
+    old = F.col(time) < now_col - F.expr(f"INTERVAL {max_age}")
+    return df.where(~old), df.where(old)

@@ -83,6 +83,12 @@ def trending_hashtags(posts: DataFrame, size: str = "1 hour", slide: str = "30 m
     local = with_local_time(posts, zone)
     if watermark:
         local = local.withWatermark("local_time", watermark)
+    return windowed_tag_counts(local, size, slide, more_than)
+
+
+def windowed_tag_counts(local: DataFrame, size: str = "1 hour", slide: str = "30 minutes",
+                        more_than: int = 2) -> DataFrame:
+    """Tag uses per sliding window of an existing ``local_time`` column, above a threshold."""
     tags = explode_tags(local.select("local_time", "hashtags"))
     counts = tags.groupBy(F.window("local_time", size, slide).alias("w"), "hashtag").count()
     return counts.where(F.col("count") > more_than).select(

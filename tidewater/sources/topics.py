@@ -35,7 +35,8 @@ def read_topic(spark: SparkSession, path: str | None = None, streaming: bool = T
     """
     if kafka:
         reader = spark.readStream if streaming else spark.read
-        return reader.format("kafka").options(**kafka).load()
+        opts = {"startingOffsets": "earliest", **kafka}
+        return reader.format("kafka").options(**opts).load()
     if not streaming:
         return spark.read.schema(schema).parquet(path)
     reader = spark.readStream.schema(schema)

@@ -192,3 +192,19 @@ def notification_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = spark.readStream.schema(alerts.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/alerts")
     run_append(notification_stream(stream), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
+
+
+def deduplicated_trending_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+                                 within: str = "1 hour"):
+    """Trending tags counting each post id once, complete result per batch.
+
+    One watermark, on local event time with delay ``within``, serves both
+    stateful steps: copies of a post id are dropped while the watermark is
+    within ``within`` of the post, after which the id's state is evicted, so
+    de-duplication state stays bounded on an endless topic; the windows use
+    the same watermark.
+    """
+    stream = decode_messages(read_topic(spark, topic_path, max_files_per_trigger=1), POST_SCHEMA)
+    local = post_ops.with_local_time(stream).withWatermark("local_time", within)
+    firsts = local.dropDuplicatesWithinWatermark(["id"])
+    return run_complete(post_ops.windowed_tag_counts(firsts), out, checkpoint)
