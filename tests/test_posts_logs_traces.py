@@ -198,3 +198,53 @@ def test_retention_splits(spark):
     assert {r.trace_id: r.expired for r in TR.trace_ages(spans).collect()} == {"x": False, "y": True}
     assert [r.trace_id for r in TR.expired_traces(spans).collect()] == ["y"]
     assert [r.trace_id for r in TR.kept_traces(spans).collect()] == ["x"]
+
+
+def brute_sessions(rows, idle=10):
+    """Sessions per trace by walking sorted spans; copies counted once."""
+    seen, by_trace = set(), {}
+    for trace, span, parent, service, ts in rows:
+        if (trace, span) in seen:
+            continue
+        seen.add((trace, span))
+        by_trace.setdefault(trace, []).append((ts, span, parent, service))
+    out = set()
+    for trace, items in by_trace.items():
+        items.sort()
+        cur = []
+        for item in items:
+            if cur and (item[0] - max(x[0] for x in cur)).total_seconds() > idle:
+                out.add(_summary(trace, cur, idle))
+                cur = []
+            cur.append(item)
+        out.add(_summary(trace, cur, idle))
+    return out
+
+
+def _summary(trace, cur, idle):
+    last = max(x[0] for x in cur)
+    return (trace, min(x[0] for x in cur), last + timedelta(seconds=idle), len(cur),
+            len({x[3] for x in cur if x[3] is not None}), sum(1 for x in cur if x[2] is None))
+
+
+def test_sessions_across_hour_edges_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    base = datetime(2022, 3, 10, 12, 59, 0)
+    rows = []
+    for trace in ("a", "b", "c"):
+        t = base
+        for i in range(200):
+            t = t + timedelta(seconds=rnd.choice([0, 1, 5, 10, 10, 11, 30, 0.5]))
+            row = (trace, f"s{i}", None if i % 17 == 0 else "p", rnd.choice(["x", "y", None]), t)
+            rows.append(row)
+            if i % 23 == 0:
+                rows.append(row)
+    edge = datetime(2022, 3, 10, 13, 0, 0)
+    for i, sec in enumerate([-5, 3, 12, 40]):
+        rows.append(("d", f"e{i}", None, "z", edge + timedelta(seconds=sec)))
+    df = spark.createDataFrame(rows, "trace_id string, span_id string, parent_span_id string, service string, ts timestamp")
+    got = {tuple(r) for r in TR.assemble_traces(df).collect()}
+    assert got == brute_sessions(rows)
+    assert ("d", edge - timedelta(seconds=5), edge + timedelta(seconds=22), 3, 1, 3) in got

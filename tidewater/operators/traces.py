@@ -2,38 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 IDLE = "10 seconds"
 TARGET_FILE_BYTES = 100 * 1024 * 1024
 
 
-def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None = None) -> DataFrame:
+def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None = None,
+                    bucket: str = "hour") -> DataFrame:
     """Sessions of each trace that close after ``idle`` without a new span.
 
     A span joins the session when it starts at most ``idle`` after the
     session's latest span; ``trace_end`` is that latest start plus ``idle``.
-    Copies (same trace_id and span_id) count once. The spans are hash
-    partitioned by trace once; both the de-duplication and the session merge
-    reuse that partitioning, so there is a single shuffle. On a stream pass
-    ``watermark`` so sessions close and are emitted once.
+    Copies (same trace_id and span_id) count once.
+
+    Batch plans run in two levels so a trace holding a large share of all
+    spans is never sessionized in one task: copies are dropped on
+    (trace_id, span_id), partial sessions are built per (trace_id, ``bucket``)
+    in parallel, and partial sessions that touch across a bucket edge are
+    stitched per trace. The stitch sees one row per partial session, not
+    per span. On a stream pass ``watermark``: sessions then close as the
+    watermark passes them and are emitted once.
     """
     if spans.isStreaming:
         wm = spans.withWatermark("ts", watermark or idle)
         unique = wm.dropDuplicatesWithinWatermark(["trace_id", "span_id"])
-    else:
-        unique = spans.repartition("trace_id").dropDuplicates(["trace_id", "span_id"])
-    sessions = unique.groupBy("trace_id", F.session_window("ts", idle).alias("s")).agg(
-        F.count(F.lit(1)).alias("spans"),
-        F.count_distinct("service").alias("services") if not spans.isStreaming
-        else F.approx_count_distinct("service").alias("services"),
-        F.count(F.when(F.col("parent_span_id").isNull(), True)).alias("root_spans"),
-        F.min("ts").alias("trace_start"),
+        sessions = unique.groupBy("trace_id", F.session_window("ts", idle).alias("s")).agg(
+            F.count(F.lit(1)).alias("spans"),
+            F.approx_count_distinct("service").alias("services"),
+            F.count(F.when(F.col("parent_span_id").isNull(), True)).alias("root_spans"),
+            F.min("ts").alias("trace_start"),
+        )
+        return sessions.select(
+            "trace_id", "trace_start", F.col("s.end").alias("trace_end"), "spans", "services", "root_spans"
+        )
+    unique = spans.dropDuplicates(["trace_id", "span_id"])
+    partial = unique.groupBy(
+        "trace_id", F.date_trunc(bucket, "ts").alias("_bucket"), F.session_window("ts", idle).alias("s")
+    ).agg(
+        F.min("ts").alias("p_start"), F.max("ts").alias("p_last"),
+        F.count(F.lit(1)).alias("p_spans"),
+        F.count(F.when(F.col("parent_span_id").isNull(), True)).alias("p_roots"),
+        F.collect_set("service").alias("p_services"),
     )
-    return sessions.select(
-        "trace_id", "trace_start", F.col("s.end").alias("trace_end"), "spans", "services", "root_spans"
+    gap_us = _seconds(idle) * 1_000_000
+    w = Window.partitionBy("trace_id").orderBy("p_start", "p_last")
+    prior_last = F.max("p_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts_new = prior_last.isNull() | (F.unix_micros("p_start") - F.unix_micros(prior_last) > gap_us)
+    marked = partial.withColumn("_new", F.when(starts_new, 1).otherwise(0))
+    marked = marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = marked.groupBy("trace_id", "_sid").agg(
+        F.min("p_start").alias("trace_start"), F.max("p_last").alias("_last"),
+        F.sum("p_spans").alias("spans"), F.sum("p_roots").alias("root_spans"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("p_services")))).cast("bigint").alias("services"),
     )
+    return merged.select(
+        "trace_id", "trace_start", (F.col("_last") + F.expr(f"INTERVAL {idle}")).alias("trace_end"),
+        "spans", "services", "root_spans",
+    )
+
+
+def _seconds(interval: str) -> int:
+    n, unit = interval.split()
+    return int(n) * {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
 
 
 def trace_ages(spans: DataFrame, now=None, max_age: str = "1 hour") -> DataFrame:
