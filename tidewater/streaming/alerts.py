@@ -31,46 +31,48 @@ STATE_SCHEMA = T.StructType(
 _NO_END = np.iinfo(np.int64).max
 
 
-def decide_ticks(starts: np.ndarray, ends: np.ndarray, t0: int, k_lo: int, k_hi: int, last_k: int | None,
-                 interval_us: int, step: int) -> tuple[list[tuple[int, str, int]], int | None]:
-    """Notifications for ticks ``k_lo..k_hi`` given the group's alerts (microseconds).
+def _group_state_fn(wait_s: int, interval_s: int, repeat_s: int):
+    """The per-group state function; self-contained so executors need not import this package."""
+    no_end = _NO_END
 
-    Returns ``[(k, kind, firing)]`` and the new last notified tick. ``ends``
-    uses the int64 maximum for alerts still firing.
-    """
-    if k_hi < k_lo:
-        return [], last_k
-    ks = np.arange(k_lo, k_hi + 1, dtype=np.int64)
-    t = t0 + ks * interval_us
-    s_sorted = np.sort(starts)
-    fires = ends > starts
-    fs, fe = np.sort(starts[fires]), np.sort(ends[fires])
-    firing = np.searchsorted(fs, t, "right") - np.searchsorted(fe, t, "right")
-    new = (np.searchsorted(s_sorted, t, "right") - np.searchsorted(s_sorted, t - interval_us, "right")) > 0
-    out = []
-    updates = ks[new & (ks >= 1)]
-    live = ks[firing > 0]
-    if k_lo == 0:
-        out.append((0, "first", int(firing[0])))
-        last_k = 0
-    while True:
-        u_pos = np.searchsorted(updates, (last_k if last_k is not None else k_lo - 1) + 1)
-        u = int(updates[u_pos]) if u_pos < len(updates) else None
-        r = None
-        if last_k is not None:
-            r_pos = np.searchsorted(live, last_k + step)
-            r = int(live[r_pos]) if r_pos < len(live) else None
-        if u is None and r is None:
-            break
-        if r is None or (u is not None and u <= r):
-            last_k, kind = u, "update"
-        else:
-            last_k, kind = r, "repeat"
-        out.append((last_k, kind, int(firing[last_k - k_lo])))
-    return out, last_k
+    def decide_ticks(starts: np.ndarray, ends: np.ndarray, t0: int, k_lo: int, k_hi: int, last_k: int | None,
+                     interval_us: int, step: int) -> tuple[list[tuple[int, str, int]], int | None]:
+        """Notifications for ticks ``k_lo..k_hi`` given the group's alerts (microseconds).
 
+        Returns ``[(k, kind, firing)]`` and the new last notified tick. ``ends``
+        uses the int64 maximum for alerts still firing.
+        """
+        if k_hi < k_lo:
+            return [], last_k
+        ks = np.arange(k_lo, k_hi + 1, dtype=np.int64)
+        t = t0 + ks * interval_us
+        s_sorted = np.sort(starts)
+        fires = ends > starts
+        fs, fe = np.sort(starts[fires]), np.sort(ends[fires])
+        firing = np.searchsorted(fs, t, "right") - np.searchsorted(fe, t, "right")
+        new = (np.searchsorted(s_sorted, t, "right") - np.searchsorted(s_sorted, t - interval_us, "right")) > 0
+        out = []
+        updates = ks[new & (ks >= 1)]
+        live = ks[firing > 0]
+        if k_lo == 0:
+            out.append((0, "first", int(firing[0])))
+            last_k = 0
+        while True:
+            u_pos = np.searchsorted(updates, (last_k if last_k is not None else k_lo - 1) + 1)
+            u = int(updates[u_pos]) if u_pos < len(updates) else None
+            r = None
+            if last_k is not None:
+                r_pos = np.searchsorted(live, last_k + step)
+                r = int(live[r_pos]) if r_pos < len(live) else None
+            if u is None and r is None:
+                break
+            if r is None or (u is not None and u <= r):
+                last_k, kind = u, "update"
+            else:
+                last_k, kind = r, "repeat"
+            out.append((last_k, kind, int(firing[last_k - k_lo])))
+        return out, last_k
 
-def _group_state_fn(wait_s: int, interval_s: int, repeat_s: int):
     interval_us = interval_s * 1_000_000
     step = int(np.ceil(repeat_s / interval_s))
     cols = [f.name for f in NOTIFY_SCHEMA.fields]
@@ -80,7 +82,7 @@ def _group_state_fn(wait_s: int, interval_s: int, repeat_s: int):
         for pdf in pdfs:
             s = pdf["starts_at"].astype("datetime64[us]").astype(np.int64).to_numpy()
             e = pdf["ends_at"].astype("datetime64[us]")
-            e = np.where(e.isna(), _NO_END, e.astype(np.int64))
+            e = np.where(e.isna(), no_end, e.astype(np.int64))
             new_s.append(s)
             new_e.append(np.asarray(e, dtype=np.int64))
         if state.exists:
