@@ -130,3 +130,29 @@ def test_hashtag_reach_within_bound(spark, data_root):
     assert est.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(est[k] - n) <= max(2, 0.05 * n)
+
+
+def _assert_ranks(values_by_key, rows, key, count_col):
+    for r in rows:
+        vals = sorted(values_by_key[r[key]])
+        n = len(vals)
+        assert r[count_col] == n
+        for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == est]
+            assert ranks and min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * n)
+
+
+def test_table_quantile_jobs_within_rank_tolerance(spark, data_root):
+    from tidewater.plans import metrics, weblog
+
+    folder = os.path.join(data_root, "sf0.01")
+    samples = spark.read.parquet(os.path.join(folder, "metric_samples.parquet"))
+    by_series = {}
+    for r in samples.where("value IS NOT NULL AND NOT isnan(value)").collect():
+        by_series.setdefault(r.series, []).append(r.value)
+    _assert_ranks(by_series, metrics.approx_metric_quantiles(spark, folder).collect(), "series", "samples")
+    by_url = {}
+    for r in weblog.parsed_log(spark, folder).collect():
+        by_url.setdefault(r.url, []).append(r.visit_len)
+    _assert_ranks(by_url, weblog.approx_visit_length_quantiles(spark, folder).collect(), "url", "visits")

@@ -50,6 +50,17 @@ def parse_container_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_container_logs(lines)
 
 
+PARSE_CONTAINER_LOGS_SQL = PARSED_CONTAINER_LOGS_SQL + """
+SELECT source_path, time, stream, message, tag, image_name, container_name, image_id, container_id,
+       map_from_entries(list_filter(
+         [{'k': 'tag', 'v': tag}, {'k': 'stream', 'v': stream}, {'k': 'image_name', 'v': image_name},
+          {'k': 'container_name', 'v': container_name}, {'k': 'image_id', 'v': image_id},
+          {'k': 'container_id', 'v': container_id}],
+         lambda e: e.v IS NOT NULL)) AS labels
+FROM logs
+"""
+
+
 def index_container_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored in daily ``logstash-yyyy.MM.dd`` partitions, read back."""
     return spark.read.parquet(_store(spark, data_dir)).select(
