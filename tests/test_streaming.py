@@ -302,3 +302,27 @@ def test_metric_retention_split(spark):
     assert kept.count() == 1 and expired.count() == 1
     kept, expired = split_by_age(df, "ts", max_age="300 hours")
     assert kept.count() == 2 and expired.count() == 0
+
+
+def test_changelog_stream_resumes_after_stop(spark, scratch, data_root):
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "post_messages.parquet"))
+    cut = messages.agg(F.expr("percentile_approx(unix_micros(timestamp), 0.5)")).first()[0]
+    topic, changelog, ckpt = (os.path.join(scratch, n) for n in ("topic", "changelog", "ckpt"))
+    jobs.replay_topic(messages.where(F.unix_micros("timestamp") < cut), topic, slices=2)
+    jobs.hourly_activity_stream(spark, topic, changelog, ckpt)
+    jobs.replay_topic(messages.where(F.unix_micros("timestamp") >= cut), topic, slices=2, first_slice=10)
+    jobs.hourly_activity_stream(spark, topic, changelog, ckpt)
+    latest = post_ops.latest_versions(sinks.read_changelog(spark, changelog),
+                                      ["window_start", "window_end", "senderUsername"])
+    batch = post_ops.hourly_sender_activity(decode_messages(messages, POST_SCHEMA))
+    assert rows_of(latest.select(*batch.columns)) == rows_of(batch)
+
+
+def test_memory_table_sink(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    land(spark, [post_message(1, datetime(2022, 3, 10, 10), tags=("a", "a"))], topic)
+    stream = decode_messages(read_topic(spark, topic), POST_SCHEMA)
+    q = sinks.sink_memory(post_ops.hashtag_counts(stream), "tag_counts_mem")
+    q.processAllAvailable()
+    q.stop()
+    assert [(r.hashtag, r["count"]) for r in spark.sql("SELECT * FROM tag_counts_mem").collect()] == [("a", 2)]

@@ -69,3 +69,15 @@ def sink_console(df: DataFrame, mode: str = "append", rows: int = 20, truncate:
 
     return start_stream(df, sink="console", mode=mode,
                         options={"numRows": str(rows), "truncate": str(truncate).lower()}, **kwargs)
+
+
+def sink_memory(df: DataFrame, name: str, mode: str = "complete", checkpoint: str | None = None):
+    """Expose a running query's output as the in-memory table ``name`` for batch SQL.
+
+    The table lives on the driver, so this suits small results (dashboards,
+    tests). At scale use :func:`changelog_writer` or
+    :func:`latest_result_writer`, which keep results in shared storage.
+    """
+    from tidewater.streaming.runner import start_stream
+
+    return start_stream(df, sink="memory", mode=mode, query_name=name, checkpoint=checkpoint)
