@@ -248,3 +248,22 @@ def test_sessions_across_hour_edges_match_brute_force(spark):
     got = {tuple(r) for r in TR.assemble_traces(df).collect()}
     assert got == brute_sessions(rows)
     assert ("d", edge - timedelta(seconds=5), edge + timedelta(seconds=22), 3, 1, 3) in got
+
+
+def test_counter_increase_handles_resets_and_edges(spark):
+    t = datetime(2022, 3, 10, 12, 0, 0)
+    s = timedelta(seconds=1)
+    # Made-up counter: rises, resets to 2, rises again across a five-minute edge; a copy and a NaN.
+    rows = [("c", t, 10.0), ("c", t + 15 * s, 14.0), ("c", t + 30 * s, 2.0), ("c", t + 30 * s, 2.0),
+            ("c", t + 45 * s, float("nan")), ("c", t + 299 * s, 5.0), ("c", t + 301 * s, 9.0), ("d", t, 1.0)]
+    df = spark.createDataFrame(rows, "series string, ts timestamp, value double")
+    got = sorted((r.series, r.interval_start, r.increase, r.samples) for r in M.counter_increase(df).collect())
+    assert got == [("c", t, 4.0 + 2.0 + 3.0, 4), ("c", t + 300 * s, 4.0, 1), ("d", t, 0.0, 1)]
+
+
+def test_span_duration_quantiles_counts_unique_spans(spark):
+    t = datetime(2022, 3, 10, 12)
+    rows = [("t", f"s{i}", "svc", "GET", t, i) for i in range(1, 101)] + [("t", "s1", "svc", "GET", t, 1)]
+    df = spark.createDataFrame(rows, "trace_id string, span_id string, service string, operation string, ts timestamp, duration_us long")
+    r = M.span_duration_quantiles(df).first()
+    assert (r.service, r.operation, r.spans, r.p50, r.p90, r.p99) == ("svc", "GET", 100, 50, 90, 99)

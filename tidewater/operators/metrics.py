@@ -42,3 +42,49 @@ def split_by_age(df: DataFrame, time: str, now=None, max_age: str = "200 hours")
     now_col = df.agg(F.max(time)).scalar() if now is None else F.lit(now).cast("timestamp")
     old = F.col(time) < now_col - F.expr(f"INTERVAL {max_age}")
     return df.where(~old), df.where(old)
+
+
+def counter_increase(samples: DataFrame, every_s: int = 300) -> DataFrame:
+    """Reset-aware increase of counter series per ``every_s`` interval.
+
+    Samples are ordered by time per series; each consecutive pair adds
+    ``cur - prev``, or ``cur`` when the counter went down (a reset). A pair
+    counts in the interval of its later sample. NaN and null values are
+    skipped and copies (same series and ts) count once.
+
+    Pairs inside an interval are taken per (series, interval) in parallel;
+    pairs across an interval edge are then added from one summary row per
+    (series, interval), so a busy series is never ordered in one task.
+    """
+    from pyspark.sql import Window
+
+    valid = (
+        samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .dropDuplicates(["series", "ts"])
+        .withColumn("interval_start", floor_to_seconds(F.col("ts"), every_s))
+    )
+    w = Window.partitionBy("series", "interval_start").orderBy("ts")
+    prev = F.lag("value").over(w)
+    step = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
+    inside = valid.withColumn("_step", step).groupBy("series", "interval_start").agg(
+        F.sum("_step").alias("_inside"),
+        F.min_by("value", "ts").alias("_first"),
+        F.max_by("value", "ts").alias("_last"),
+        F.count(F.lit(1)).alias("samples"),
+    )
+    w2 = Window.partitionBy("series").orderBy("interval_start")
+    before = F.lag("_last").over(w2)
+    edge = (
+        F.when(before.isNull(), F.lit(0.0))
+        .when(F.col("_first") >= before, F.col("_first") - before)
+        .otherwise(F.col("_first"))
+    )
+    return inside.select("series", "interval_start", (F.col("_inside") + edge).alias("increase"), "samples")
+
+
+def span_duration_quantiles(spans: DataFrame) -> DataFrame:
+    """Span count and approximate p50, p90, p99 of ``duration_us`` per service and operation."""
+    from tidewater.operators.sketches import approx_quantiles
+
+    unique = spans.dropDuplicates(["trace_id", "span_id"]).where(F.col("duration_us").isNotNull())
+    return approx_quantiles(unique, ["service", "operation"], "duration_us", count_as="spans")

@@ -42,3 +42,25 @@ FROM metric_samples GROUP BY series
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample count and approximate p50, p90, p99 per series."""
     return ops.metric_quantiles(samples(spark, data_dir))
+
+
+def metric_counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset-aware counter increase per series per five minutes."""
+    return ops.counter_increase(samples(spark, data_dir), 300)
+
+
+METRIC_COUNTER_INCREASE_SQL = """
+WITH v AS (
+  SELECT DISTINCT series, ts, value FROM metric_samples WHERE value IS NOT NULL AND NOT isnan(value)
+),
+p AS (
+  SELECT series, value,
+         make_timestamp(CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000) AS interval_start,
+         lag(value) OVER (PARTITION BY series ORDER BY ts) AS prev
+  FROM v
+)
+SELECT series, interval_start,
+       sum(CASE WHEN prev IS NULL THEN 0.0 WHEN value >= prev THEN value - prev ELSE value END) AS increase,
+       count(*) AS samples
+FROM p GROUP BY series, interval_start
+"""

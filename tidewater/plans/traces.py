@@ -80,3 +80,8 @@ SELECT trace_id, span_id, parent_span_id, service, operation, timezone('UTC', ts
        status_code, date_trunc('hour', timezone('UTC', ts)) AS hour
 FROM spans
 """
+
+
+def span_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span count and approximate duration quantiles per service and operation."""
+    return ops.span_duration_quantiles(spans(spark, data_dir))
