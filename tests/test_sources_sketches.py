@@ -156,3 +156,14 @@ def test_table_quantile_jobs_within_rank_tolerance(spark, data_root):
     for r in weblog.parsed_log(spark, folder).collect():
         by_url.setdefault(r.url, []).append(r.visit_len)
     _assert_ranks(by_url, weblog.approx_visit_length_quantiles(spark, folder).collect(), "url", "visits")
+
+
+def test_sql_across_lake_formats(spark, scratch):
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    right = spark.createDataFrame([(1, 10.5), (3, 1.0)], "k int, x double")
+    left.write.option("header", True).csv(os.path.join(scratch, "csv"))
+    right.write.orc(os.path.join(scratch, "orc"))
+    a = lake.scan_lake(spark, os.path.join(scratch, "csv"), "csv", header="true", inferSchema="true")
+    b = lake.scan_lake(spark, os.path.join(scratch, "orc"), "orc")
+    out = lake.sql_across_sources(spark, "SELECT a.k, a.v, b.x FROM {a} a LEFT JOIN {b} b ON a.k = b.k", a=a, b=b)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a", 10.5), (2, "b", None)]
