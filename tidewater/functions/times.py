@@ -40,3 +40,12 @@ def floor_to_seconds(ts: Column, seconds: int) -> Column:
     micros = F.unix_micros(ts)
     step = seconds * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def interval_seconds(interval: str) -> int:
+    """Seconds in a duration written like ``"30 seconds"`` or ``"3 hours"``."""
+    n, unit = interval.split()
+    return int(n) * _UNIT_SECONDS[unit.rstrip("s")]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import interval_seconds
+
 IDLE = "10 seconds"
 TARGET_FILE_BYTES = 100 * 1024 * 1024
 
@@ -46,7 +48,7 @@ def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None =
         F.count(F.when(F.col("parent_span_id").isNull(), True)).alias("p_roots"),
         F.collect_set("service").alias("p_services"),
     )
-    gap_us = _seconds(idle) * 1_000_000
+    gap_us = interval_seconds(idle) * 1_000_000
     w = Window.partitionBy("trace_id").orderBy("p_start", "p_last")
     prior_last = F.max("p_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts_new = prior_last.isNull() | (F.unix_micros("p_start") - F.unix_micros(prior_last) > gap_us)
@@ -63,11 +65,6 @@ def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None =
     )
 
 
-def _seconds(interval: str) -> int:
-    n, unit = interval.split()
-    return int(n) * {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
-
-
 def trace_ages(spans: DataFrame, now=None, max_age: str = "1 hour") -> DataFrame:
     """Per trace: newest span time, span rows and whether it is expired.
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidewater.functions.times import interval_seconds
+
 from tidewater.operators.alerts import (
-    DEFAULT_ROUTES, GROUP_KEY, INTERVAL, NOTIFY_SCHEMA, REPEAT, WAIT, Route, _seconds, route_alerts, with_groups,
+    DEFAULT_ROUTES, GROUP_KEY, INTERVAL, NOTIFY_SCHEMA, REPEAT, WAIT, Route, route_alerts, with_groups,
 )
 
 STATE_SCHEMA = T.StructType(
@@ -125,7 +127,7 @@ def notification_stream(alerts: DataFrame, root: Route = DEFAULT_ROUTES, wait: s
     """Notifications of a streaming alert feed, emitted as ticks pass the watermark."""
     routed = with_groups(route_alerts(alerts, root, keep=["labels", "starts_at", "ends_at"]), root)
     keyed = routed.select(*GROUP_KEY, "starts_at", "ends_at").withWatermark("starts_at", lateness)
-    fn = _group_state_fn(_seconds(wait), _seconds(interval), _seconds(repeat))
+    fn = _group_state_fn(interval_seconds(wait), interval_seconds(interval), interval_seconds(repeat))
     return keyed.groupBy(*GROUP_KEY).applyInPandasWithState(
         fn, NOTIFY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
