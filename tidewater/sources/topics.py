@@ -46,9 +46,15 @@ def read_topic(spark: SparkSession, path: str | None = None, streaming: bool = T
 
 
 def land_topic(messages: DataFrame, path: str, files: int | None = None, mode: str = "append") -> None:
-    """Write topic records as files, one file per topic partition by default."""
-    out = messages.repartition(files, "partition") if files else messages.repartition("partition")
-    out.sortWithinPartitions("partition", "offset").write.mode(mode).parquet(path)
+    """Write topic records as ``files`` files in (partition, offset) order.
+
+    Range partitioning on (partition, offset) gives balanced files even when
+    one topic partition holds most records, and keeps each file's records in
+    offset order.
+    """
+    files = files or messages.sparkSession.sparkContext.defaultParallelism
+    messages.repartitionByRange(files, "partition", "offset").sortWithinPartitions(
+        "partition", "offset").write.mode(mode).parquet(path)
 
 
 def publish(df: DataFrame, path: str | None = None, checkpoint: str | None = None,
@@ -74,11 +80,12 @@ def publish_batch(messages: DataFrame, path: str | None = None, kafka: dict | No
     """Publish keyed messages (``key``, ``value`` and any extra columns) from a batch job.
 
     To Kafka when ``kafka`` options are given (partitioned by key there);
-    otherwise as Parquet files in the topic folder ``path``, hash partitioned
-    by key so one key's messages stay in one file per run.
+    otherwise as Parquet files in the topic folder ``path``. No shuffle: each
+    task writes its own messages sorted by key, so a key holding most
+    messages never funnels into one writer.
     """
     if kafka:
         messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").write.format(
             "kafka").options(**kafka).option("topic", topic).save()
         return
-    messages.repartition("key").write.mode(mode).parquet(path)
+    messages.sortWithinPartitions("key").write.mode(mode).parquet(path)
