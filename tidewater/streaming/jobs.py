@@ -24,15 +24,22 @@ from tidewater.streaming.sinks import changelog_writer, latest_result_writer
 LATENESS = "10 minutes"
 
 
+REPLAY_FILE_BYTES = 128 * 1024 * 1024
+
+
 def replay_topic(messages: DataFrame, path: str, slices: int = 8, time: str = "timestamp",
                  first_slice: int = 0) -> list[str]:
-    """Land topic records as ``slices`` files in arrival order, one write per slice.
+    """Land topic records as ``slices`` arrival-ordered folders, one write per slice.
 
     Slice bounds are approximate quantiles of the arrival time (``slices - 1``
     numbers reach the driver), and slices are written one after another so
     file modification order follows arrival order, as on a live topic.
+    Within a slice, records are range partitioned on time into files of
+    about 128 MB of input each, so no slice is written by a single task.
     """
-    spark = messages.sparkSession
+    from tidewater.sources.tables import input_bytes
+
+    files = max(1, -(-input_bytes(messages) // (slices * REPLAY_FILE_BYTES)))
     micros = messages.select(F.unix_micros(time).alias("_t"))
     qs = [i / slices for i in range(1, slices)]
     bounds = sorted(set(int(b) for b in micros.approxQuantile("_t", qs, 0.001)))
@@ -46,7 +53,8 @@ def replay_topic(messages: DataFrame, path: str, slices: int = 8, time: str = "t
         if hi is not None:
             cond = cond & (F.unix_micros(time) < hi)
         out = f"{path}/slice={first_slice + i:05d}"
-        messages.where(cond).coalesce(1).write.mode("overwrite").parquet(out)
+        (messages.where(cond).repartitionByRange(files, F.col(time))
+         .sortWithinPartitions(time).write.mode("overwrite").parquet(out))
         written.append(out)
     return written
 
@@ -164,7 +172,10 @@ def tag_posts_stream(spark: SparkSession, raw_topic: str, tagged_topic: str, che
 
 
 def replay_by_time(df: DataFrame, path: str, time: str, slices: int = 4) -> None:
-    """Land any table as ``slices`` files in ``time`` order, one write per slice."""
+    """Land any table as ``slices`` time-ordered writes into ``path``, one write per slice."""
+    from tidewater.sources.tables import input_bytes
+
+    files = max(1, -(-input_bytes(df) // (slices * REPLAY_FILE_BYTES)))
     qs = [i / slices for i in range(1, slices)]
     bounds = sorted(set(int(b) for b in df.select(F.unix_micros(time).alias("_t")).approxQuantile("_t", qs, 0.001)))
     edges = [None, *bounds, None]
@@ -174,7 +185,8 @@ def replay_by_time(df: DataFrame, path: str, time: str, slices: int = 4) -> None
             cond = cond & (F.unix_micros(time) >= edges[i])
         if edges[i + 1] is not None:
             cond = cond & (F.unix_micros(time) < edges[i + 1])
-        df.where(cond).coalesce(1).write.mode("append").parquet(path)
+        df.where(cond).repartitionByRange(files, F.col(time)).sortWithinPartitions(time).write.mode(
+            "append").parquet(path)
 
 
 def notification_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
