@@ -265,5 +265,5 @@ def test_span_duration_quantiles_counts_unique_spans(spark):
     t = datetime(2022, 3, 10, 12)
     rows = [("t", f"s{i}", "svc", "GET", t, i) for i in range(1, 101)] + [("t", "s1", "svc", "GET", t, 1)]
     df = spark.createDataFrame(rows, "trace_id string, span_id string, service string, operation string, ts timestamp, duration_us long")
-    r = M.span_duration_quantiles(df).first()
+    r = TR.span_duration_quantiles(df).first()
     assert (r.service, r.operation, r.spans, r.p50, r.p90, r.p99) == ("svc", "GET", 100, 50, 90, 99)

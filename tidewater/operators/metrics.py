@@ -80,11 +80,3 @@ def counter_increase(samples: DataFrame, every_s: int = 300) -> DataFrame:
         .otherwise(F.col("_first"))
     )
     return inside.select("series", "interval_start", (F.col("_inside") + edge).alias("increase"), "samples")
-
-
-def span_duration_quantiles(spans: DataFrame) -> DataFrame:
-    """Span count and approximate p50, p90, p99 of ``duration_us`` per service and operation."""
-    from tidewater.operators.sketches import approx_quantiles
-
-    unique = spans.dropDuplicates(["trace_id", "span_id"]).where(F.col("duration_us").isNotNull())
-    return approx_quantiles(unique, ["service", "operation"], "duration_us", count_as="spans")
