@@ -167,3 +167,16 @@ def test_sql_across_lake_formats(spark, scratch):
     b = lake.scan_lake(spark, os.path.join(scratch, "orc"), "orc")
     out = lake.sql_across_sources(spark, "SELECT a.k, a.v, b.x FROM {a} a LEFT JOIN {b} b ON a.k = b.k", a=a, b=b)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a", 10.5), (2, "b", None)]
+
+
+def test_stored_hourly_sketches_merge_to_days_and_span(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    path = post_jobs.hourly_sender_sketches(spark, folder)
+    local = post_jobs.ops.with_local_time(post_jobs.decoded_posts(spark, folder))
+    exact_day = {r.day: r.n for r in local.groupBy(F.to_date("local_time").alias("day"))
+                 .agg(F.count_distinct("senderUsername").alias("n")).collect()}
+    for r in post_jobs.merged_distinct_senders(spark, path).collect():
+        assert abs(r.approx_users - exact_day[r.day]) <= max(2, 0.05 * exact_day[r.day])
+    total = post_jobs.merged_distinct_senders(spark, path, by_day=False).first().approx_users
+    exact = local.agg(F.count_distinct("senderUsername")).first()[0]
+    assert abs(total - exact) <= max(2, 0.05 * exact)

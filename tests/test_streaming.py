@@ -326,3 +326,31 @@ def test_memory_table_sink(spark, scratch):
     q.processAllAvailable()
     q.stop()
     assert [(r.hashtag, r["count"]) for r in spark.sql("SELECT * FROM tag_counts_mem").collect()] == [("a", 2)]
+
+
+def test_hashtag_counts_stream_resumes(spark, scratch, data_root):
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "post_messages.parquet"))
+    cut = messages.agg(F.expr("percentile_approx(unix_micros(timestamp), 0.5)")).first()[0]
+    topic, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+    jobs.replay_topic(messages.where(F.unix_micros("timestamp") < cut), topic, slices=2)
+    jobs.hashtag_counts_stream(spark, topic, out, ckpt)
+    jobs.replay_topic(messages.where(F.unix_micros("timestamp") >= cut), topic, slices=2, first_slice=10)
+    jobs.hashtag_counts_stream(spark, topic, out, ckpt)
+    batch = post_ops.hashtag_counts(decode_messages(messages, POST_SCHEMA))
+    assert rows_of(sinks.read_latest_result(spark, out)) == rows_of(batch)
+
+
+def test_hashtag_counts_batches_arrive_sorted(spark, scratch, data_root):
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "post_messages.parquet"))
+    topic = os.path.join(scratch, "topic")
+    jobs.replay_topic(messages, topic, slices=2)
+    seen = []
+
+    def capture(batch, batch_id):
+        seen.append([r["count"] for r in batch.collect()])
+
+    stream = decode_messages(read_topic(spark, topic, max_files_per_trigger=1), POST_SCHEMA)
+    run_available(post_ops.hashtag_counts(stream), mode="complete", checkpoint=os.path.join(scratch, "ckpt"),
+                  foreach_batch=capture)
+    assert len(seen) >= 2
+    assert all(counts == sorted(counts, reverse=True) for counts in seen)

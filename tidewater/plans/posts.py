@@ -254,13 +254,8 @@ GROUP BY 1
 """
 
 
-def approx_hourly_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct senders per local hour, from stored hourly sketches.
-
-    The hourly HLL sketches are written to the shared folder first, so daily
-    or whole-span counts can later merge them (see
-    :func:`tidewater.operators.sketches.merge_sketches`).
-    """
+def hourly_sender_sketches(spark: SparkSession, data_dir: str) -> str:
+    """Store one HLL sketch of senders per local hour; returns the folder written."""
     local = ops.with_local_time(decoded_posts(spark, data_dir))
     hourly = local.select(F.window("local_time", "1 hour").alias("w"), "senderUsername").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "senderUsername"
@@ -268,8 +263,25 @@ def approx_hourly_distinct_senders(spark: SparkSession, data_dir: str) -> DataFr
     sk = sketches.distinct_sketches(hourly, ["window_start", "window_end"], "senderUsername")
     path = session.run_dir(spark, "hourly_sender_sketches")
     sk.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    return sketches.estimate(stored, "approx_users")
+    return path
+
+
+def approx_hourly_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct senders per local hour, from stored hourly sketches.
+
+    The hourly HLL sketches are written to the shared folder first, so daily
+    or whole-span counts can later merge them (:func:`merged_distinct_senders`).
+    """
+    return sketches.estimate(spark.read.parquet(hourly_sender_sketches(spark, data_dir)), "approx_users")
+
+
+def merged_distinct_senders(spark: SparkSession, sketch_path: str, by_day: bool = True) -> DataFrame:
+    """Distinct senders per local day (or over the whole span) from stored hourly sketches."""
+    stored = spark.read.parquet(sketch_path)
+    if by_day:
+        stored = stored.withColumn("day", F.to_date("window_start"))
+        return sketches.estimate(sketches.merge_sketches(stored, ["day"]), "approx_users")
+    return sketches.estimate(sketches.merge_sketches(stored, []), "approx_users")
 
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
