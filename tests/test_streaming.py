@@ -354,3 +354,14 @@ def test_hashtag_counts_batches_arrive_sorted(spark, scratch, data_root):
                   foreach_batch=capture)
     assert len(seen) >= 2
     assert all(counts == sorted(counts, reverse=True) for counts in seen)
+
+
+def test_crime_sliding_sums_stream_counts_each_record_twice(spark, scratch, data_root):
+    records, drop = crime_rows(spark, scratch, data_root)
+    out = os.path.join(scratch, "sliding")
+    rec_streams.crime_sliding_sums(spark, drop, out, os.path.join(scratch, "ck"))
+    windows = sinks.read_latest_result(spark, out).collect()
+    assert all((w.window_end - w.window_start) == timedelta(minutes=10) for w in windows)
+    assert all(w.window_start.minute % 5 == 0 and w.window_start.second == 0 for w in windows)
+    valid = rec_ops.with_valid_count(records).agg(F.sum("count")).first()[0]
+    assert sum(w.convictions or 0 for w in windows) == 2 * valid
