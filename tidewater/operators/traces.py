@@ -23,8 +23,9 @@ def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None =
     spans is never sessionized in one task: copies are dropped on
     (trace_id, span_id), partial sessions are built per (trace_id, ``bucket``)
     in parallel, and partial sessions that touch across a bucket edge are
-    stitched per trace. The stitch sees one row per partial session, not
-    per span. On a stream pass ``watermark``: sessions then close as the
+    stitched per trace. Only each bucket's first and last partial session
+    take part in the stitch, so it sees at most two rows per trace and
+    bucket, however many spans or sessions the trace has. On a stream pass ``watermark``: sessions then close as the
     watermark passes them and are emitted once.
     """
     if spans.isStreaming:
@@ -49,18 +50,32 @@ def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None =
         F.collect_set("service").alias("p_services"),
     )
     gap_us = interval_seconds(idle) * 1_000_000
+    # Only a bucket's first and last partial session can touch a neighbouring
+    # bucket; the partials between them are already whole sessions.
+    in_bucket = Window.partitionBy("trace_id", "_bucket")
+    edges = (
+        partial.withColumn("_first", F.min("p_start").over(in_bucket))
+        .withColumn("_last", F.max("p_start").over(in_bucket))
+        .withColumn("_edge", (F.col("p_start") == F.col("_first")) | (F.col("p_start") == F.col("_last")))
+    )
     w = Window.partitionBy("trace_id").orderBy("p_start", "p_last")
     prior_last = F.max("p_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts_new = prior_last.isNull() | (F.unix_micros("p_start") - F.unix_micros(prior_last) > gap_us)
-    marked = partial.withColumn("_new", F.when(starts_new, 1).otherwise(0))
-    marked = marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = marked.groupBy("trace_id", "_sid").agg(
-        F.min("p_start").alias("trace_start"), F.max("p_last").alias("_last"),
+    boundary = edges.where("_edge").withColumn("_new", F.when(starts_new, 1).otherwise(0))
+    boundary = boundary.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    stitched = boundary.groupBy("trace_id", "_sid").agg(
+        F.min("p_start").alias("trace_start"), F.max("p_last").alias("_end_ts"),
         F.sum("p_spans").alias("spans"), F.sum("p_roots").alias("root_spans"),
         F.size(F.array_distinct(F.flatten(F.collect_list("p_services")))).cast("bigint").alias("services"),
     )
-    return merged.select(
-        "trace_id", "trace_start", (F.col("_last") + F.expr(f"INTERVAL {idle}")).alias("trace_end"),
+    interior = edges.where(~F.col("_edge")).select(
+        "trace_id", F.col("p_start").alias("trace_start"), F.col("p_last").alias("_end_ts"),
+        F.col("p_spans").alias("spans"), F.col("p_roots").alias("root_spans"),
+        F.size("p_services").cast("bigint").alias("services"),
+    )
+    sessions = stitched.drop("_sid").unionByName(interior)
+    return sessions.select(
+        "trace_id", "trace_start", (F.col("_end_ts") + F.expr(f"INTERVAL {idle}")).alias("trace_end"),
         "spans", "services", "root_spans",
     )
 
