@@ -70,3 +70,17 @@ def test_search_prunes_partitions(spark, sf001):
 def test_trace_sessions_spread_hot_traces(spark, sf001):
     plan = full_plan(traces.assemble_traces(spark, sf001))
     assert "hashpartitioning(trace_id" in plan and "date_trunc" in plan
+
+
+PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+JOIN_JOBS = [
+    alerts.inhibit_alerts, alerts.receiver_alert_load, alerts.notification_times, alerts.group_alerts,
+    records.enrich_transactions, records.transaction_summary_by_gender, logs.service_log_span_summary,
+    logs.log_retention, traces.trace_retention, posts.top_senders_latest_hour, posts.window_activity_totals,
+]
+
+
+@pytest.mark.parametrize("job", JOIN_JOBS, ids=lambda j: j.__name__)
+def test_no_all_pairs_joins(spark, sf001, job):
+    plan = full_plan(job(spark, sf001))
+    assert not any(node in plan for node in PAIR_NODES)
