@@ -365,3 +365,18 @@ def test_crime_sliding_sums_stream_counts_each_record_twice(spark, scratch, data
     assert all(w.window_start.minute % 5 == 0 and w.window_start.second == 0 for w in windows)
     valid = rec_ops.with_valid_count(records).agg(F.sum("count")).first()[0]
     assert sum(w.convictions or 0 for w in windows) == 2 * valid
+
+
+def test_trending_update_mode_never_exceeds_batch(spark, scratch, data_root):
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "post_messages.parquet"))
+    topic, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+    jobs.replay_topic(messages, topic, slices=3)
+    jobs.trending_stream(spark, topic, ckpt, out, mode="update")
+    log = sinks.read_changelog(spark, out)
+    latest = post_ops.latest_versions(log, ["window_start", "window_end", "hashtag"]).collect()
+    batch = {(r.window_start, r.hashtag): r["count"]
+             for r in post_ops.trending_hashtags(decode_messages(messages, POST_SCHEMA)).collect()}
+    assert latest
+    for r in latest:
+        assert r["count"] > 2
+        assert r["count"] <= batch[(r.window_start, r.hashtag)]
