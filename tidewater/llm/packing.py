@@ -52,7 +52,9 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _PLAIN.fullmatch(text) and "<|" not in text:
+        if text.isascii() and text.isalpha() and len(text) <= 64:
+            ids = self.piece(text.lower())
+        elif _PLAIN.fullmatch(text) and "<|" not in text:
             ids = b"".join(map(self.piece, self.pieces.findall(text.lower())))
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -63,8 +65,9 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of a UTF-8 text."""
+        return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -97,7 +100,8 @@ def sequences(docs: DataFrame, tokenizer_file: str | None = None, longest: int =
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = []
-                for doc_id, text in zip(*(c.slice(at, 200).to_pylist() for c in batch.columns), strict=True):
+                part = batch.slice(at, 200)
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True):
                     ids, start = encoder.encode(text) + end, 0
                     total = len(ids) // 4
                     for length in piece_lengths(total, longest):
