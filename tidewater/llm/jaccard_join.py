@@ -6,26 +6,29 @@ shingles first. A rare shingle is a signature by itself. Frequent shingles
 would bring unrelated documents together, so they count only in pairs and the
 prefix is made longer to make up for it.
 
-Documents with equal sets are one node. Within a signature every node is
-compared with one hub instead of with every other node. Only nodes that the
-links found so far leave apart are compared further.
+Documents with equal sets are one node. Signatures also carry a class of set
+sizes, as linked sets are of nearly equal size. The few nodes of most
+signatures are compared pair by pair. Under a signature of many nodes each one
+is compared with a hub, and only nodes that the links found so far leave apart
+are compared further. A profile of 64 bytes per set rules out most pairs
+before whole sets are fetched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import hashing
-from tidewater.llm.tables import arrow_map, components, maybe_in, membership, stored
+from tidewater.llm.tables import arrow_map, components, maybe_in, membership, stored, summed
 
 SHINGLE = 3
 PERCENT = 90
-COUNTER_BITS = 16  # shingles share 2**16 counters, which tell the frequent ones
+COUNTER_BITS = 18  # shingles share 2**18 counters, which tell the frequent ones
+PROFILE_CELLS = 64
+FEW = 16  # nodes under one signature that are compared pair by pair
 CELLS = 16  # a pair of frequent shingles counts only within one of these cells
 HUB_ROUNDS = 6
 
@@ -41,40 +44,33 @@ def _sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def shingle_keys(docs: DataFrame, k: int) -> DataFrame:
-    """(doc_id, size, key) of each row; equal sets have equal keys."""
+    """(doc_id, size, key, profile) of each row; equal sets have equal keys.
+
+    The profile counts the set's shingles in each of 64 cells, as bytes. It is
+    null where a count does not fit.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, _, sizes, keys = _sets(batch.column(1), k)
+        rows, values, sizes, keys = _sets(batch.column(1), k)
+        cells = rows * PROFILE_CELLS + (values % np.uint64(PROFILE_CELLS)).astype(np.int64)
+        counts = np.bincount(cells, minlength=len(sizes) * PROFILE_CELLS).reshape(-1, PROFILE_CELLS)
+        profiles = [c.tobytes() if fits else None
+                    for c, fits in zip(counts.astype(np.uint8), (counts < 256).all(axis=1), strict=True)]
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes.astype(np.int64)), pa.array(keys.view(np.int64))],
-            names=["doc_id", "size", "key"])
+            [batch.column(0), pa.array(sizes.astype(np.int64)), pa.array(keys.view(np.int64)), pa.array(profiles, pa.binary())],
+            names=["doc_id", "size", "key", "profile"])
 
-    return arrow_map(docs, run, "doc_id bigint, size bigint, key bigint")
+    return arrow_map(docs, run, "doc_id bigint, size bigint, key bigint, profile binary")
 
 
 def shingle_counts(texts: DataFrame, k: int) -> np.ndarray:
     """How often the shingles of each counter occur, over all documents."""
-    width = 256
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                _, values, _, _ = _sets(batch.column(0).slice(at, 500), k)
-                totals += np.bincount((values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(totals))
-        parts = len(totals) // width
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(parts)), hashing.lists(totals, np.full(parts, width))], names=["part", "counts"])
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        _, values, _, _ = _sets(batch.column(0), k)
+        return np.bincount((values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=1 << COUNTER_BITS)
 
-    def add(table: pa.Table) -> pa.Table:
-        counts = table.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, width).sum(axis=0)
-        return pa.table({"part": table.column("part")[:1], "counts": hashing.lists(counts, np.array([width]))})
-
-    schema = "part bigint, counts array<bigint>"
-    totals = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    for part, counts in texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
-        totals[part * width:(part + 1) * width] = counts
-    return totals
+    return summed(texts, count, 1 << COUNTER_BITS)
 
 
 def _pairs(values: np.ndarray, needed: int) -> np.ndarray:
@@ -93,22 +89,24 @@ def _pairs(values: np.ndarray, needed: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted: np.ndarray | None) -> DataFrame:
-    """(sig, key, size): the signatures of each document that ``wanted`` lets through.
+    """(sig, key): the signatures of each document that ``wanted`` lets through.
 
     A set of n shingles can miss at most ``slack`` of them in a linked one. A
     prefix is long enough when its rare shingles, and the frequent ones beyond
     the first of each cell, are more than that. Sets too small for this use
-    single shingles of either kind, as do those they can be linked with.
+    single shingles of either kind, as do those they can be linked with. Each
+    signature is given for the set's size class and the next one, so that sets
+    of neighbouring classes meet.
     """
     frequent = totals > 2 * max(totals.mean(), 8)
+    classes = (100 / percent) ** np.arange(1, 400)
     small = next(n for n in range(1, 10_000) if n - CELLS > n * (100 - percent) // 100)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, values, sizes, keys = _sets(batch.column(0), k)
         counter = (values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-        rank = np.where(frequent[counter], totals[counter], 0)
-        order = np.lexsort((values, rank, rows))
-        values, rare = values[order], rank[order] == 0
+        order = np.lexsort((values, totals[counter], rows))
+        values, rare = values[order], ~frequent[counter[order]]
         first = np.cumsum(sizes) - sizes
         needed = sizes * (100 - percent) // 100 + 1
         alone = (rare | (sizes * percent <= small * 100)[rows]) & (np.arange(len(rows)) - first[rows] < needed[rows])
@@ -119,14 +117,16 @@ def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted
             sigs.append(pairs)
             owners.append(np.full(len(pairs), row))
         sig, row = np.concatenate(sigs), np.concatenate(owners)
+        size_class = np.searchsorted(classes, sizes[row], side="right").astype(np.uint64)
+        sig = np.concatenate([hashing.mixed(sig + size_class), hashing.mixed(sig + size_class + np.uint64(1))])
+        row = np.concatenate([row, row])
         if wanted is not None:
             kept = maybe_in(wanted, sig)
             sig, row = sig[kept], row[kept]
         return pa.RecordBatch.from_arrays(
-            [pa.array(sig.view(np.int64)), pa.array(keys[row].view(np.int64)), pa.array(sizes[row].astype(np.int64))],
-            names=["sig", "key", "size"])
+            [pa.array(sig.view(np.int64)), pa.array(keys[row].view(np.int64))], names=["sig", "key"])
 
-    return arrow_map(docs, run, "sig bigint, key bigint, size bigint")
+    return arrow_map(docs, run, "sig bigint, key bigint")
 
 
 def sets_of(docs: DataFrame, k: int, wanted: np.ndarray) -> DataFrame:
@@ -144,8 +144,27 @@ def sets_of(docs: DataFrame, k: int, wanted: np.ndarray) -> DataFrame:
     return arrow_map(docs, run, "key bigint, shingles array<bigint>").dropDuplicates(["key"])
 
 
-def _sizes_fit(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) that their profiles do not rule out.
+
+    Two sets share at most the smaller count of each cell.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        x, y = batch.column(2), batch.column(3)
+        known = np.flatnonzero(x.is_valid().to_numpy(zero_copy_only=False) & y.is_valid().to_numpy(zero_copy_only=False))
+        counts = [np.frombuffer(b"".join(c.take(pa.array(known)).to_pylist()), dtype=np.uint8).reshape(-1, PROFILE_CELLS)
+                  for c in (x, y)]
+        shared = np.minimum(*counts).sum(axis=1, dtype=np.int64)
+        total = counts[0].sum(axis=1, dtype=np.int64) + counts[1].sum(axis=1, dtype=np.int64)
+        keep = np.ones(batch.num_rows, dtype=bool)
+        keep[known] = 100 * shared >= percent * (total - shared)
+        return batch.select(["a", "b"]).filter(pa.array(keep))
+
+    left = profiles.select(F.col("key").alias("a"), F.col("profile").alias("x"))
+    right = profiles.select(F.col("key").alias("b"), F.col("profile").alias("y"))
+    both = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "x", "y")
+    return arrow_map(both, run, "a bigint, b bigint", rows=10_000)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,10 +172,26 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
+    return (pairs.join(left, "a").join(right, "b")
             .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _with_hubs(members: DataFrame, turn: int) -> DataFrame:
+    """Each (sig, key, root) beside the signature's hub of this turn, where roots differ.
+
+    The hub is the first node in an order drawn anew each turn, the same for
+    all signatures, so groups that share many signatures share their hub.
+    """
+    order = F.struct(F.xxhash64("key", F.lit(turn)), "key", "root")
+    hubs = (members.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(order).alias("hub"))
+            .where("low <> high").select("sig", F.col("hub.key").alias("hub"), F.col("hub.root").alias("hub_root")))
+    return members.join(hubs, "sig")
+
+
 def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -169,36 +204,36 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     texts = docs.select("text")
     keys = stored(shingle_keys(docs, k), "shingle-keys")
+    nodes = keys.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("profile").alias("profile"))
     totals = shingle_counts(texts, k)
     shared = (signatures(texts, k, percent, totals, None).groupBy("sig")
               .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("sig"))
     members = stored(signatures(texts, k, percent, totals, membership(shared)).distinct(), "signatures")
-    sets = stored(sets_of(texts, k, membership(members.select("key"))), "shingle-sets")
-    members = members.withColumn("root", F.col("key"))
-    links = None
+    sizes = members.groupBy("sig").count()
+    few = members.join(sizes.where(f"count BETWEEN 2 AND {FEW}"), "sig")
+    many = stored(members.join(sizes.where(f"count > {FEW}"), "sig").select("sig", "key", F.col("key").alias("root")), "members")
+
+    pairs = few.select("sig", F.col("key").alias("a")).join(few.select("sig", F.col("key").alias("b")), "sig").where("a < b")
+    near = stored(possible(pairs.select("a", "b"), nodes, percent), "pairs")
+    wanted = near.select("a").union(near.select("b")).union(many.select("key")).distinct()
+    sets = stored(sets_of(texts, k, membership(wanted)), "shingle-sets")
+    links = stored(verified(near, sets, percent), "links")
+    roots = components(links)
     for turn in range(HUB_ROUNDS + 1):
-        apart = members.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                           F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "size", "root")).alias("hub")) \
-            .where("low <> high").select("sig", F.col("hub.key").alias("b"), F.col("hub.size").alias("size_b"),
-                                         F.col("hub.root").alias("root_b"))
+        many = many.select("sig", "key").join(roots.withColumnRenamed("node", "key"), "key", "left") \
+            .select("sig", "key", F.coalesce("root", "key").alias("root"))
+        placed = stored(_with_hubs(many, turn), "members")
+        if placed.isEmpty():
+            break
+        apart = placed.where("root <> hub_root").select(*_ordered("key", "hub"))
         if turn == HUB_ROUNDS:
-            apart = apart.select("sig").join(members, "sig").select(
-                "sig", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-        joined = stored(members.join(apart, "sig"), "candidates")
-        pairs = joined.where((F.col("root") != F.col("root_b")) & _sizes_fit("size", "size_b", percent))
-        found = stored(verified(pairs.select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")), sets, percent),
-                       "links")
-        links = found if links is None else links.unionByName(found)
+            others = placed.select("sig", F.col("key").alias("other"), F.col("root").alias("other_root"))
+            apart = placed.join(others, "sig").where("root < other_root").select(*_ordered("key", "other"))
+        links = links.unionByName(stored(verified(possible(apart, nodes, percent), sets, percent), "links"))
         roots = components(links)
-        if turn == HUB_ROUNDS:
-            break
-        left = joined.where("key <> b").select("sig", "key", "size")
-        members = stored(left.join(roots.withColumnRenamed("node", "key"), "key", "left")
-                         .select("sig", "key", "size", F.coalesce("root", "key").alias("root")), "members")
-        if members.isEmpty():
-            break
-    nodes = (keys.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
-             .join(roots.withColumnRenamed("node", "key"), "key", "left")
+        many = placed.where("key <> hub")
+
+    nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "first", F.coalesce("root", "key").alias("root")))
     lowest = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
     named = nodes.join(lowest, "root").select("key", "component_id")

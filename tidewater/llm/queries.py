@@ -5,9 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, host_rules, jaccard_join, line_dedup, packing
+from tidewater.llm import (
+    decontaminate,
+    host_rules,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    passage_dedup,
+    quality,
+    samples,
+    toxicity,
+    url_filter,
+)
 from tidewater.session import prepare
 
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
@@ -48,3 +68,40 @@ def packed_digest(packed: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packed_digest(packing.sequences(_table(spark, data_dir, "documents")))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share, with the documents where they occur first."""
+    return passage_dedup.shared_passages(_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels outside the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    unseen = samples.held_out(5, 0)
+    sample = samples.labelled(docs, _table(spark, data_dir, "labels"), "toxic", unseen, toxicity.MAX_SAMPLE)
+    restorer = toxicity.Restorer(toxicity.letter_counts(docs.select("text")))
+    scored = toxicity.score(docs, toxicity.fit(sample, restorer), restorer)
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents outside the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    named = language_id.identify(docs, language_id.fit(language_id.training_sample(docs)))
+    return named.select("doc_id", samples.held_out(5, 0).alias("held_out"), "lang_pred", "score", "trusted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels outside the held-out third."""
+    docs = _table(spark, data_dir, "documents")
+    unseen = samples.held_out(3, 1)
+    sample = samples.labelled(docs, _table(spark, data_dir, "labels"), "quality", unseen, quality.MAX_SAMPLE)
+    scored = quality.score(docs, quality.fit(sample))
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.session import run_dir
 
@@ -24,20 +27,56 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def arrow_map(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
+def slices(batch: pa.RecordBatch, rows: int = 500, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that a part has at most ``rows`` rows and, but for one long text, ``size`` bytes of text."""
+    texts = [pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns if pa.types.is_string(c.type)]
+    total = np.cumsum(np.sum(texts, axis=0)) if texts else np.zeros(batch.num_rows)
+    part = np.arange(batch.num_rows) // rows * (1 << 32) + total // size
+    for a, b in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
+def arrow_map(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
               rows: int = 500) -> DataFrame:
-    """Apply a function to slices of Arrow batches, at most ``rows`` rows each."""
+    """Apply a function to small slices of a table's Arrow batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, rows):
-                out = function(batch.slice(at, rows))
-                if out is not None and out.num_rows:
+            for part in slices(batch, rows):
+                out = function(part)
+                if out.num_rows:
                     yield out
 
     return df.mapInArrow(run, schema)
 
 
+def summed(df: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], length: int) -> np.ndarray:
+    """Add up ``count``, an array of ``length`` numbers per slice, over a whole table.
+
+    Each task adds up its own slices. What the driver gets has a fixed size.
+    """
+    width = 256
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(-(-length // width) * width, dtype=np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                total[:length] += count(part)
+        parts = len(total) // width
+        values = pa.ListArray.from_arrays(np.arange(parts + 1, dtype=np.int32) * width, pa.array(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), values], names=["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = table.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, width).sum(axis=0)
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total])})
+
+    out = np.zeros(-(-length // width) * width, dtype=np.int64)
+    schema = "part bigint, counts array<bigint>"
+    for part, counts in df.mapInArrow(own, schema).groupBy("part").applyInArrow(add, schema).collect():
+        out[part * width:(part + 1) * width] = counts
+    return out[:length]
+
+
 def membership(values: DataFrame) -> np.ndarray:
     """A bit per possible value of the low FILTER_BITS bits of a long column.
 
