@@ -30,7 +30,7 @@ COUNTER_BITS = 18  # shingles share 2**18 counters, which tell the frequent ones
 PROFILE_CELLS = 64
 FEW = 16  # nodes under one signature that are compared pair by pair
 CELLS = 16  # a pair of frequent shingles counts only within one of these cells
-HUB_ROUNDS = 6
+HUB_ROUNDS = 2
 
 
 def _sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -229,8 +229,10 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
         if turn == HUB_ROUNDS:
             others = placed.select("sig", F.col("key").alias("other"), F.col("root").alias("other_root"))
             apart = placed.join(others, "sig").where("root < other_root").select(*_ordered("key", "other"))
-        links = links.unionByName(stored(verified(possible(apart, nodes, percent), sets, percent), "links"))
-        roots = components(links)
+        found = stored(verified(possible(apart, nodes, percent), sets, percent), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = components(links)
         many = placed.where("key <> hub")
 
     nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
