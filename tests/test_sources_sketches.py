@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.messages import encode_messages, fill_defaults
 from tidewater.operators import sketches as S
-from tidewater.operators.joins import maybe_broadcast, row_count_at_most
+from tidewater.operators.joins import apply_lookup
 from tidewater.plans import posts as post_jobs
 from tidewater.sources import delimited, documents, jdbc, lake
 from tidewater.sources.topics import TOPIC_SCHEMA, land_topic, read_topic
@@ -75,12 +75,20 @@ def test_topic_files_round_trip_and_encode(spark, scratch):
     assert filled.first().value == '{"id":"1","t":"","tags":[]}'
 
 
-def test_size_checked_broadcast(spark):
-    assert row_count_at_most(spark.range(5), 5) and not row_count_at_most(spark.range(6), 5)
-    small = maybe_broadcast(spark.range(5), 10)
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
-    big = maybe_broadcast(spark.range(50), 10)
-    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
+def test_lookup_gives_the_same_answer_by_broadcast_and_by_shuffle(spark):
+    df = spark.range(2000).selectExpr("id % 300 AS k")
+    lookup = spark.range(200).selectExpr("id AS k", "concat('v', id) AS v")
+    joined = lambda: apply_lookup(df, lookup, "k", "v", "found", "none")
+    small = sorted(map(tuple, joined().collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = joined()
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, large.collect())) == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert small[0] == (0, "v0") and small[-1] == (299, "none")
 
 
 def test_hll_within_bound_and_mergeable(spark):

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Fields of a tagged post message.
 POST_SCHEMA = T.StructType(
     [
@@ -35,34 +33,29 @@ def value_text(column: str = "value") -> Column:
     return F.col(column).cast("string")
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json_object(text: Column, schema: T.StructType) -> Column:
-    """Parse text into ``schema`` keeping the raw text of undecodable input.
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one JSON object, with nothing after it.
 
-    The result carries an extra ``_corrupt_record`` field, set when the text is
-    not a single JSON object (truncated, an array, a scalar).
+    The text is read once as the element of an array and once as the field of
+    an object. Stray closing brackets pass one of these but never both.
     """
-    return F.from_json(
-        text,
-        _with_corrupt(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", _STRICT)["v"]
+    return F.coalesce(field.startswith("{") & (F.size(element) == 1), F.lit(False))
 
 
 def with_decoded(messages: DataFrame, schema: T.StructType, column: str = "value",
                  into: str = "_msg") -> DataFrame:
-    """Add the parsed value as struct ``into`` and a ``_decodable`` flag."""
+    """Add the parsed value as struct ``into`` and a ``_decodable`` flag.
+
+    The flag judges the form only; a field whose type does not fit is null.
+    """
     text = value_text(column)
-    parsed = parse_json_object(text, schema)
-    return messages.withColumn(into, parsed).withColumn(
-        "_decodable",
-        F.col(column).isNotNull()
-        & F.coalesce(F.expr(f"is_valid_utf8(cast(`{column}` as string))"), F.lit(False))
-        & F.col(f"{into}.{CORRUPT_FIELD}").isNull(),
-    )
+    valid = F.coalesce(F.expr(f"is_valid_utf8(cast(`{column}` as string))"), F.lit(False))
+    return messages.withColumn(into, F.from_json(text, schema)).withColumn("_decodable", valid & is_json_object(text))
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType = POST_SCHEMA,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.jalali import split_jalali
-from tidewater.functions.messages import CORRUPT_FIELD, parse_json_object
+from tidewater.functions.messages import is_json_object
 from tidewater.functions.text import hashtags
 from tidewater.functions.times import TEHRAN, utc_instant, wall_clock
 
@@ -24,11 +24,11 @@ def _page_schema(items_field: str) -> T.StructType:
 
 
 def _parsed_pages(pages: DataFrame, source: str, items_field: str) -> DataFrame:
-    parsed = parse_json_object(F.col("body"), _page_schema(items_field))
+    parsed = F.from_json(F.col("body"), _page_schema(items_field))
     return (
         pages.where((F.col("source") == source) & (F.col("status") == 200))
         .withColumn("_p", parsed)
-        .withColumn("_ok", F.col("body").isNotNull() & F.col(f"_p.{CORRUPT_FIELD}").isNull())
+        .withColumn("_ok", is_json_object(F.col("body")))
     )
 
 
@@ -62,7 +62,7 @@ def cleanse_posts(pages: DataFrame) -> DataFrame:
     content = _field("_v", "content", "string")
     raw = F.expr(
         "map_filter(try_variant_get(_v, '$', 'map<string,variant>'), "
-        "(k, x) -> NOT (k = 'image' AND coalesce(try_variant_get(x, '$', 'string'), '') != ''))"
+        "(k, x) -> NOT (k = 'image' AND coalesce(try_variant_get(x, '$', 'string'), '') NOT IN ('', '[]', '{}')))"
     )
     value = F.to_json(
         F.struct(*[_field("_v", f).alias(f) for f in POST_FIELDS], raw.alias("raw-data")),

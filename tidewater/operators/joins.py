@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcasts, lookups, case/region enrichment."""
+"""Joins: lookups and case/region enrichment."""
 
 from __future__ import annotations
 
@@ -6,25 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; stops reading past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def apply_lookup(df: DataFrame, lookup: DataFrame, key: str, value: str, into: str,
-                 default: str | None = None, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                 default: str | None = None) -> DataFrame:
     """Map ``key`` through a (key, value) lookup; misses and null keys get ``default``.
 
-    The lookup is broadcast only when it proves to hold at most
-    ``max_broadcast_rows`` rows; a larger one falls back to a shuffle join.
+    Spark broadcasts the lookup when its size in bytes allows; a larger one is
+    joined by a shuffle.
     """
     right = lookup.select(F.col(key).alias("_lk"), F.col(value).alias("_lv"))
-    right = maybe_broadcast(right, max_broadcast_rows)
     joined = df.join(right, df[key] == right["_lk"], "left")
     return joined.withColumn(into, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lk", "_lv")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.messages import CORRUPT_FIELD, parse_json_object
+from tidewater.functions.messages import is_json_object
 from tidewater.functions.times import rfc3339_instant
 
 LOG_LINE_SCHEMA = T.StructType(
@@ -34,10 +34,7 @@ INDEX_PREFIX = "logstash-"
 
 
 def _parsed_lines(lines: DataFrame, column: str) -> DataFrame:
-    parsed = parse_json_object(F.col(column), LOG_LINE_SCHEMA)
-    return lines.withColumn("_j", parsed).withColumn(
-        "_ok", F.col(column).isNotNull() & F.col(f"_j.{CORRUPT_FIELD}").isNull()
-    )
+    return lines.withColumn("_j", F.from_json(column, LOG_LINE_SCHEMA)).withColumn("_ok", is_json_object(F.col(column)))
 
 
 def parse_container_logs(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -67,6 +64,9 @@ def container_log_rejects(lines: DataFrame, column: str = "line") -> DataFrame:
     return _parsed_lines(lines, column).where(~F.col("_ok")).select("source_path", column)
 
 
+EVENT_SCHEMA = "time timestamp, container_name string, stream string, message string, index string"
+
+
 def index_events(logs: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
     """Events with a daily partition name ``<prefix>yyyy.MM.dd`` (UTC day)."""
     index = F.concat(F.lit(prefix), F.date_format("time", "yyyy.MM.dd"))
@@ -96,8 +96,8 @@ def store_events(indexed: DataFrame, path: str, mode: str = "overwrite", tasks:
 
 
 def read_events(spark, path: str) -> DataFrame:
-    """Stored events with the column order of :func:`index_events`."""
-    return spark.read.parquet(path).select("index", "time", "container_name", "stream", "message")
+    """Stored events with the column order of :func:`index_events`; an empty store has no rows."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(path).select("index", "time", "container_name", "stream", "message")
 
 
 def glob_to_like(pattern: str) -> str:
@@ -110,14 +110,15 @@ def search_events(events: DataFrame, pattern: str = INDEX_PREFIX + "*",
                   start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Events whose partition name matches ``pattern`` and ``start <= time < end``.
 
-    On a table stored by :func:`store_events` the name filter is a partition
-    filter, so folders that cannot match are never listed or read.
+    On a table stored by :func:`store_events` the name and the day in it are
+    partition filters, so folders that cannot match are never read.
     """
     cond = F.col("index").like(glob_to_like(pattern))
+    day = F.substring_index(F.col("index"), "-", -1)
     if start is not None:
-        cond = cond & (F.col("time") >= F.lit(start))
+        cond = cond & (F.col("time") >= F.lit(start)) & (day >= F.date_format(F.lit(start), "yyyy.MM.dd"))
     if end is not None:
-        cond = cond & (F.col("time") < F.lit(end))
+        cond = cond & (F.col("time") < F.lit(end)) & (day <= F.date_format(F.lit(end), "yyyy.MM.dd"))
     return events.where(cond)
 
 
@@ -180,9 +181,3 @@ def hourly_line_counts(logs: DataFrame) -> DataFrame:
         .groupBy("container_name", "stream", F.date_trunc("hour", "time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-
-
-def service_of_image(image: str = "image_name"):
-    """Service name: the image name after its last '/' and before the next ':'."""
-    last = F.substring_index(F.col(image), "/", -1)
-    return F.substring_index(last, ":", 1)

@@ -161,16 +161,6 @@ def top_senders_latest_window(activity: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def newest_hour(posts: DataFrame, zone: str = TEHRAN) -> Column:
-    """Start of the newest local hour holding a post, as a scalar subquery.
-
-    A global max over the posts (partial per task, one row shuffled), so
-    finding the latest window never builds the full per-sender aggregate.
-    """
-    local = with_local_time(posts, zone)
-    return local.agg(F.date_trunc("hour", F.max("local_time"))).scalar()
-
-
 def window_activity_totals(activity: DataFrame) -> DataFrame:
     """Per window: total posts and distinct non-null senders, newest first.
 

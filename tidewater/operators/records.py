@@ -126,19 +126,12 @@ def vehicle_hourly_reports(kept: DataFrame) -> DataFrame:
 
 
 def enrich_transactions(transactions: DataFrame, customers: DataFrame, on: str = "CustomerID",
-                        how: str = "inner", broadcast_rows: int | None = None) -> DataFrame:
+                        how: str = "inner") -> DataFrame:
     """Transactions joined to customer gender and age.
 
-    When ``broadcast_rows`` is given, the customer side is broadcast only if it
-    proves to hold at most that many rows; otherwise Spark plans a shuffle
-    join (and AQE may still switch to broadcast from runtime sizes).
+    Spark broadcasts the customers when their size in bytes allows.
     """
-    from tidewater.operators.joins import maybe_broadcast
-
-    right = customers.select(on, "Gender", "Age")
-    if broadcast_rows:
-        right = maybe_broadcast(right, broadcast_rows)
-    return transactions.join(right, on, how).select(
+    return transactions.join(customers.select(on, "Gender", "Age"), on, how).select(
         "src_file", on, "Transaction_Amount", "Transaction_Rating", "Gender", "Age"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # log2 of HLL buckets; 2^12 buckets give about 1.6% standard error.
-HLL_LG_K = 12
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error is at most samples / accuracy.
 QUANTILE_ACCURACY = 10000
 

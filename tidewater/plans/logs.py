@@ -63,9 +63,7 @@ FROM logs
 
 def index_container_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored in daily ``logstash-yyyy.MM.dd`` partitions, read back."""
-    return spark.read.parquet(_store(spark, data_dir)).select(
-        "index", "time", "container_name", "stream", "message"
-    )
+    return ops.read_events(spark, _store(spark, data_dir))
 
 
 def _store(spark: SparkSession, data_dir: str) -> str:

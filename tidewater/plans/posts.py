@@ -292,10 +292,14 @@ def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_posts_orc_table(spark: SparkSession, data_dir: str, mode: str = "replace") -> DataFrame:
-    """The typed post table stored as an ORC table in the catalog, then read back."""
+    """The typed post table stored as an ORC table in the catalog, then read back.
+
+    With ``append`` the posts are added to the table where it already lies.
+    """
     from tidewater.sources.lake import write_orc_table
 
     name = "prepared_posts"
-    path = session.run_dir(spark, "prepared_posts_orc")
+    adds = mode == "append" and spark.catalog.tableExists(name)
+    path = None if adds else session.run_dir(spark, "prepared_posts_orc")
     write_orc_table(prepare_posts(spark, data_dir), name, path=path, mode=mode)
     return spark.table(name)

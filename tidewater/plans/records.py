@@ -8,10 +8,6 @@ from tidewater import session
 from tidewater.operators import records as ops
 from tidewater.sources.tables import read_table
 
-# Largest customer table broadcast without a shuffle join.
-CUSTOMER_BROADCAST_ROWS = 2_000_000
-
-
 def crime_records(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return read_table(spark, data_dir, "crime_records")
@@ -133,7 +129,7 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     tx = read_table(spark, data_dir, "shop_transactions")
     customers = read_table(spark, data_dir, "shop_customers")
-    return ops.enrich_transactions(tx, customers, broadcast_rows=CUSTOMER_BROADCAST_ROWS)
+    return ops.enrich_transactions(tx, customers)
 
 
 ENRICH_TRANSACTIONS_SQL = """

@@ -109,7 +109,7 @@ def bin_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     binned = ops.bin_by_quarter(parsed_log(spark, data_dir))
     path = session.run_dir(spark, "access_by_quarter")
     ops.write_by_quarter(binned, path)
-    return spark.read.parquet(path).select("quarter", "date", "time", "url", "ip", "visit_len")
+    return spark.read.schema(binned.schema).parquet(path).select("quarter", "date", "time", "url", "ip", "visit_len")
 
 
 BIN_BY_QUARTER_SQL = PARSED_ACCESS_LOG_SQL + """

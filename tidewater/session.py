@@ -36,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
         configured = sc.getCheckpointDir()
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{warehouse}/_tidewater_checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
     if not sc.getCheckpointDir():

@@ -49,8 +49,3 @@ def input_bytes(df: DataFrame) -> int:
         p = jvm.org.apache.hadoop.fs.Path(f)
         total += p.getFileSystem(hconf).getFileStatus(p).getLen()
     return total
-
-
-def table_schema(spark: SparkSession, data_dir: str, name: str):
-    """Schema of a stored table, for declaring a file stream over it."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema

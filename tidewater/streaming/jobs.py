@@ -86,8 +86,9 @@ def hourly_activity_stream(spark: SparkSession, topic_path: str, changelog: str,
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch progress of the hourly sender-activity stream over the post topic."""
     topic, run = _replayed(spark, data_dir, "post_messages", "stream_progress")
-    query = hourly_activity_stream(spark, topic, f"{run}/changelog", f"{run}/checkpoint")
-    return progress_mod.stream_progress(spark, query)
+    with progress_mod.ProgressLog(spark) as log:
+        query = hourly_activity_stream(spark, topic, f"{run}/changelog", f"{run}/checkpoint")
+        return progress_mod.stream_progress(log, query)
 
 
 def trending_stream(spark: SparkSession, topic_path: str, checkpoint: str, out: str,

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -22,7 +23,7 @@ PROGRESS_SCHEMA = T.StructType(
 
 
 def progress_rows(progress: list[dict]) -> list[tuple]:
-    """One tuple per micro-batch from ``StreamingQuery.recentProgress`` entries."""
+    """One tuple per micro-batch from its progress as Spark reports it."""
     rows = []
     for p in progress:
         ops = p.get("stateOperators") or []
@@ -38,11 +39,34 @@ def progress_rows(progress: list[dict]) -> list[tuple]:
     return rows
 
 
-def stream_progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch: time, watermark, input, state and updated rows, state memory.
+class ProgressLog(StreamingQueryListener):
+    """Keeps the progress of every micro-batch of the queries started while it listens.
 
-    The progress log is small driver-side metadata (one entry per batch,
-    bounded by ``spark.sql.streaming.numRecentProgressUpdates``).
+    A query itself remembers only its newest batches.
     """
-    entries = [p if isinstance(p, dict) else json.loads(p.json) for p in query.recentProgress]
-    return spark.createDataFrame(progress_rows(entries), PROGRESS_SCHEMA)
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.batches, self.ended = spark, [], threading.Event()
+
+    def __enter__(self) -> ProgressLog:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.clear()
+
+    def onQueryProgress(self, event) -> None:
+        self.batches.append(json.loads(event.progress.json))
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+
+def stream_progress(log: ProgressLog, query: StreamingQuery, wait_s: int = 60) -> DataFrame:
+    """Per micro-batch of an ended query: time, watermark, input, state and updated rows, state memory."""
+    log.ended.wait(wait_s)
+    own = [b for b in log.batches if b["runId"] == str(query.runId)]
+    return log.spark.createDataFrame(progress_rows(own), PROGRESS_SCHEMA)
