@@ -54,12 +54,14 @@ def test_top_senders_has_no_second_pass(spark, sf001):
     assert "TakeOrderedAndProject" in plan and "Subquery" not in plan
 
 
-def test_lookup_is_broadcast_after_size_check(spark, sf001):
+def test_small_lookup_is_broadcast_once_its_size_is_known(spark, sf001):
     from tidewater.operators.records import borough_areas
 
     recs = spark.read.parquet(os.path.join(sf001, "crime_records.parquet"))
     lookup = spark.createDataFrame([("Ashvale", "North")], "borough string, area string")
-    assert "BroadcastHashJoin" in full_plan(borough_areas(recs, lookup))
+    mapped = borough_areas(recs, lookup)
+    assert len(mapped.collect()) == recs.count()
+    assert "BroadcastHashJoin" in full_plan(mapped).split("Initial Plan")[0]
 
 
 def test_search_prunes_partitions(spark, sf001):
