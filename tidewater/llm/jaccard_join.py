@@ -211,16 +211,18 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
     members = stored(signatures(texts, k, percent, totals, membership(shared)).distinct(), "signatures")
     sizes = members.groupBy("sig").count()
     few = members.join(sizes.where(f"count BETWEEN 2 AND {FEW}"), "sig")
-    many = stored(members.join(sizes.where(f"count > {FEW}"), "sig").select("sig", "key", F.col("key").alias("root")), "members")
+    many = members.join(sizes.where(f"count > {FEW}"), "sig").select("sig", "key", F.col("key").alias("root"))
+    placed = stored(_with_hubs(many, 0), "members")
 
     pairs = few.select("sig", F.col("key").alias("a")).join(few.select("sig", F.col("key").alias("b")), "sig").where("a < b")
-    near = stored(possible(pairs.select("a", "b"), nodes, percent), "pairs")
-    wanted = near.select("a").union(near.select("b")).union(many.select("key")).distinct()
+    pairs = pairs.select("a", "b").union(placed.where("key <> hub").select(*_ordered("key", "hub")))
+    near = stored(possible(pairs, nodes, percent), "pairs")
+    wanted = near.select("a").union(near.select("b")).union(placed.select("key")).distinct()
     sets = stored(sets_of(texts, k, membership(wanted)), "shingle-sets")
     links = stored(verified(near, sets, percent), "links")
     roots = components(links)
-    for turn in range(HUB_ROUNDS + 1):
-        many = many.select("sig", "key").join(roots.withColumnRenamed("node", "key"), "key", "left") \
+    for turn in range(1, HUB_ROUNDS + 1):
+        many = placed.where("key <> hub").select("sig", "key").join(roots.withColumnRenamed("node", "key"), "key", "left") \
             .select("sig", "key", F.coalesce("root", "key").alias("root"))
         placed = stored(_with_hubs(many, turn), "members")
         if placed.isEmpty():
@@ -233,7 +235,6 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
         if not found.isEmpty():
             links = links.unionByName(found)
             roots = components(links)
-        many = placed.where("key <> hub")
 
     nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "first", F.coalesce("root", "key").alias("root")))

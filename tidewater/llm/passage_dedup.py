@@ -94,7 +94,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     hubs = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("band", "a")
     pairs = stored(banded.join(hubs, "band").where("key <> a").select("a", F.col("key").alias("b")).distinct(), "pairs")
     sets = stored(paragraph_sets(docs.select("text"), membership(pairs.select("a").union(pairs.select("b")).distinct())), "sets")
-    roots = components(verified(pairs, sets, PERCENT)).withColumnRenamed("node", "key")
+    roots = components(stored(verified(pairs, sets, PERCENT), "links")).withColumnRenamed("node", "key")
     place = F.struct("doc_id", "at")
     keys = (parts.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "key", "left")
             .withColumn("root", F.coalesce("root", "key")))
