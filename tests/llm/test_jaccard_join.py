@@ -52,12 +52,26 @@ def test_components_equal_all_pairs(spark):
 
 def test_many_nodes_under_one_signature(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FEW", 2)
-    monkeypatch.setattr(jaccard_join, "HUB_ROUNDS", 2)
     rows = corpus(4)
     got = jaccard_join.linked_components(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, got.collect())) == slow(rows)
 
 
+def test_links_far_from_the_centre_of_a_large_group(spark):
+    """Copies too far from the centre to link to it still link with their own copies."""
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    texts = [edited(rng, base, rng.choice([1, 2, 5, 6])) for _ in range(60)]
+    for _ in range(12):
+        far = edited(rng, base, 7)
+        texts += [far, edited(rng, far.split(), 1), edited(rng, far.split(), 2)]
+    rows = list(enumerate(texts))
+    expected = slow(rows)
+    assert len({c for *_, c in expected}) > 13
+    got = jaccard_join.linked_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == expected
+
+
 def test_frequent_shingles_in_pairs_lose_no_link(spark, monkeypatch):
     rows = corpus(3)
     monkeypatch.setattr(jaccard_join, "shingle_counts",

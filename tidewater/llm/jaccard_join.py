@@ -8,17 +8,18 @@ prefix is made longer to make up for it.
 
 Documents with equal sets are one node. Signatures also carry a class of set
 sizes, as linked sets are of nearly equal size. The few nodes of most
-signatures are compared pair by pair. Under a signature of many nodes each one
-is compared with a hub, and only nodes that the links found so far leave apart
-are compared further. A profile of 64 bytes per set rules out most pairs
-before whole sets are fetched.
+signatures are compared pair by pair. The many nodes of other signatures are
+described by how they differ from their group's centre, the shingles that most
+of them have. All that are near the centre link to the nearest one, and the rest
+link only to nodes with which they share some of the differences. A profile of
+64 bytes per set rules out most pairs before whole sets are fetched.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import hashing
@@ -30,7 +31,6 @@ COUNTER_BITS = 18  # shingles share 2**18 counters, which tell the frequent ones
 PROFILE_CELLS = 64
 FEW = 16  # nodes under one signature that are compared pair by pair
 CELLS = 16  # a pair of frequent shingles counts only within one of these cells
-HUB_ROUNDS = 2
 
 
 def _sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -180,16 +180,58 @@ def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _with_hubs(members: DataFrame, turn: int) -> DataFrame:
-    """Each (sig, key, root) beside the signature's hub of this turn, where roots differ.
+def differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """(hub, key, size, parts): how each set of a group differs from the group's centre.
 
-    The hub is the first node in an order drawn anew each turn, the same for
-    all signatures, so groups that share many signatures share their hub.
+    The centre holds the shingles of more than half of the group's sets, so it
+    is at most twice as large as their mean.
     """
-    order = F.struct(F.xxhash64("key", F.lit(turn)), "key", "root")
-    hubs = (members.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(order).alias("hub"))
-            .where("low <> high").select("sig", F.col("hub.key").alias("hub"), F.col("hub.root").alias("hub_root")))
-    return members.join(hubs, "sig")
+    owned = groups.join(sets, "key")
+    most = F.col("count") * 2 > F.col("nodes")
+    centres = (owned.select("hub", F.explode("shingles").alias("part")).groupBy("hub", "part").count()
+               .where(f"count > {FEW // 2}")  # every group has more than FEW sets
+               .join(groups.groupBy("hub").agg(F.count("*").alias("nodes")), "hub").where(most)
+               .groupBy("hub").agg(F.collect_list("part").alias("centre")))
+    centre = F.coalesce("centre", F.array().cast("array<bigint>"))
+    parts = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
+    return owned.join(centres, "hub", "left").select("hub", "key", F.size("shingles").alias("size"), parts.alias("parts"))
+
+
+def nearest(apart: DataFrame, percent: int) -> DataFrame:
+    """(hub, nearest): the set of each group that links to every set near enough to the centre.
+
+    Sets with x and y differences differ in at most x + y shingles. So if two
+    sets are linked for that reason alone, each is linked with the set whose
+    differences leave most room.
+    """
+    room = (100 + percent) * F.size("parts") - (100 - percent) * F.col("size")
+    return apart.groupBy("hub").agg(F.min(F.struct(room, "key"))["key"].alias("nearest"))
+
+
+def ranked_parts(apart: DataFrame, percent: int) -> DataFrame:
+    """Each set's n differences with their rank ``at``, those rare in the group first."""
+    parts = apart.select("hub", "key", "size", "root", "main", F.size("parts").alias("n"), F.explode("parts").alias("part"))
+    order = Window.partitionBy("hub", "key").orderBy("count", "part")
+    return (parts.join(parts.groupBy("hub", "part").count(), ["hub", "part"])
+            .withColumn("at", F.row_number().over(order) - 1).drop("count")
+            .where(percent * F.col("at") <= (100 - percent) * F.col("size")))
+
+
+def sharing_differences(parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different roots that may be linked, from ranked parts with root and main.
+
+    ``main`` is the root of the group's nearest set. Linked sets of different
+    roots share so many differences that one is among the first of both. One of
+    the two is outside the main component, which bounds the ranks that count in
+    the other, so differences that many sets have seldom take part.
+    """
+    outside = parts.where("root <> main")
+    least = outside.groupBy("hub").agg(F.min("n").alias("least"))
+    early = parts.join(least, "hub").where(f"{2 * percent} * at <= {percent} * (n - least) + {100 - percent} * size")
+    met = f"{100 + percent} * (2 * {{0}}.at - {{0}}.n + {{1}}.n) <= {100 - percent} * (x.size + y.size)"
+    return (outside.alias("x").join(early.alias("y"), ["hub", "part"])
+            .where("x.root <> y.root").where(met.format("x", "y")).where(met.format("y", "x"))
+            .select(*_ordered("x.key", "y.key")))
 
 
 def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -209,32 +251,27 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
     shared = (signatures(texts, k, percent, totals, None).groupBy("sig")
               .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("sig"))
     members = stored(signatures(texts, k, percent, totals, membership(shared)).distinct(), "signatures")
-    sizes = members.groupBy("sig").count()
-    few = members.join(sizes.where(f"count BETWEEN 2 AND {FEW}"), "sig")
-    many = members.join(sizes.where(f"count > {FEW}"), "sig").select("sig", "key", F.col("key").alias("root"))
-    placed = stored(_with_hubs(many, 0), "members")
+    sizes = members.groupBy("sig").agg(F.count("*").alias("nodes"), F.min(F.struct(F.xxhash64("key"), "key"))["key"].alias("hub"))
+    few = members.join(sizes.where(f"nodes BETWEEN 2 AND {FEW}"), "sig")
+    groups = stored(members.join(sizes.where(f"nodes > {FEW}"), "sig").select("hub", "key").distinct(), "groups")
 
     pairs = few.select("sig", F.col("key").alias("a")).join(few.select("sig", F.col("key").alias("b")), "sig").where("a < b")
-    pairs = pairs.select("a", "b").union(placed.where("key <> hub").select(*_ordered("key", "hub")))
-    near = stored(possible(pairs, nodes, percent), "pairs")
-    wanted = near.select("a").union(near.select("b")).union(placed.select("key")).distinct()
+    near = stored(possible(pairs.select("a", "b"), nodes, percent), "pairs")
+    wanted = near.select("a").union(near.select("b")).union(groups.select("key")).distinct()
     sets = stored(sets_of(texts, k, membership(wanted)), "shingle-sets")
-    links = stored(verified(near, sets, percent), "links")
+    apart = stored(differences(groups, sets), "differences")
+    first = nearest(apart, percent)
+    central = apart.join(first, "hub").where("key <> nearest").select(*_ordered("key", "nearest"))
+    links = stored(verified(near.union(possible(central, nodes, percent)), sets, percent), "links")
     roots = components(links)
-    for turn in range(1, HUB_ROUNDS + 1):
-        many = placed.where("key <> hub").select("sig", "key").join(roots.withColumnRenamed("node", "key"), "key", "left") \
-            .select("sig", "key", F.coalesce("root", "key").alias("root"))
-        placed = stored(_with_hubs(many, turn), "members")
-        if placed.isEmpty():
-            break
-        apart = placed.where("root <> hub_root").select(*_ordered("key", "hub"))
-        if turn == HUB_ROUNDS:
-            others = placed.select("sig", F.col("key").alias("other"), F.col("root").alias("other_root"))
-            apart = placed.join(others, "sig").where("root < other_root").select(*_ordered("key", "other"))
-        found = stored(verified(possible(apart, nodes, percent), sets, percent), "links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            roots = components(links)
+
+    root_of = lambda table, key, name: table.join(roots.select(F.col("node").alias(key), F.col("root").alias(name)), key, "left") \
+        .withColumn(name, F.coalesce(name, key))
+    placed = stored(root_of(apart, "key", "root").join(root_of(first, "nearest", "main"), "hub"), "placed")
+    parts = stored(ranked_parts(placed, percent), "difference-parts")
+    found = stored(verified(possible(sharing_differences(parts, percent), nodes, percent), sets, percent), "links")
+    if not found.isEmpty():
+        roots = components(links.unionByName(found))
 
     nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "first", F.coalesce("root", "key").alias("root")))
