@@ -136,8 +136,25 @@ def test_index_search_prunes_partitions_and_retention(spark, scratch):
     assert L.search_events(events, "LOGSTASH-*").count() == 0
     ages = {r["index"]: (r.events, r.expired) for r in L.partition_ages(events, now=datetime(2022, 3, 10)).collect()}
     assert ages == {"logstash-2022.03.07": (2, True), "logstash-2022.03.08": (1, False)}
-    assert L.delete_partitions(spark, path, ["logstash-2022.03.07"]) == ["logstash-2022.03.07"]
-    assert L.read_events(spark, path).count() == 1
+    L.store_kept_partitions(events, path + "-kept", now=datetime(2022, 3, 10))
+    assert [r["index"] for r in L.read_events(spark, path + "-kept").collect()] == ["logstash-2022.03.08"]
+
+
+def test_kept_traces_and_samples_are_stored_anew(spark, scratch):
+    rows = [("old", datetime(2022, 3, 1)), ("new", datetime(2022, 3, 20))]
+    TR.store_kept_traces(spark.createDataFrame(rows, "trace_id string, ts timestamp"), scratch + "/traces")
+    M.store_kept_samples(spark.createDataFrame(rows, "series string, ts timestamp"), scratch + "/samples")
+    assert [r.trace_id for r in spark.read.parquet(scratch + "/traces").collect()] == ["new"]
+    assert [r.series for r in spark.read.parquet(scratch + "/samples").collect()] == ["new"]
+
+
+def test_compacted_files_of_wide_rows_keep_the_limit(spark, scratch):
+    wide = F.concat(*[F.sha2(F.concat("id", F.lit(i)).cast("string"), 512) for i in range(12)])
+    spark.range(4000).select(F.lit(datetime(2022, 3, 1)).alias("ts"), wide.alias("v")).write.parquet(scratch + "/in")
+    TR.compact_partitions(TR.with_hour(spark.read.parquet(scratch + "/in")), scratch + "/out", target_bytes=1_000_000)
+    sizes = [os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(scratch + "/out") for f in fs if f.endswith(".parquet")]
+    assert max(sizes) <= 1_000_000
+    assert spark.read.parquet(scratch + "/out").count() == 4000
 
 
 def test_glob_to_like_escapes():

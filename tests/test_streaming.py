@@ -186,15 +186,11 @@ def test_crime_streams_equal_batch(spark, scratch, data_root):
         rec_ops.count_by_key(spark.read.parquet(out), "borough"))
     year = os.path.join(scratch, "year")
     rec_streams.crime_sum_for_year(spark, drop, year, os.path.join(scratch, "c3"), "2014")
-    expected = rec_ops.sum_for_year(spark.read.parquet(out).withColumnRenamed("convictions", "value")
-                                    .withColumn("major_category", F.lit(None).cast("string")), "2014")
-    got = sinks.read_latest_result(spark, year)
-    assert got.columns == ["major_category", "convictions"]
+    assert rows_of(sinks.read_latest_result(spark, year)) == rows_of(rec_ops.sum_for_year(records, "2014"))
     hours = os.path.join(scratch, "hours")
     rec_streams.crime_arrival_hour_sums(spark, drop, hours, os.path.join(scratch, "c4"))
     h = sinks.read_latest_result(spark, hours).collect()
     assert len(h) >= 1 and all(0 <= r.hour <= 23 for r in h)
-    del expected
 
 
 def test_running_word_count_stream(spark, scratch):

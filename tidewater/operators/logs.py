@@ -80,7 +80,7 @@ def unindexable_events(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("time").isNull())
 
 
-def store_events(indexed: DataFrame, path: str, mode: str = "overwrite", tasks: int | None = None) -> None:
+def store_events(indexed: DataFrame, path: str, mode: str = "errorifexists", tasks: int | None = None) -> None:
     """Write indexed events to one folder per partition name.
 
     Without ``tasks`` there is no shuffle: each input task writes its rows
@@ -127,7 +127,7 @@ def partition_ages(events: DataFrame, now=None, max_age: str = "2 days",
     """Per stored partition: creation time (midnight of its date), events, expired.
 
     ``now`` defaults to the greatest stored event time. Nothing expired is an
-    empty selection, not an error; deleting is :func:`delete_partitions`.
+    empty selection, not an error; :func:`store_kept_partitions` applies the result.
     """
     per = events.groupBy("index").agg(F.count(F.lit(1)).alias("events"), F.max("time").alias("_last"))
     created = F.to_timestamp(F.substring_index(F.col("index"), "-", -1), "yyyy.MM.dd")
@@ -142,21 +142,14 @@ def partition_ages(events: DataFrame, now=None, max_age: str = "2 days",
     return out.select("index", "created", "events", F.coalesce(expired, F.lit(False)).alias("expired"))
 
 
-def delete_partitions(spark, path: str, indexes: list[str]) -> list[str]:
-    """Remove the named partition folders of a store written by :func:`store_events`.
+def store_kept_partitions(events: DataFrame, path: str, now=None, max_age: str = "2 days",
+                          prefix: str = INDEX_PREFIX) -> None:
+    """Write the partitions that have not expired to a new store at ``path``.
 
-    Only folders ``index=<name>`` under ``path`` are removed; returns the
-    folders removed.
+    The old store is left as it is, for its owner to remove.
     """
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = []
-    for name in indexes:
-        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/index={name}")
-        fs = p.getFileSystem(hconf)
-        if fs.exists(p) and fs.delete(p, True):
-            removed.append(name)
-    return removed
+    gone = partition_ages(events, now, max_age, prefix).where("expired").select("index")
+    store_events(events.join(gone, "index", "left_anti"), path)
 
 
 def merge_log_feeds(feeds: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:

@@ -36,14 +36,18 @@ def split_by_age(df: DataFrame, time: str, now=None, max_age: str = "200 hours")
     """(kept, expired) rows: expired when ``time`` is before ``now - max_age``.
 
     ``now`` defaults to the greatest ``time``. Nothing expired is an empty
-    frame, not an error. Deleting is a separate step: write ``kept`` over a
-    fresh location (or drop expired partitions) explicitly.
+    frame, not an error. Applying it is :func:`store_kept_samples`.
     """
     now_col = df.agg(F.max(time)).scalar() if now is None else F.lit(now).cast("timestamp")
     old = F.col(time) < now_col - F.expr(f"INTERVAL {max_age}")
     return df.where(~old), df.where(old)
 
 
+def store_kept_samples(samples: DataFrame, path: str, now=None, max_age: str = "200 hours") -> None:
+    """Write the samples that have not expired to a new folder; the old one is left for its owner to remove."""
+    split_by_age(samples, "ts", now, max_age)[0].write.parquet(path)
+
+
 def counter_increase(samples: DataFrame, every_s: int = 300) -> DataFrame:
     """Reset-aware increase of counter series per ``every_s`` interval.
 

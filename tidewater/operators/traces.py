@@ -83,7 +83,7 @@ def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None =
 def trace_ages(spans: DataFrame, now=None, max_age: str = "1 hour") -> DataFrame:
     """Per trace: newest span time, span rows and whether it is expired.
 
-    ``now`` defaults to the greatest ``ts``. Deleting is a separate call.
+    ``now`` defaults to the greatest ``ts``. Applying it is :func:`store_kept_traces`.
     """
     per = spans.groupBy("trace_id").agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("span_rows"))
     now_col = per.agg(F.max("last_ts")).scalar() if now is None else F.lit(now).cast("timestamp")
@@ -102,6 +102,11 @@ def kept_traces(spans: DataFrame, now=None, max_age: str = "1 hour") -> DataFram
     return spans.join(gone, "trace_id", "left_anti")
 
 
+def store_kept_traces(spans: DataFrame, path: str, now=None, max_age: str = "1 hour") -> None:
+    """Write the spans of kept traces to a new folder; the old one is left for its owner to remove."""
+    kept_traces(spans, now, max_age).write.parquet(path)
+
+
 def with_hour(spans: DataFrame, time: str = "ts") -> DataFrame:
     """Spans with ``hour``: their time truncated to the UTC hour."""
     return spans.withColumn("hour", F.date_trunc("hour", time))
@@ -109,7 +114,7 @@ def with_hour(spans: DataFrame, time: str = "ts") -> DataFrame:
 
 def compact_partitions(df: DataFrame, path: str, partition: str = "hour",
                        target_bytes: int = TARGET_FILE_BYTES, bytes_per_row: int | None = None,
-                       input_bytes: int | None = None, mode: str = "overwrite") -> None:
+                       input_bytes: int | None = None, mode: str = "errorifexists") -> None:
     """Rewrite rows into one folder per ``partition`` value, zstd, files of at most ``target_bytes``.
 
     Rows are range partitioned on (partition, ts) into tasks of at most about
@@ -117,7 +122,7 @@ def compact_partitions(df: DataFrame, path: str, partition: str = "hour",
     heavy hour is split over several tasks rather than landing in one, and
     each task writes a contiguous run of folders.
     ``maxRecordsPerFile`` caps every file at the row count that fits the
-    target, from the average row size.
+    target, from twice the average row size of the input files.
     """
     spark = df.sparkSession
     if input_bytes is None:
@@ -126,7 +131,7 @@ def compact_partitions(df: DataFrame, path: str, partition: str = "hour",
         input_bytes = files_bytes(df)
     tasks = max(spark.sparkContext.defaultParallelism, -(-input_bytes // target_bytes))
     if bytes_per_row is None:
-        bytes_per_row = 200
+        bytes_per_row = 2 * input_bytes // max(1, df.count())
     max_rows = max(1, target_bytes // max(1, bytes_per_row))
     (
         df.repartitionByRange(tasks, partition, "ts")

@@ -114,7 +114,7 @@ def bin_by_quarter(log: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     )
 
 
-def write_by_quarter(binned: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_quarter(binned: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store binned records in one folder per quarter."""
     binned.write.mode(mode).partitionBy("quarter").parquet(path)
 

@@ -35,11 +35,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def materialize_query(spark: SparkSession, sql: str, name: str, in_memory: bool = False) -> DataFrame:
-    """Store a query's full result as a table (or a cached view) named ``name``."""
+    """Store a query's full result as a table (or a cached view) under the unused name ``name``."""
     if in_memory:
         spark.sql(f"CACHE TABLE {name} AS {sql}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet AS {sql}")
     return spark.table(name)
 
