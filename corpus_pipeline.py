@@ -9,6 +9,8 @@ from tidewater.llm import decontaminate, host_rules, jaccard_join, line_dedup, p
 from tidewater.llm.tables import stored
 from tidewater.session import prepare
 
+NEAR_COPY = {"k": 5, "percent": 80}  # documents that share so much of their k-word shingles are near copies
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the text rules or come from a failing host."""
@@ -24,7 +26,7 @@ def line_runs(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = jaccard_join.linked_components(docs)
+    groups = jaccard_join.linked_components(docs, **NEAR_COPY)
     gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 

@@ -9,3 +9,11 @@ def test_stages_keep_the_columns_and_run_to_the_end(spark, data_root):
         docs = corpus_pipeline.stored(kept, "stage")
         assert docs.count() > 0
     assert corpus_pipeline.pack(spark, docs, "").count() > 0
+
+
+def test_near_copies_with_a_few_edits_are_dropped(spark):
+    """Three edits in 150 words leave 82 % of the five-word shingles, but under 90 % of the three-word ones."""
+    words = [f"w{i}" for i in range(150)]
+    edited = [f"e{i}" if i in (30, 70, 110) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [1, 3]
