@@ -34,3 +34,13 @@ def test_rows_that_repeat_share_one_fate(spark):
                                  "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.text) for r in line_dedup.without_repeats(docs).collect())
     assert got == [(0, "p\nq\nr"), (1, "a\nb\nc"), (2, "d"), (2, "d"), (3, "")]
+
+
+def test_long_passages_of_one_or_two_lines_are_cut(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, half, rest = words("a", 60), words("b", 30), words("c", 25)
+    rows = [(1, long), (2, f"own\n{long}\nother"), (3, f"x\n{half}\n\n{rest}\ny"), (4, f"p\n{half}\n\n{rest}\nq"),
+            (5, f"r\n{half}\ns"), (6, long), (7, f"{long}\nshort"), (8, f"{long}\nshort")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(docs).collect()}
+    assert got == dict(rows) | {2: "own\nother", 4: "p\n\nq", 6: "", 7: "short", 8: ""}
