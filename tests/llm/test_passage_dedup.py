@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from tidewater.llm import passage_dedup
 
 
@@ -30,3 +32,21 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
 
 def test_empty_table(spark):
     assert passage_dedup.shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_are_linked_without_a_common_neighbour(spark, monkeypatch):
+    """Pairs of near copies within one band, where most are unlike the band's other paragraphs."""
+    monkeypatch.setattr(passage_dedup, "_SEEDS", passage_dedup._SEEDS * 0)  # the least shingle alone makes the band
+    rng = random.Random(2)
+    mark = min((" ".join(f"m{i}x{j}" for j in range(5)) for i in range(1000)), key=least_hash)
+    rows = []
+    for i in range(30):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        rows += [(2 * i, f"{mark} {' '.join(own)}"), (2 * i + 1, f"{mark} {' '.join(own[:-1])} e{i}")]
+    got = passage_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_docs for r in got} == {i: [i // 2 * 2] for i in range(60)}
+
+
+def least_hash(text):
+    values, _, _ = passage_dedup._keys(passage_dedup.paragraphs(pa.array([text]))[0])
+    return int(passage_dedup.hashing.mixed(values).min())

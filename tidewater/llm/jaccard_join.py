@@ -17,6 +17,8 @@ link only to nodes with which they share some of the differences. A profile of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -234,6 +236,38 @@ def sharing_differences(parts: DataFrame, percent: int) -> DataFrame:
             .select(*_ordered("x.key", "y.key")))
 
 
+def linked_nodes(members: DataFrame, sets: Callable[[np.ndarray], DataFrame], percent: int,
+                 profiles: DataFrame | None = None) -> DataFrame:
+    """(node, root) of the sets that are linked with others, from distinct (sig, key).
+
+    Only sets that share a signature can be linked. ``sets`` gives (key,
+    shingles) of the keys that a membership filter lets through. ``profiles``
+    (key, profile) save fetching sets that are large. ``members`` is read more
+    than once, so pass a stored table.
+    """
+    plausible = lambda pairs: possible(pairs, profiles, percent) if profiles else pairs.distinct()
+    sizes = members.groupBy("sig").agg(F.count("*").alias("nodes"), F.min(F.struct(F.xxhash64("key"), "key"))["key"].alias("hub"))
+    few = members.join(sizes.where(f"nodes BETWEEN 2 AND {FEW}"), "sig")
+    groups = stored(members.join(sizes.where(f"nodes > {FEW}"), "sig").select("hub", "key").distinct(), "groups")
+
+    pairs = few.select("sig", F.col("key").alias("a")).join(few.select("sig", F.col("key").alias("b")), "sig").where("a < b")
+    near = stored(plausible(pairs.select("a", "b")), "pairs")
+    wanted = near.select("a").union(near.select("b")).union(groups.select("key")).distinct()
+    found_sets = stored(sets(membership(wanted)), "shingle-sets")
+    apart = stored(differences(groups, found_sets), "differences")
+    first = nearest(apart, percent)
+    central = apart.join(first, "hub").where("key <> nearest").select(*_ordered("key", "nearest"))
+    links = stored(verified(near.union(plausible(central)), found_sets, percent), "links")
+    roots = components(links)
+
+    root_of = lambda table, key, name: table.join(roots.select(F.col("node").alias(key), F.col("root").alias(name)), key, "left") \
+        .withColumn(name, F.coalesce(name, key))
+    placed = stored(root_of(apart, "key", "root").join(root_of(first, "nearest", "main"), "hub"), "placed")
+    parts = stored(ranked_parts(placed, percent), "difference-parts")
+    found = stored(verified(plausible(sharing_differences(parts, percent)), found_sets, percent), "links")
+    return roots if found.isEmpty() else components(links.unionByName(found))
+
+
 def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -251,27 +285,7 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
     shared = (signatures(texts, k, percent, totals, None).groupBy("sig")
               .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("sig"))
     members = stored(signatures(texts, k, percent, totals, membership(shared)).distinct(), "signatures")
-    sizes = members.groupBy("sig").agg(F.count("*").alias("nodes"), F.min(F.struct(F.xxhash64("key"), "key"))["key"].alias("hub"))
-    few = members.join(sizes.where(f"nodes BETWEEN 2 AND {FEW}"), "sig")
-    groups = stored(members.join(sizes.where(f"nodes > {FEW}"), "sig").select("hub", "key").distinct(), "groups")
-
-    pairs = few.select("sig", F.col("key").alias("a")).join(few.select("sig", F.col("key").alias("b")), "sig").where("a < b")
-    near = stored(possible(pairs.select("a", "b"), nodes, percent), "pairs")
-    wanted = near.select("a").union(near.select("b")).union(groups.select("key")).distinct()
-    sets = stored(sets_of(texts, k, membership(wanted)), "shingle-sets")
-    apart = stored(differences(groups, sets), "differences")
-    first = nearest(apart, percent)
-    central = apart.join(first, "hub").where("key <> nearest").select(*_ordered("key", "nearest"))
-    links = stored(verified(near.union(possible(central, nodes, percent)), sets, percent), "links")
-    roots = components(links)
-
-    root_of = lambda table, key, name: table.join(roots.select(F.col("node").alias(key), F.col("root").alias(name)), key, "left") \
-        .withColumn(name, F.coalesce(name, key))
-    placed = stored(root_of(apart, "key", "root").join(root_of(first, "nearest", "main"), "hub"), "placed")
-    parts = stored(ranked_parts(placed, percent), "difference-parts")
-    found = stored(verified(possible(sharing_differences(parts, percent), nodes, percent), sets, percent), "links")
-    if not found.isEmpty():
-        roots = components(links.unionByName(found))
+    roots = linked_nodes(members, lambda wanted: sets_of(texts, k, wanted), percent, nodes)
 
     nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "first", F.coalesce("root", "key").alias("root")))

@@ -3,7 +3,7 @@
 Texts are cut into paragraphs at ends of sentences that the words before them
 choose, so a passage is cut alike wherever it stands. Paragraphs that collide
 in a band of their MinHash signature are compared by their exact five-word
-shingles, and linked ones form one group.
+shingles, all pairs in effect, and linked ones form one group.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm import hashing
-from tidewater.llm.jaccard_join import verified
-from tidewater.llm.tables import arrow_map, components, maybe_in, membership, stored
+from tidewater.llm.jaccard_join import linked_nodes
+from tidewater.llm.tables import arrow_map, maybe_in, membership, stored
 
 SHINGLE = 5
 PERCENT = 80
@@ -65,6 +65,18 @@ def signed_paragraphs(docs: DataFrame) -> DataFrame:
     return arrow_map(docs, run, "doc_id bigint, at bigint, n_words bigint, key bigint, bands array<bigint>")
 
 
+def band_members(parts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """(sig, key): the bands of each paragraph that ``wanted`` lets through."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bands = batch.column(1).flatten().to_numpy()
+        kept = maybe_in(wanted, bands.view(np.uint64))
+        keys = np.repeat(batch.column(0).to_numpy(), BANDS)
+        return pa.RecordBatch.from_arrays([pa.array(bands[kept]), pa.array(keys[kept])], names=["sig", "key"])
+
+    return arrow_map(parts.select("key", "bands"), run, "sig bigint, key bigint", rows=10_000).distinct()
+
+
 def paragraph_sets(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
     """(key, shingles) of the paragraphs whose key ``wanted`` lets through, each once."""
 
@@ -90,11 +102,10 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     parts = stored(signed_paragraphs(docs), "paragraphs")
-    banded = parts.select("key", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("band", "a")
-    pairs = stored(banded.join(hubs, "band").where("key <> a").select("a", F.col("key").alias("b")).distinct(), "pairs")
-    sets = stored(paragraph_sets(docs.select("text"), membership(pairs.select("a").union(pairs.select("b")).distinct())), "sets")
-    roots = components(stored(verified(pairs, sets, PERCENT), "links")).withColumnRenamed("node", "key")
+    shared = (parts.select("key", F.explode("bands").alias("band")).groupBy("band")
+              .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("band"))
+    members = stored(band_members(parts, membership(shared)), "bands")
+    roots = linked_nodes(members, lambda wanted: paragraph_sets(docs.select("text"), wanted), PERCENT).withColumnRenamed("node", "key")
     place = F.struct("doc_id", "at")
     keys = (parts.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "key", "left")
             .withColumn("root", F.coalesce("root", "key")))
