@@ -47,6 +47,21 @@ def test_copies_are_linked_without_a_common_neighbour(spark, monkeypatch):
     assert {r.doc_id: r.first_docs for r in got} == {i: [i // 2 * 2] for i in range(60)}
 
 
+def test_short_passages_are_found_amid_other_text(spark):
+    """A sentence matches whatever its last word is, and one changed sentence does not part a passage."""
+    rng = random.Random(3)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows, expected = [], {}
+    for i in range(40):
+        passage = f"{words(32)}." if i % 2 else f"{words(14)}. {words(12)}\n{words(14)}!"
+        changed = passage if i % 2 else passage.replace(passage.split()[20], "changed")
+        rows += [(2 * i, f"{words(20)}. {passage} {words(20)}."), (2 * i + 1, f"{words(9)}? {changed} {words(50)}.")]
+        expected |= {2 * i: (20, 32 if i % 2 else 40), 2 * i + 1: (9, 32 if i % 2 else 40)}
+    rows += [(100 + i, "\n".join(rng.choice(["yes", "no", "so", "on", "off", "up"]) for _ in range(5))) for i in range(9)]
+    got = passage_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.start, r.n_words) for r in got} == expected
+
+
 def least_hash(text):
     values, _, _ = passage_dedup._keys(passage_dedup.paragraphs(pa.array([text]))[0])
     return int(passage_dedup.hashing.mixed(values).min())

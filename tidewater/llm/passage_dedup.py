@@ -1,9 +1,10 @@
 """Find passages that several documents share, also with small changes.
 
-Texts are cut into paragraphs at ends of sentences that the words before them
-choose, so a passage is cut alike wherever it stands. Paragraphs that collide
+Texts are cut into paragraphs at every newline and end of a sentence, so a
+passage is cut alike wherever it stands. Paragraphs that collide
 in a band of their MinHash signature are compared by their exact five-word
-shingles, all pairs in effect, and linked ones form one group.
+shingles, all pairs in effect, and linked ones form one group. Shared paragraphs that
+follow each other in several places make up a passage.
 """
 
 from __future__ import annotations
@@ -22,16 +23,18 @@ SHINGLE = 5
 PERCENT = 80
 BANDS, BAND_ROWS = 5, 3  # two paragraphs at 80 % collide with odds of 97 %
 MIN_WORDS = 30
+GAP = 30  # so many changed words may part two shared paragraphs of one passage
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)
 
 
 def paragraphs(column: pa.Array) -> tuple[hashing.Tokens, np.ndarray, np.ndarray, np.ndarray]:
     """The batch cut into paragraphs: tokens whose rows are paragraphs, each one's row and first word, its shingles' hashes by row."""
     t = hashing.tokens(column, "symbol", lower=True)
-    after = np.append(t.data, 10)[t.ends]
-    stop = np.isin(after, list(b".!?\n")) & (hashing.mixed(t.hashes + np.uint64(5)) % np.uint64(3) > 0)
+    stop = np.isin(t.data, list(b".!?"))
+    stop[:-1] &= hashing.separators("symbol")[t.data[1:]]  # not the point in 3.5
+    stops = np.cumsum(stop | (t.data == 10))
     new = np.ones(len(t.rows), dtype=bool)
-    new[1:] = stop[:-1] | (t.rows[1:] != t.rows[:-1])
+    new[1:] = (stops[t.starts[1:]] > stops[t.starts[:-1]]) | (t.rows[1:] != t.rows[:-1])
     first = np.flatnonzero(new)
     owner = t.rows[first]
     parts = hashing.Tokens(t.hashes, np.cumsum(new) - 1, t.starts, t.ends, np.append(first, len(new)), t.data, t.offsets)
@@ -96,8 +99,10 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     doc_id, start and n_words place the passage in the document's words;
     removed_words is how many of these occur earlier, by doc_id and place, and
     first_docs lists where they do. The first holder has its own id there and
-    0 removed words. Neighbouring shared paragraphs make one passage, of
-    ``min_words`` words at least. Null, empty and short texts hold none. Rows
+    0 removed words. Shared paragraphs make one passage where the same two
+    follow each other elsewhere too, with at most GAP changed words between
+    them. It has ``min_words`` words at least, and half of them are in shared
+    paragraphs. Null, empty and short texts hold none. Rows
     that repeat a doc_id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -110,13 +115,19 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     keys = (parts.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "key", "left")
             .withColumn("root", F.coalesce("root", "key")))
     groups = keys.groupBy("root").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <> last")
-    shared = keys.select("key", "root").join(groups.select("root", "first"), "root").select("key", "first")
-    found = parts.select("doc_id", "at", "n_words", "key").distinct().join(shared, "key")
+    shared = keys.select("key", "root").join(groups.select("root", "first"), "root")
     order = Window.partitionBy("doc_id").orderBy("at")
-    begins = F.coalesce(F.lag(F.col("at") + F.col("n_words")).over(order) != F.col("at"), F.lit(True))
-    later = F.when(F.struct("doc_id", "at") != F.col("first"), F.col("n_words")).otherwise(0)
-    return (found.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(order))
-            .groupBy("doc_id", "passage").agg(F.min("at").alias("start"), F.sum("n_words").alias("n_words"),
+    before = F.lag(F.struct("root", (F.col("at") + F.col("n_words")).alias("end"))).over(order)
+    found = stored(parts.select("doc_id", "at", "n_words", "key").distinct().join(shared, "key").withColumn("before", before)
+                   .withColumn("before", F.when(F.col("at") - F.col("before.end") <= GAP, F.col("before.root"))), "shared")
+    steps = (found.where("before IS NOT NULL").groupBy("before", "root").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+             .where("low <> high").select("before", "root", F.lit(0).alias("begins")))
+    later = F.when(place != F.col("first"), F.col("n_words")).otherwise(0)
+    end = F.max(F.col("at") + F.col("n_words"))
+    return (found.join(steps, ["before", "root"], "left").withColumn("begins", F.coalesce("begins", F.lit(1)))
+            .withColumn("passage", F.sum("begins").over(order))
+            .groupBy("doc_id", "passage").agg(F.min("at").alias("start"), (end - F.min("at")).alias("n_words"),
                                               F.sum(later).alias("removed_words"),
-                                              F.array_sort(F.collect_set("first.doc_id")).alias("first_docs"))
-            .where(F.col("n_words") >= min_words).drop("passage"))
+                                              F.array_sort(F.collect_set("first.doc_id")).alias("first_docs"),
+                                              F.sum("n_words").alias("same"))
+            .where((F.col("n_words") >= min_words) & (2 * F.col("same") >= F.col("n_words"))).drop("passage", "same"))
