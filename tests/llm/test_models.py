@@ -44,6 +44,13 @@ def test_disguised_words_are_restored(spark, folder):
     assert "plain" not in words
 
 
+def test_spelled_out_and_long_words_are_restored(spark, folder):
+    restorer = toxicity.Restorer(toxicity.letter_counts(spark.read.parquet(f"{folder}/documents.parquet").select("text")))
+    texts = ["such a f o o l", "s t u p i d  l o s e r", "s t u" + " u" * 60 + " p i d", "st" + "u" * 60 + "pid", "d u m b."]  # made up for the test
+    found = {(row, part) for row, words in zip(*restorer.disguised(pa.array(texts)), strict=True) for part in words.split()}
+    assert {(0, "fool"), (1, "stupid"), (1, "loser"), (2, "stupid"), (3, "stupid"), (4, "dumb")} <= found
+
+
 def test_odd_texts_are_scored(spark):
     docs = spark.createDataFrame(ODD_ROWS, ODD).selectExpr("*", "1 AS score")
     none = spark.createDataFrame([], "text string, label string")

@@ -3,13 +3,15 @@
 A disguised word, such as one with digits for letters, drawn-out letters or
 gaps between them, is read as a noisy copy of a plain one. Each character may
 stand for several letters or none. The likeliest path through these choices
-under a letter model of the corpus restores the word, and the restored text is
-scored by a linear model over words.
+under a letter model of the corpus restores the word, or several where a gap is
+likelier to part two words, and the restored text is scored by a linear model over words.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,7 @@ from tidewater.llm.tables import arrow_map, stored, summed
 # Letters that a digit or sign commonly stands for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "+": "t"}
 GAPS = " .-_*"
-LONGEST_WORD = 40
-SPELLED_OUT = 4  # single letters in a row that are read as one word
+REMEMBERED = 40  # longer words are restored anew each time
 MAX_SAMPLE = 20_000
 MAX_WORDS = 500
 
@@ -45,33 +46,43 @@ class Restorer:
     """Finds the likeliest plain word behind a disguised one."""
 
     counts: np.ndarray
-    known: dict[str, str] = field(default_factory=dict)
+    known: dict[tuple[str, bool], str] = field(default_factory=dict)
 
     def __post_init__(self):
         seen = self.counts + 0.5
         self.gain = (np.log(seen / seen.sum(axis=2, keepdims=True)) + np.log(27)).tolist()
 
-    def word(self, token: str) -> str:
-        """Best path over (last two letters, text so far); dropping a repeat or a gap is free."""
-        if token in self.known:
-            return self.known[token]
-        paths = {(0, 0): (0.0, "")}
-        for c in token:
+    def word(self, token: str, doubled: bool = False) -> str:
+        """Best path over (last two letters, text so far); dropping a repeat or a gap is free, a word break at a gap is not.
+
+        With ``doubled``, repeats stay as double letters, for words that have such.
+        """
+        if (token, doubled) in self.known:
+            return self.known[token, doubled]
+        paths = {(0, 0): (0.0, None)}  # a text is its last character and the text before
+        for c in re.sub(r"(.)\1{2,}", r"\1\1", token):
             options = LOOKALIKES.get(c, c if "a" <= c <= "z" else "")
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (value, text) in paths.items():
-                steps = [((b, ord(o) - 96), value + self.gain[a][b][ord(o) - 96], text + o) for o in options]
-                if c in GAPS or any(b == ord(o) - 96 for o in options):
+                steps = [((b, ord(o) - 96), value + self.gain[a][b][ord(o) - 96], (o, text)) for o in options]
+                if c in GAPS or not doubled and any(b == ord(o) - 96 for o in options):
                     steps.append(((a, b), value, text))
+                if c in GAPS and b:
+                    steps.append(((b, 0), value + self.gain[a][b][0] - np.log(27), (" ", text)))
                 if not options and c not in GAPS:
-                    steps.append(((b, 0), value, text + " "))
+                    steps.append(((b, 0), value, (" ", text)))
                 for state, score, restored in steps:
                     if state not in after or score > after[state][0]:
                         after[state] = (score, restored)
             paths = after
-        best = max((value + self.gain[a][b][0], text) for (a, b), (value, text) in paths.items())[1]
-        if len(self.known) < 200_000:
-            self.known[token] = best
+        text = max(((value + self.gain[a][b][0], text) for (a, b), (value, text) in paths.items()), key=lambda x: x[0])[1]
+        letters = []
+        while text:
+            letters.append(text[0])
+            text = text[1]
+        best = "".join(reversed(letters))
+        if len(self.known) < 200_000 and len(token) <= REMEMBERED:
+            self.known[token, doubled] = best
         return best
 
     def disguised(self, column: pa.Array) -> tuple[list[int], list[str]]:
@@ -87,18 +98,29 @@ class Restorer:
         odd[:-2] |= letter[:-2] & letter[2:] & ((gap[1:-1]) | ((data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])))
         total = np.concatenate([[0], np.cumsum(odd)])
         length = t.ends - t.starts
-        rows, words = [], []
-        for i in np.flatnonzero((total[t.ends] > total[t.starts]) & (length <= LONGEST_WORD)):
-            rows.append(int(t.rows[i]))
-            words.append(self.word(data[t.starts[i]:t.ends[i]].tobytes().decode("utf-8", "replace").strip(".,;:!?-_*()\"'")))
+        found = np.flatnonzero(total[t.ends] > total[t.starts])
+        _, first, same = np.unique(t.hashes[found], return_index=True, return_inverse=True)
+        tokens = [data[t.starts[i]:t.ends[i]].tobytes().decode("utf-8", "replace").strip(".,;:!?-_*()\"'") for i in found[first]]
+        restored = [self.word(token) for token in tokens]
+        rows, words = t.rows[found].tolist(), [restored[i] for i in same.tolist()]
+        others = [self.word(token, doubled=True) for token in tokens]
+        differ = np.array([x != y for x, y in zip(restored, others, strict=True)], dtype=bool)[same]
+        rows += t.rows[found[differ]].tolist()
+        words += [others[i] for i in same[differ].tolist()]
+        if len(length):
+            length -= (length > 1) & np.isin(data[t.ends - 1], list(b".,;:!?"))
         single = (length == 1) & (letter | other)[t.starts] if len(t.starts) else np.zeros(0, dtype=bool)
-        edges = np.flatnonzero(np.diff(single, prepend=False, append=False) if len(single) else single)
-        for a, b in edges.reshape(-1, 2):
-            for row in np.unique(t.rows[a:b]):
-                own = np.arange(a, b)[t.rows[a:b] == row]
-                if SPELLED_OUT <= len(own) <= LONGEST_WORD:
-                    rows.append(int(row))
-                    words.append(self.word(data[t.starts[own]].tobytes().decode()))
+        at = np.flatnonzero(single)
+        cuts = np.flatnonzero((np.diff(at, prepend=-2) > 1) | (np.diff(t.rows[at], prepend=-1) > 0))
+        for a, b in pairwise([*cuts, len(at)]):
+            run = t.starts[at[a:b]]
+            if b - a > 1 and letter[run].any():
+                letters = data[run].tobytes().decode()
+                wide = [0, *np.flatnonzero(np.diff(run) > 2) + 1, len(run)]
+                readings = {letters, " ".join(letters), *(letters[i:j] for i, j in pairwise(wide))}
+                restored = {self.word(reading, doubled) for reading in readings for doubled in (False, True)}
+                rows += [int(t.rows[at[a]])] * len(restored)
+                words += sorted(restored)
         return rows, words
 
 
