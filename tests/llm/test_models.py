@@ -51,6 +51,13 @@ def test_spelled_out_and_long_words_are_restored(spark, folder):
     assert {(0, "fool"), (1, "stupid"), (1, "loser"), (2, "stupid"), (3, "stupid"), (4, "dumb")} <= found
 
 
+def test_signs_at_the_end_and_doubled_letters_are_restored(spark, folder):
+    restorer = toxicity.Restorer(toxicity.letter_counts(spark.read.parquet(f"{folder}/documents.parquet").select("text")))
+    texts = ["a$$", "a55", "hell0", "stuupid", "done!"]  # made up for the test
+    found = set(zip(*restorer.disguised(pa.array(texts)), strict=True))
+    assert {(0, "ass"), (1, "ass"), (2, "hello"), (3, "stupid")} <= found and all(row < 4 for row, _ in found)
+
+
 def test_odd_texts_are_scored(spark):
     docs = spark.createDataFrame(ODD_ROWS, ODD).selectExpr("*", "1 AS score")
     none = spark.createDataFrame([], "text string, label string")

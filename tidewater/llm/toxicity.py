@@ -95,7 +95,12 @@ class Restorer:
         other, gap = other[data], np.isin(data, list(b".-_*"))
         odd = np.zeros(len(data), dtype=bool)
         odd[:-1] = other[:-1] & letter[1:]
-        odd[:-2] |= letter[:-2] & letter[2:] & ((gap[1:-1]) | ((data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])))
+        odd[:-2] |= letter[:-2] & letter[2:] & gap[1:-1]
+        later = np.zeros(len(data), dtype=bool)
+        later[1:] = letter[:-1] & other[1:] & (data[1:] != ord("!"))  # which mostly ends a sentence
+        later[1:] |= letter[1:] & (data[1:] == data[:-1])
+        later[t.offsets[t.offsets < len(data)]] = False  # the byte before is another text's
+        odd |= later
         total = np.concatenate([[0], np.cumsum(odd)])
         length = t.ends - t.starts
         found = np.flatnonzero(total[t.ends] > total[t.starts])
