@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """Add ``at``, each row's place in its group from 0, and ``of``, the group's size.
+
+    Rows are sorted over all tasks by range, so a group of any size is spread.
+    Only each task's counts are added up. Rows that ``order`` cannot tell apart
+    come in any order.
+    """
+    placed = stored(rows.repartitionByRange(F.col(group).asc(), *order).sortWithinPartitions(F.col(group).asc(), *order)
+                    .withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_place", 33).alias("_part")
+    parts = placed.groupBy(F.col(group).alias("_group"), part).agg(F.min("_place").alias("_low"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_group", "_part", F.sum("_rows").over(whole).alias("of"),
+                         (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_low")).alias("_shift"))
+    return (placed.join(parts, F.col(group).eqNullSafe(F.col("_group")) & (F.shiftright("_place", 33) == F.col("_part")))
+            .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("at"), "of"))
+
+
 def slices(batch: pa.RecordBatch, rows: int = 500, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a part has at most ``rows`` rows and, but for one long text, ``size`` bytes of text."""
     texts = [pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns if pa.types.is_string(c.type)]
