@@ -25,7 +25,7 @@ def test_majority_of_all_votes(spark):
     words = [f"w{rng.randrange(10**9)}é" for _ in range(9000)]
     texts = ["", None, "one", "One, one! ONE", "a b", " ".join(words[:40]), " ".join(words), "...", "x" * 100_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
-    got = [r.f for r in docs.select("i", simhash.as_hex(simhash.simhash("text")).alias("f")).orderBy("i").collect()]
+    got = [r.f for r in simhash.fingerprints(docs, ["i"]).orderBy("i").select(simhash.as_hex("fingerprint").alias("f")).collect()]
     assert got == [slow(t) for t in texts]
     assert got[0] == got[1] == got[7] == "0" * 32 and got[2] == got[3]
 
@@ -49,7 +49,9 @@ def test_search_finds_all_within_the_radius(spark):
 
 def test_likeness_of_changed_texts(spark):
     words = [f"word{i}" for i in range(300)]
-    a, b, c = " ".join(words), " ".join(words[:290] + ["other"]), " ".join(f"else{i}" for i in range(300))
-    row = spark.createDataFrame([(a, b, c)], "a string, b string, c string").select(*[simhash.simhash(x).alias(x) for x in "abc"])
+    texts = [" ".join(words), " ".join(words[:290] + ["other"]), " ".join(f"else{i}" for i in range(300))]
+    prints = simhash.fingerprints(spark.createDataFrame(list(enumerate(texts)), "i int, text string"), ["i"])
+    a, b, c = (r.fingerprint for r in prints.orderBy("i").collect())
+    row = spark.createDataFrame([(a, b, c)], "a array<long>, b array<long>, c array<long>")
     near, far = row.select(simhash.likeness("a", "b"), simhash.likeness("a", "c")).first()
     assert near > 0.85 and 0.3 < far < 0.7

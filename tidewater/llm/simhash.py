@@ -9,7 +9,6 @@ blocks of bits that such a pair must share.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 
@@ -20,55 +19,30 @@ WORDS = 2  # 64-bit words in a fingerprint
 HEAVIEST = 12
 RADIUS = 6
 BLOCKS = 8
-# Four votes are counted in one 64-bit number, in 16 bits each. So many words
-# of the greatest weight stay below 2**15, which leaves the sign alone.
-_LANES, _LANE = 0x0001000100010001, 16
-_CHUNK = 2**15 // HEAVIEST - 1
+_HALF = 32  # two votes are counted in one 64-bit number
+_ONES = (1 << _HALF) | 1
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _votes(terms: Column) -> Column:
-    """Sums of weights per bit, four to a number, for every _CHUNK terms."""
-    names = [(f"h{w}", shift) for w in range(WORDS) for shift in range(_LANE)]
-
-    def add(sums: Column, term: Column) -> Column:
-        votes = [sums[f"{h}_{s}"] + F.shiftright(term[h], s).bitwiseAND(F.lit(_LANES)) * term["weight"] for h, s in names]
-        return F.struct(*[v.alias(f"{h}_{s}") for v, (h, s) in zip(votes, names, strict=True)],
-                        (sums["total"] + term["weight"]).alias("total"))
-
-    none = F.struct(*[F.lit(0).cast("bigint").alias(f"{h}_{s}") for h, s in names], F.lit(0).cast("bigint").alias("total"))
-    starts = F.sequence(F.lit(1), F.size(terms), F.lit(_CHUNK))
-    return F.transform(starts, lambda start: F.aggregate(F.slice(terms, start, F.lit(_CHUNK)), none, add))
-
-
-def _majority(chunks: Column) -> Column:
-    """The bits for which more than half of the weight voted."""
-
-    def bit(word: int, place: int) -> Column:
-        lane, shift = divmod(place, _LANE)
-        balance = F.aggregate(chunks, F.lit(0).cast("bigint"), lambda total, c: total - c["total"] + 2 * F.shiftright(
-            c[f"h{word}_{shift}"], lane * _LANE).bitwiseAND(F.lit(0xFFFF)))
-        return F.shiftleft((balance > 0).cast("bigint"), place)
-
-    return F.array(*[reduce(Column.bitwiseOR, [bit(word, place) for place in range(64)]) for word in range(WORDS)])
-
-
-def simhash(text: str | Column) -> Column:
-    """A text's fingerprint, as WORDS 64-bit numbers.
+def fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
+    """The ``key`` columns and the ``fingerprint`` of each row's ``text``, as WORDS 64-bit numbers.
 
     Case and everything but letters and digits are left out. A null text, an
-    empty one and one without a word have no bit set. Texts may be of any length.
+    empty one and one without a word have no bit set. A text may have up to a
+    billion letters. Each row needs a key of its own. If ``texts`` is already
+    partitioned by columns of the key, nothing is shuffled.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
-    terms = F.transform(words, lambda w: F.struct(
-        *[F.xxhash64(F.lit(i), w).alias(f"h{i}") for i in range(WORDS)],
-        F.least(F.char_length(w), F.lit(HEAVIEST)).cast("bigint").alias("weight")))
-    return _bound(_bound(terms, _votes), _majority)
+    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"))
+    terms = texts.select(*key, F.explode(words).alias("_word")).select(
+        *key, *[F.xxhash64(F.lit(i), "_word").alias(f"_hash{i}") for i in range(WORDS)],
+        F.least(F.char_length("_word"), F.lit(HEAVIEST)).cast("bigint").alias("_weight"))
+    places = [(word, shift) for word in range(WORDS) for shift in range(_HALF)]
+    votes = terms.groupBy(*key).agg(F.sum("_weight").alias("_total"), *[
+        F.sum(F.shiftright(f"_hash{w}", s).bitwiseAND(F.lit(_ONES)) * F.col("_weight")).alias(f"_votes{w}_{s}") for w, s in places])
+    # Adding this to both counts of a number sets their bit 30 where more than half of the weight voted.
+    room = (F.lit(2**30 - 1) - F.floor(F.col("_total") / 2)) * F.lit(_ONES)
+    votes = votes.select("*", room.alias("_room"))
+    bits = lambda w, s: F.shiftleft(F.shiftright(F.col(f"_votes{w}_{s}") + F.col("_room"), 30).bitwiseAND(F.lit(_ONES)), s)
+    return votes.select(*key, F.array(*[reduce(Column.bitwiseOR, [bits(w, s) for s in range(_HALF)]) for w in range(WORDS)]).alias("fingerprint"))
 
 
 def as_hex(fingerprint: str | Column) -> Column:
