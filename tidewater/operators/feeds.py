@@ -52,14 +52,18 @@ def _field(v: str, name: str, as_type: str | None = None) -> Column:
     return F.expr(f"try_variant_get({v}, '$.{name}', 'variant')")
 
 
+def post_items(pages: DataFrame) -> DataFrame:
+    """Items of post pages whose content is neither null nor empty."""
+    content = _field("_v", "content", "string")
+    return page_items(pages, "posts", "items").where(content.isNotNull() & (content != ""))
+
+
 def cleanse_posts(pages: DataFrame) -> DataFrame:
     """Keyed post messages from post pages; items with empty content are skipped.
 
     The value holds the seven post fields (null when absent) and
     ``raw-data``: the whole item, minus ``image`` when it is non-empty.
     """
-    items = page_items(pages, "posts", "items")
-    content = _field("_v", "content", "string")
     raw = F.expr(
         "map_filter(try_variant_get(_v, '$', 'map<string,variant>'), "
         "(k, x) -> NOT (k = 'image' AND coalesce(try_variant_get(x, '$', 'string'), '') NOT IN ('', '[]', '{}')))"
@@ -68,7 +72,7 @@ def cleanse_posts(pages: DataFrame) -> DataFrame:
         F.struct(*[_field("_v", f).alias(f) for f in POST_FIELDS], raw.alias("raw-data")),
         {"ignoreNullFields": "false"},
     )
-    return items.where(content.isNotNull() & (content != "")).select(
+    return post_items(pages).select(
         "page_id", "item_index", _field("_v", "id", "string").alias("key"), value.alias("value")
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,3 +174,22 @@ def hourly_line_counts(logs: DataFrame) -> DataFrame:
         .groupBy("container_name", "stream", F.date_trunc("hour", "time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+def image_service(image: str = "image_name") -> Column:
+    """The service an image belongs to: its name after the last '/' and before the next ':'."""
+    return F.substring_index(F.substring_index(image, "/", -1), ":", 1)
+
+
+def error_log_patterns(logs: DataFrame) -> DataFrame:
+    """Error lines per service and pattern: the message's first line with each number replaced by '#'.
+
+    Lines without a service or a message form groups of their own. Lines are
+    counted per container first, so distinct containers need no second pass.
+    """
+    pattern = F.regexp_replace(F.regexp_extract("message", r"^[^\r\n]*", 0), "[0-9]+", "#")
+    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    lines = logs.where("stream = 'stderr'").select(
+        image_service().alias("service"), pattern.alias("pattern"), "container_name", F.col("time").alias("first_seen"), F.col("time").alias("last_seen"))
+    per = lines.groupBy("service", "pattern", "container_name").agg(F.count("*").alias("lines"), *seen)
+    return per.groupBy("service", "pattern").agg(F.sum("lines").alias("lines"), F.count("container_name").alias("containers"), *seen)

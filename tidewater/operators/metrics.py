@@ -32,6 +32,12 @@ def metric_quantiles(samples: DataFrame) -> DataFrame:
     return approx_quantiles(valid, ["series"], "value")
 
 
+def with_expiry(df: DataFrame, time: str, now=None, max_age: str = "200 hours") -> DataFrame:
+    """``df`` with ``expired``: whether ``time`` is before ``now - max_age``; ``now`` defaults to the greatest ``time``."""
+    now_col = df.agg(F.max(time)).scalar() if now is None else F.lit(now).cast("timestamp")
+    return df.withColumn("expired", F.col(time) < now_col - F.expr(f"INTERVAL {max_age}"))
+
+
 def split_by_age(df: DataFrame, time: str, now=None, max_age: str = "200 hours") -> tuple[DataFrame, DataFrame]:
     """(kept, expired) rows: expired when ``time`` is before ``now - max_age``.
 

@@ -221,23 +221,50 @@ def post_type_counts(posts: DataFrame, year: str = PERSIAN_YEAR) -> DataFrame:
     )
 
 
-def dedupe_posts(messages: DataFrame, key: str = "id", within: str | None = None) -> DataFrame:
+DELIVERED = ["partition", "offset", "timestamp", "senderUsername", "sendTime", "content", "hashtags"]
+
+
+def dedupe_posts(messages: DataFrame, key: str = "id", within: str | None = None, columns: list[str] = DELIVERED) -> DataFrame:
     """One message per post id: the earliest delivered (timestamp, partition, offset).
 
     Batch: an aggregate of ``min(struct(...))`` per id, partially aggregated
     map-side, so a hot id never gathers its copies into one task. Stream:
     with ``within`` set, ``dropDuplicatesWithinWatermark`` keeps the first
-    arrival and bounds state by the broker-time watermark.
+    arrival and bounds state by the broker-time watermark. ``columns`` names
+    what to keep of the message, so that nothing else is read or sorted.
     """
-    cols = ["partition", "offset", "timestamp", "senderUsername", "sendTime", "content", "hashtags"]
     if messages.isStreaming:
         wm = messages.withWatermark("timestamp", within or "10 minutes")
-        return wm.dropDuplicatesWithinWatermark([key]).select(key, *cols)
-    first = messages.groupBy(key).agg(
-        F.min(F.struct("timestamp", "partition", "offset", "senderUsername", "sendTime",
-                       "content", "hashtags")).alias("_m")
-    )
-    return first.select(key, *[F.col(f"_m.{c}").alias(c) for c in cols])
+        return wm.dropDuplicatesWithinWatermark([key]).select(key, *columns)
+    order = ["timestamp", "partition", "offset"]
+    first = messages.groupBy(key).agg(F.min(F.struct(*order, *[c for c in columns if c not in order])).alias("_m"))
+    return first.select(key, *[F.col(f"_m.{c}").alias(c) for c in columns])
+
+
+TAG_BLOCK = 100
+
+
+def related_hashtags(posts: DataFrame) -> DataFrame:
+    """How many posts use two tags together: hashtag_a, hashtag_b, posts and their Jaccard similarity.
+
+    ``posts`` has one row per post with its ``hashtags``; repeats within a post
+    count once. A post's tags are paired block by block, and the blocks are
+    dealt out anew, so a post with thousands of tags is shared by many tasks.
+    Tags are compared by code points.
+    """
+    tags = posts.select(F.array_sort(F.array_distinct(F.array_compact("hashtags"))).alias("tags")).where(F.size("tags") > 0)
+    single = tags.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    last = F.floor((F.size("tags") - 1) / TAG_BLOCK).cast("int")
+    block = lambda at: F.slice("tags", F.col(at) * TAG_BLOCK + 1, F.lit(TAG_BLOCK)).alias(f"tags_{at}")
+    blocks = (tags.withColumn("a", F.explode(F.sequence(F.lit(0), last))).withColumn("b", F.explode(F.sequence("a", last)))
+              .select(block("a"), block("b")).repartition(F.xxhash64("tags_a", "tags_b")))
+    pairs = (blocks.select(F.explode("tags_a").alias("hashtag_a"), "tags_b")
+             .select("hashtag_a", F.explode("tags_b").alias("hashtag_b")).where("hashtag_a < hashtag_b")
+             .groupBy("hashtag_a", "hashtag_b").agg(F.count("*").alias("posts")))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("tag").alias(f"hashtag_{side}"), F.col("count").alias(f"with_{side}")), f"hashtag_{side}")
+    return pairs.select("hashtag_a", "hashtag_b", "posts",
+                        (F.col("posts") / (F.col("with_a") + F.col("with_b") - F.col("posts"))).alias("similarity"))
 
 
 def lateness_report(messages: DataFrame, late_after_s: int = 600, zone: str = TEHRAN) -> DataFrame:

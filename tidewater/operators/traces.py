@@ -33,7 +33,7 @@ def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None =
         unique = wm.dropDuplicatesWithinWatermark(["trace_id", "span_id"])
         sessions = unique.groupBy("trace_id", F.session_window("ts", idle).alias("s")).agg(
             F.count(F.lit(1)).alias("spans"),
-            F.approx_count_distinct("service").alias("services"),
+            F.size(F.collect_set("service")).cast("bigint").alias("services"),
             F.count(F.when(F.col("parent_span_id").isNull(), True)).alias("root_spans"),
             F.min("ts").alias("trace_start"),
         )
@@ -182,6 +182,25 @@ def service_log_span_summary(spans: DataFrame, logs: DataFrame) -> DataFrame:
     return spans.sparkSession.sql(service_summary_sql(), spans=spans, logs=logs)
 
 
+def service_call_graph(spans: DataFrame) -> DataFrame:
+    """How often each service calls another one: caller, callee, calls, error_calls and traces.
+
+    A call is a span whose parent in the same trace belongs to another service.
+    Copies of a span count once. A parent's children are counted per service
+    before they meet the parent, and both sides are spread by span, so neither a
+    huge trace nor a span with most children lands in one task.
+    """
+    unique = spans.groupBy("trace_id", "span_id").agg(
+        *[F.max(c).alias(c) for c in ("parent_span_id", "service", "status_code")]).where("service IS NOT NULL")
+    children = (unique.where("parent_span_id IS NOT NULL")
+                .groupBy("trace_id", F.col("parent_span_id").alias("span_id"), F.col("service").alias("callee"))
+                .agg(F.count("*").alias("calls"), F.count_if(F.col("status_code") == "ERROR").alias("error_calls")))
+    parents = unique.select("trace_id", "span_id", F.col("service").alias("caller"))
+    met = children.join(parents, ["trace_id", "span_id"]).where("caller <> callee")
+    sums = [F.sum("calls").alias("calls"), F.sum("error_calls").alias("error_calls")]
+    return met.groupBy("caller", "callee", "trace_id").agg(*sums).groupBy("caller", "callee").agg(*sums, F.count("*").alias("traces"))
+
+
 def span_duration_quantiles(spans: DataFrame) -> DataFrame:
     """Span count and approximate p50, p90, p99 of ``duration_us`` per service and operation."""
     from tidewater.operators.sketches import approx_quantiles

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater import session
 from tidewater.operators import feeds as ops
+from tidewater.operators import threads
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import publish_batch
 
@@ -52,6 +53,30 @@ cleansed AS (
 FEED_POST_INGEST_SQL = POST_PAGE_ITEMS_SQL + "SELECT page_id, item_index, key, value FROM cleansed"
 
 
+def discussion_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each polled post's discussion thread, found by following reply links in both directions."""
+    return threads.discussion_threads(threads.reply_links(feed_pages(spark, data_dir)))
+
+
+# DuckDB: each id's least reachable id, by spreading over links in both directions.
+DISCUSSION_THREADS_SQL = "WITH RECURSIVE" + POST_PAGE_ITEMS_SQL.removeprefix("\nWITH") + """
+, posts AS (
+  SELECT DISTINCT item ->> 'id' AS id, nullif(item ->> 'parentId', '') AS parent FROM items
+  WHERE json_type(item) = 'OBJECT' AND coalesce(item ->> 'content', '') != '' AND item ->> 'id' IS NOT NULL
+),
+links AS (
+  SELECT id AS a, parent AS b FROM posts WHERE parent IS NOT NULL
+  UNION SELECT parent, id FROM posts WHERE parent IS NOT NULL
+),
+reached AS (
+  SELECT id, id AS other FROM posts
+  UNION SELECT r.id, l.b FROM reached r JOIN links l ON l.a = r.other
+),
+named AS (SELECT id, min(other) AS thread_id FROM reached GROUP BY id)
+SELECT id, thread_id, count(*) OVER (PARTITION BY thread_id) AS posts FROM named
+"""
+
+
 def feed_profile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per profile, published keyed by username, read back from the topic."""
     topic = session.run_dir(spark, "profile_topic")

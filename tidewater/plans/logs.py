@@ -157,3 +157,16 @@ SELECT coalesce(s.service, l.service) AS service, coalesce(s.spans, 0) AS spans,
        coalesce(l.log_lines, 0) AS log_lines, coalesce(l.stderr_lines, 0) AS stderr_lines
 FROM span_stats s FULL OUTER JOIN log_stats l ON s.service = l.service
 """
+
+
+def error_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring error messages per service, with counts and first and last appearance."""
+    return ops.error_log_patterns(parsed_logs(spark, data_dir))
+
+
+ERROR_LOG_PATTERNS_SQL = PARSED_CONTAINER_LOGS_SQL + """
+SELECT split_part(string_split(image_name, '/')[-1], ':', 1) AS service,
+       regexp_replace(regexp_extract(message, '^[^\\r\\n]*'), '[0-9]+', '#', 'g') AS pattern, count(*) AS lines,
+       count(DISTINCT container_name) AS containers, min(time) AS first_seen, max(time) AS last_seen
+FROM logs WHERE stream = 'stderr' GROUP BY 1, 2
+"""

@@ -102,6 +102,26 @@ FROM (
 """
 
 
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags used together in posts, with the share of their posts that have both."""
+    return ops.related_hashtags(ops.dedupe_posts(decoded_posts(spark, data_dir), columns=["hashtags"]))
+
+
+RELATED_HASHTAGS_SQL = DECODED_POSTS_SQL + """
+, firsts AS (
+  SELECT row_number() OVER () AS post, hashtags FROM (SELECT DISTINCT ON (id) * FROM timed ORDER BY id, broker_ts, "partition", "offset")
+),
+tags AS (SELECT DISTINCT post, tag FROM (SELECT post, unnest(hashtags) AS tag FROM firsts) WHERE tag IS NOT NULL),
+uses AS (SELECT tag, count(*) AS n FROM tags GROUP BY tag),
+pairs AS (
+  SELECT a.tag AS hashtag_a, b.tag AS hashtag_b, count(*) AS posts
+  FROM tags a JOIN tags b ON a.post = b.post AND a.tag < b.tag GROUP BY 1, 2
+)
+SELECT hashtag_a, hashtag_b, posts, posts / (x.n + y.n - posts) AS similarity
+FROM pairs JOIN uses x ON x.tag = hashtag_a JOIN uses y ON y.tag = hashtag_b
+"""
+
+
 def deduplicated_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending tags counting each post id once."""
     return ops.trending_hashtags(dedupe_posts(spark, data_dir))

@@ -82,6 +82,20 @@ FROM spans
 """
 
 
+def service_call_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls between services, with errors and traces."""
+    return ops.service_call_graph(spans(spark, data_dir))
+
+
+SERVICE_CALL_GRAPH_SQL = """
+WITH u AS (SELECT DISTINCT ON (trace_id, span_id) * FROM spans)
+SELECT p.service AS caller, c.service AS callee, count(*) AS calls,
+       count(*) FILTER (WHERE c.status_code = 'ERROR') AS error_calls, count(DISTINCT c.trace_id) AS traces
+FROM u c JOIN u p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id
+WHERE p.service <> c.service GROUP BY 1, 2
+"""
+
+
 def span_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span count and approximate duration quantiles per service and operation."""
     return ops.span_duration_quantiles(spans(spark, data_dir))

@@ -123,3 +123,25 @@ FROM log WHERE year = '2014' AND TRY_CAST(month AS INTEGER) IS NOT NULL
 def approx_visit_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and approximate visit-length quantiles per URL."""
     return ops.visit_length_quantiles(parsed_log(spark, data_dir))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's requests split into visits at half an hour without one."""
+    return ops.visitor_sessions(parsed_log(spark, data_dir))
+
+
+VISITOR_SESSIONS_SQL = PARSED_ACCESS_LOG_SQL + """
+, timed AS (
+  SELECT ip, url, CASE WHEN regexp_full_match(date || ' ' || time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       THEN try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') END AS sent
+  FROM log
+),
+marked AS (
+  SELECT *, CASE WHEN sent <= lag(sent) OVER (PARTITION BY ip ORDER BY sent) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+  FROM timed WHERE sent IS NOT NULL AND ip IS NOT NULL
+),
+visits AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY sent) AS visit FROM marked)
+SELECT ip, min(sent) AS session_start, max(sent) AS session_end, count(*) AS requests, count(DISTINCT url) AS pages,
+       arg_min(url, (sent, url)) AS entry_url, arg_max(url, (sent, url)) AS exit_url
+FROM visits GROUP BY ip, visit
+"""

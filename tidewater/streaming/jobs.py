@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater import session
 from tidewater.functions.messages import POST_SCHEMA, decode_messages
 from tidewater.operators import posts as post_ops
+from tidewater.plans.posts_sql import DECODED_POSTS_SQL
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import read_topic
 from tidewater.streaming import progress as progress_mod
@@ -114,6 +115,30 @@ def trending_hashtags_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def surging_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used more often in one hour than in the whole day before, published live and read back."""
+    from tidewater.streaming import surges
+    from tidewater.streaming.runner import drain
+
+    topic, run = _replayed(spark, data_dir, "post_messages", "surging_hashtags")
+    drain(surges.surging_hashtags_stream(spark, f"{run}/checkpoint", topic, f"{run}/surges", every=None))
+    return surges.current_surges(spark, f"{run}/surges")
+
+
+SURGING_HASHTAGS_SQL = DECODED_POSTS_SQL + """
+, uses AS (
+  SELECT date_trunc('hour', local_time) AS hour, unnest(hashtags) AS hashtag FROM timed WHERE local_time IS NOT NULL
+),
+hourly AS (SELECT hour, hashtag, count(*) AS n FROM uses WHERE hashtag IS NOT NULL GROUP BY 1, 2),
+compared AS (
+  SELECT h.hour AS window_start, h.hashtag, h.n AS count, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS previous_day
+  FROM hourly h LEFT JOIN hourly p ON p.hashtag = h.hashtag AND p.hour >= h.hour - INTERVAL 24 HOUR AND p.hour < h.hour
+  GROUP BY 1, 2, 3
+)
+SELECT * FROM compared WHERE count > 2 AND count > previous_day
+"""
+
+
 def run_complete(df: DataFrame, out: str, checkpoint: str):
     """Drain a complete-mode aggregate; each batch's full result lands under ``out``."""
     return run_available(df, mode="complete", checkpoint=checkpoint, foreach_batch=latest_result_writer(out))
