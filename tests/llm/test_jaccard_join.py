@@ -84,3 +84,15 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d")] * 3 + [(0, "A b c d")], "doc_id long, text string")
     assert sorted(map(tuple, jaccard_join.linked_components(docs).collect())) == [(0, 2, 0)] + [(1, 2, 0)] * 3
     assert jaccard_join.linked_components(docs.limit(0)).count() == 0
+
+
+def test_signatures_grow_in_proportion_to_the_text(spark):
+    """Near copies of one text whose shingles are all frequent."""
+    rng = random.Random(8)
+    counts = []
+    for n in (4_000, 32_000):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        docs = spark.createDataFrame([(edited(rng, base, n // 100),) for _ in range(4)], "text string")
+        hot = jaccard_join.np.where(jaccard_join.np.arange(2**18) % 4 == 0, 10**6, 0)
+        counts.append(jaccard_join.signatures(docs, 3, 90, hot, None).count())
+    assert counts[1] < 12 * counts[0]

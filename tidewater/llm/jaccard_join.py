@@ -25,14 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import hashing
-from tidewater.llm.tables import arrow_map, components, maybe_in, membership, stored, summed
+from tidewater.llm.tables import arrow_map, maybe_in, membership, stored, summed
+from tidewater.operators.graphs import components
 
 SHINGLE = 3
 PERCENT = 90
 COUNTER_BITS = 18  # shingles share 2**18 counters, which tell the frequent ones
 PROFILE_CELLS = 64
 FEW = 16  # nodes under one signature that are compared pair by pair
-CELLS = 16  # a pair of frequent shingles counts only within one of these cells
+CELLS = 16  # a pair of frequent shingles counts only within a cell; large sets have more cells
 
 
 def _sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,19 +76,31 @@ def shingle_counts(texts: DataFrame, k: int) -> np.ndarray:
     return summed(texts, count, 1 << COUNTER_BITS)
 
 
-def _pairs(values: np.ndarray, needed: int) -> np.ndarray:
+def _pairs(values: np.ndarray, needed: int, n_cells: int) -> np.ndarray:
     """Pairs of frequent shingles within a cell, from as many as make up for ``needed`` rare ones."""
-    cells = (values >> np.uint64(8)).astype(np.int64) % CELLS
+    cells = (values >> np.uint64(8)).astype(np.int64) % n_cells
     extra = np.ones(len(values), dtype=bool)
     extra[np.unique(cells, return_index=True)[1]] = False
     enough = np.searchsorted(np.cumsum(extra), needed) + 1
-    values, cells = values[:enough], cells[:enough]
+    order = np.argsort(cells[:enough], kind="stable")
+    values, cells = values[order], cells[order]
     out = []
-    for cell in range(CELLS):
-        own = values[cells == cell]
-        a, b = np.triu_indices(len(own), 1)
-        out.append(hashing.mixed(hashing.mixed(own[a]) + own[b]))
-    return np.concatenate(out)
+    for apart in range(1, len(values)):
+        same = cells[apart:] == cells[:-apart]
+        if not same.any():
+            break
+        out.append(hashing.mixed(hashing.mixed(values[:-apart][same]) + values[apart:][same]))
+    return np.concatenate(out) if out else values[:0]
+
+
+def _cell_counts(size: int, percent: int) -> set[int]:
+    """The numbers of cells for a set of this size: one per power of two among the sizes that it can be linked with.
+
+    Linked sets have one number in common. It grows with the size, so a set has
+    signatures in proportion to its size.
+    """
+    powers = range((size * percent // 100).bit_length(), (size * 100 // percent).bit_length() + 1)
+    return {max(CELLS, (1 << power) * (100 - percent) // 200) for power in powers}
 
 
 def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted: np.ndarray | None) -> DataFrame:
@@ -96,9 +109,10 @@ def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted
     A set of n shingles can miss at most ``slack`` of them in a linked one. A
     prefix is long enough when its rare shingles, and the frequent ones beyond
     the first of each cell, are more than that. Sets too small for this use
-    single shingles of either kind, as do those they can be linked with. Each
-    signature is given for the set's size class and the next one, so that sets
-    of neighbouring classes meet.
+    single shingles of either kind, as do those they can be linked with. With
+    ``wanted``, each signature that is left is given for the set's size class
+    and the next one, so that sets of neighbouring classes meet. ``percent`` is
+    at least 70.
     """
     frequent = totals > 2 * max(totals.mean(), 8)
     classes = (100 / percent) ** np.arange(1, 400)
@@ -115,16 +129,17 @@ def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted
         n_rare = np.bincount(rows[rare], minlength=len(sizes))
         sigs, owners = [values[alone]], [rows[alone]]
         for row in np.flatnonzero((n_rare < needed) & (sizes >= small)):
-            pairs = _pairs(values[first[row] + n_rare[row]:first[row] + sizes[row]], needed[row] - n_rare[row])
-            sigs.append(pairs)
-            owners.append(np.full(len(pairs), row))
+            for n_cells in _cell_counts(int(sizes[row]), percent):
+                pairs = _pairs(values[first[row] + n_rare[row]:first[row] + sizes[row]], needed[row] - n_rare[row], n_cells)
+                sigs.append(pairs)
+                owners.append(np.full(len(pairs), row))
         sig, row = np.concatenate(sigs), np.concatenate(owners)
-        size_class = np.searchsorted(classes, sizes[row], side="right").astype(np.uint64)
-        sig = np.concatenate([hashing.mixed(sig + size_class), hashing.mixed(sig + size_class + np.uint64(1))])
-        row = np.concatenate([row, row])
         if wanted is not None:
             kept = maybe_in(wanted, sig)
             sig, row = sig[kept], row[kept]
+            size_class = np.searchsorted(classes, sizes[row], side="right").astype(np.uint64)
+            sig = np.concatenate([hashing.mixed(sig + size_class), hashing.mixed(sig + size_class + np.uint64(1))])
+            row = np.concatenate([row, row])
         return pa.RecordBatch.from_arrays(
             [pa.array(sig.view(np.int64)), pa.array(keys[row].view(np.int64))], names=["sig", "key"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.tables import numbered, stored
+from tidewater.llm.tables import in_arrow, numbered, stored
 
 FANOUT = 3
 STEP = 3  # levels from one stored level to the next
@@ -71,7 +71,7 @@ def subtrees(level: DataFrame, proofs: bool) -> DataFrame:
                 kind = pa.list_(pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))) if proofs else pa.string()
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, kind)], names=[*part.schema.names, added.name])
 
-    return groups.mapInArrow(run, T.StructType([*groups.schema.fields, added]))
+    return in_arrow(groups, run, T.StructType([*groups.schema.fields, added]))
 
 
 def build(leaves: DataFrame, order: list[Column]) -> list[DataFrame]:

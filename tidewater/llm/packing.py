@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewater.llm.tables import in_arrow
+
 MAX_LENGTH = 2048
 END_ID = 1
 MEMO_WORDS = 1_000_000
@@ -111,8 +113,8 @@ def sequences(docs: DataFrame, tokenizer_file: str | None = None, longest: int =
                     [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()), strict=True)],
                     names=["doc_id", "start", "length", "ids", "doc_tokens"])
 
-    out = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
+    out = in_arrow(docs.select(F.col("doc_id").cast("bigint"), "text"), run,
+                   "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
     return out.withColumn("sequence_id", F.monotonically_increasing_id())
 
 

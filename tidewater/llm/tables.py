@@ -1,4 +1,4 @@
-"""Intermediate tables, fixed-size membership filters and connected components."""
+"""Work on Arrow batches, places in sorted tables and fixed-size membership filters."""
 
 from __future__ import annotations
 
@@ -12,19 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.session import run_dir
+from tidewater.session import stored
 
 FILTER_BITS = 26  # a filter has 2**26 bits (8 MB), however much is put in it
+BATCH_ROWS = 1000
 _CHUNK = 32768  # bits in one bitmap of bitmap_construct_agg
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that a lost
-    executor costs no recomputation and both readers see the same rows."""
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def in_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with batches of few rows, as each can hold a long text and both sides keep a whole batch in memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(setting, BATCH_ROWS)
+    return df.mapInArrow(function, schema)
 
 
 def numbered(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
@@ -66,7 +66,7 @@ def arrow_map(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
                 if out.num_rows:
                     yield out
 
-    return df.mapInArrow(run, schema)
+    return in_arrow(df, run, schema)
 
 
 def summed(df: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], length: int) -> np.ndarray:
@@ -91,7 +91,7 @@ def summed(df: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], length:
 
     out = np.zeros(-(-length // width) * width, dtype=np.int64)
     schema = "part bigint, counts array<bigint>"
-    for part, counts in df.mapInArrow(own, schema).groupBy("part").applyInArrow(add, schema).collect():
+    for part, counts in in_arrow(df, own, schema).groupBy("part").applyInArrow(add, schema).collect():
         out[part * width:(part + 1) * width] = counts
     return out[:length]
 
@@ -115,28 +115,3 @@ def membership(values: DataFrame) -> np.ndarray:
 def maybe_in(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     slot = (values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of links (a, b): each linked node with its component's smallest node.
-
-    Alternates two steps until every node has one neighbour, its component's
-    smallest: every node's larger neighbours move to its smallest neighbour,
-    then every node keeps only its smallest smaller neighbour and hangs the
-    others below that one. Each step is a minimum per node, combined before the
-    shuffle, and a join; no node's neighbours are ever gathered. ``links`` is
-    read more than once, so pass a stored table.
-    """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
-    while True:
-        both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
-        low = both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m"))
-        large = both.where("u > v").join(low, "v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
-        lowest = large.groupBy("v").agg(F.min("u").alias("m"))
-        small = (large.join(lowest, "v").select(F.explode(F.expr(
-            "CASE WHEN u = m THEN array(struct(v, m AS u)) ELSE array(struct(u AS v, m AS u)) END")).alias("e"))
-            .select("e.v", "e.u").where("v <> u").distinct())
-        edges = stored(small, "links")
-        roots = edges.unionByName(edges.select(F.col("u").alias("v"), "u")).groupBy("v").agg((F.min("u") < F.max("u")).alias("open"))
-        if not roots.agg(F.max("open")).first()[0]:
-            return edges.select(F.col("v").alias("node"), F.col("u").alias("root"))
