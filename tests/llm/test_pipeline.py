@@ -38,9 +38,10 @@ def test_rows_are_removed_one_by_one(spark, scratch):
 
 def test_quality_and_line_stages_drop_what_they_should(spark):
     good = " ".join(f"word{i}" for i in range(60))
-    docs = spark.createDataFrame([(1, "a", good, 9), (2, "b", "too short", 9), (3, "c", None, 9), (4, "d", "same words " * 60, 9)],
+    docs = spark.createDataFrame([(1, "a", good, 9), (2, "b", "too short", 9), (3, "c", None, 9), (4, "d", "same words " * 60, 9)]
+                                 + [(i, f"s{i}", good, 9) for i in range(5, 25)],
                                  "doc_id long, source string, text string, n_chars int")
-    assert [r.doc_id for r in corpus_pipeline.quality_rules(spark, docs, "").collect()] == [1]
+    assert [r.doc_id for r in corpus_pipeline.quality_rules(spark, docs, "").orderBy("doc_id").collect()] == [1, *range(5, 25)]
     run = "".join(f"shared line number {i} of a run\n" for i in range(4))
     docs = spark.createDataFrame([(1, "s", run + "own", 9), (2, "s", "mine\n" + run, 9), (3, "s", run, 9)], docs.schema)
     kept = {r.doc_id: r for r in corpus_pipeline.line_runs(spark, docs, "").collect()}

@@ -22,6 +22,7 @@ from tidewater.llm.tables import arrow_map, maybe_in, membership, stored
 SHINGLE = 5
 PERCENT = 80
 BANDS, BAND_ROWS = 5, 3  # two paragraphs at 80 % collide with odds of 97 %
+LEAST_SHINGLES = -(-PERCENT // (100 - PERCENT))  # different sets of fewer shingles are less alike than PERCENT
 MIN_WORDS = 30
 GAP = 30  # so many changed words may part two shared paragraphs of one passage
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)
@@ -50,34 +51,43 @@ def _keys(t: hashing.Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, sizes, hashing.mixed(keys)
 
 
-def signed_paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, n_words, key, bands) of every paragraph."""
+def placed_paragraphs(docs: DataFrame) -> DataFrame:
+    """(doc_id, at, n_words, key) of every paragraph."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         t, owner, at, _ = paragraphs(batch.column(1))
-        values, sizes, keys = _keys(t)
-        bands = np.zeros((len(sizes), BANDS), dtype=np.uint64)
-        for i, seed in enumerate(_SEEDS if len(sizes) else []):
-            least = np.minimum.reduceat(hashing.mixed(values ^ seed), np.cumsum(sizes) - sizes)
-            bands[:, i // BAND_ROWS] = hashing.mixed(bands[:, i // BAND_ROWS] + least + np.uint64(i))
+        _, _, keys = _keys(t)
         return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(owner)), pa.array(at), pa.array(t.counts), pa.array(keys.view(np.int64)),
-             hashing.lists(bands.ravel().view(np.int64), np.full(len(sizes), BANDS))],
-            names=["doc_id", "at", "n_words", "key", "bands"])
+            [batch.column(0).take(pa.array(owner)), pa.array(at), pa.array(t.counts), pa.array(keys.view(np.int64))],
+            names=["doc_id", "at", "n_words", "key"])
+
+    return arrow_map(docs, run, "doc_id bigint, at bigint, n_words bigint, key bigint")
 
-    return arrow_map(docs, run, "doc_id bigint, at bigint, n_words bigint, key bigint, bands array<bigint>")
 
+def paragraph_bands(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """(sig, key): the bands of each paragraph, or those that ``wanted`` lets through.
 
-def band_members(parts: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """(sig, key): the bands of each paragraph that ``wanted`` lets through."""
+    Equal paragraphs of a batch give them once. Paragraphs of fewer than
+    LEAST_SHINGLES have none, as they are like enough only to equal ones.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bands = batch.column(1).flatten().to_numpy()
-        kept = maybe_in(wanted, bands.view(np.uint64))
-        keys = np.repeat(batch.column(0).to_numpy(), BANDS)
-        return pa.RecordBatch.from_arrays([pa.array(bands[kept]), pa.array(keys[kept])], names=["sig", "key"])
+        values, sizes, keys = _keys(paragraphs(batch.column(0))[0])
+        new = np.zeros(len(keys), dtype=bool)
+        new[np.unique(keys, return_index=True)[1]] = True
+        new &= sizes >= LEAST_SHINGLES
+        values, sizes, keys = values[np.repeat(new, sizes)], sizes[new], keys[new]
+        bands = np.zeros((len(sizes), BANDS), dtype=np.uint64)
+        for i, seed in enumerate(_SEEDS if len(sizes) else []):
+            least = np.minimum.reduceat(hashing.mixed(values ^ seed), np.cumsum(sizes) - sizes)
+            bands[:, i // BAND_ROWS] = hashing.mixed(bands[:, i // BAND_ROWS] + least + np.uint64(i))
+        bands, keys = bands.ravel(), np.repeat(keys, BANDS)
+        if wanted is not None:
+            kept = maybe_in(wanted, bands)
+            bands, keys = bands[kept], keys[kept]
+        return pa.RecordBatch.from_arrays([pa.array(bands.view(np.int64)), pa.array(keys.view(np.int64))], names=["sig", "key"])
 
-    return arrow_map(parts.select("key", "bands"), run, "sig bigint, key bigint", rows=10_000).distinct()
+    return arrow_map(texts, run, "sig bigint, key bigint")
 
 
 def paragraph_sets(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -106,11 +116,14 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     that repeat a doc_id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    parts = stored(signed_paragraphs(docs), "paragraphs")
-    shared = (parts.select("key", F.explode("bands").alias("band")).groupBy("band")
-              .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("band"))
-    members = stored(band_members(parts, membership(shared)), "bands")
-    roots = linked_nodes(members, lambda wanted: paragraph_sets(docs.select("text"), wanted), PERCENT).withColumnRenamed("node", "key")
+    texts = docs.select("text")
+    parts = stored(placed_paragraphs(docs), "paragraphs")
+    # Half of a key's bits tell two keys under one band apart.
+    half = F.col("key").bitwiseAND(F.lit(2**31 - 1)).cast("int")
+    shared = (paragraph_bands(texts).select("sig", half.alias("half")).groupBy("sig")
+              .agg(F.min("half").alias("low"), F.max("half").alias("high")).where("low <> high").select("sig"))
+    members = stored(paragraph_bands(texts, membership(shared)).distinct(), "bands")
+    roots = linked_nodes(members, lambda wanted: paragraph_sets(texts, wanted), PERCENT).withColumnRenamed("node", "key")
     place = F.struct("doc_id", "at")
     keys = (parts.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "key", "left")
             .withColumn("root", F.coalesce("root", "key")))
