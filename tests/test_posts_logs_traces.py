@@ -183,7 +183,7 @@ def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
     rows = [(f"t{i % 7}", f"s{i}", t + timedelta(minutes=i)) for i in range(300)]
     df = TR.with_hour(spark.createDataFrame(rows, "trace_id string, span_id string, ts timestamp"))
     path = os.path.join(scratch, "c")
-    TR.compact_partitions(df, path, "hour", target_bytes=2000, bytes_per_row=100, input_bytes=30000)
+    TR.compact_partitions(df, path, "hour", target_bytes=2000, bytes_per_row=100)
     hours = sorted(p for p in os.listdir(path) if p.startswith("hour="))
     assert len(hours) == 5
     for h in hours:

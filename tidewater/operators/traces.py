@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.times import interval_seconds
 
@@ -113,34 +114,38 @@ def with_hour(spans: DataFrame, time: str = "ts") -> DataFrame:
 
 
 def compact_partitions(df: DataFrame, path: str, partition: str = "hour",
-                       target_bytes: int = TARGET_FILE_BYTES, bytes_per_row: int | None = None,
-                       input_bytes: int | None = None, mode: str = "errorifexists") -> None:
+                       target_bytes: int = TARGET_FILE_BYTES, bytes_per_row: int = 1,
+                       mode: str = "errorifexists") -> None:
     """Rewrite rows into one folder per ``partition`` value, zstd, files of at most ``target_bytes``.
 
-    Rows are range partitioned on (partition, ts) into tasks of at most about
-    ``target_bytes`` of input each (and at least one task per core), so a
-    heavy hour is split over several tasks rather than landing in one, and
-    each task writes a contiguous run of folders.
-    ``maxRecordsPerFile`` caps every file at the row count that fits the
-    target, from twice the average row size of the input files.
+    A file can only be cut at a number of rows, so rows of like size share
+    files: those within a factor of eight are written together, with as many
+    rows per file as fit if all were as wide as the widest. Most tables have one
+    or two such classes. Each is range partitioned on (partition, ts) into tasks
+    of at most about ``target_bytes`` (and at least one task per core), so a
+    heavy hour is split over several tasks, and each task writes a contiguous
+    run of folders. A single row above the target has a file of its own. A row
+    counts as ``bytes_per_row`` at least.
     """
-    spark = df.sparkSession
-    if input_bytes is None:
-        from tidewater.sources.tables import input_bytes as files_bytes
-
-        input_bytes = files_bytes(df)
-    tasks = max(spark.sparkContext.defaultParallelism, -(-input_bytes // target_bytes))
-    if bytes_per_row is None:
-        bytes_per_row = 2 * input_bytes // max(1, df.count())
-    max_rows = max(1, target_bytes // max(1, bytes_per_row))
-    (
-        df.repartitionByRange(tasks, partition, "ts")
-        .write.mode(mode)
-        .option("compression", "zstd")
-        .option("maxRecordsPerFile", max_rows)
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    size = F.lit(8 * (len(df.columns) - len(texts)))
+    for name in texts:
+        size = size + F.coalesce(F.octet_length(name), F.lit(0)) + 4
+    size = F.greatest(size, F.lit(bytes_per_row)).cast("bigint")
+    size_class = F.floor(F.log2(size) / 3)
+    classes = df.groupBy(size_class.alias("class")).agg(F.sum(size).alias("bytes"), F.max(size).alias("widest")).collect()
+    if not classes:
+        df.write.mode(mode).partitionBy(partition).parquet(path)
+    for i, found in enumerate(classes):
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-found.bytes // target_bytes))
+        (
+            df.where(size_class == found["class"]).repartitionByRange(tasks, partition, "ts")
+            .write.mode("append" if i else mode)
+            .option("compression", "zstd")
+            .option("maxRecordsPerFile", max(1, target_bytes // found.widest))
+            .partitionBy(partition)
+            .parquet(path)
+        )
 
 
 def service_summary_sql() -> str:
