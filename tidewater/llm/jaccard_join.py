@@ -147,18 +147,21 @@ def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted
 
 
 def sets_of(docs: DataFrame, k: int, wanted: np.ndarray) -> DataFrame:
-    """(key, shingles) of the sets whose key ``wanted`` lets through, each once."""
+    """(key, shingles) of the sets whose key ``wanted`` lets through, each at most once per task."""
+    given: set[int] = set()
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, values, sizes, keys = _sets(batch.column(0), k)
         kept = np.zeros(len(keys), dtype=bool)
         kept[np.unique(keys, return_index=True)[1]] = True
         kept &= maybe_in(wanted, keys) & (sizes > 0)
+        kept[kept] = [key not in given for key in keys[kept].tolist()]
+        given.update(keys[kept].tolist())
         return pa.RecordBatch.from_arrays(
             [pa.array(keys[kept].view(np.int64)),
              hashing.lists(values[np.repeat(kept, sizes)].view(np.int64), sizes[kept])], names=["key", "shingles"])
 
-    return arrow_map(docs, run, "key bigint, shingles array<bigint>").dropDuplicates(["key"])
+    return arrow_map(docs, run, "key bigint, shingles array<bigint>")
 
 
 def possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
@@ -185,7 +188,8 @@ def possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough."""
+    """The pairs (a, b) whose sets overlap enough; equal rows of ``sets`` count once."""
+    sets = sets.dropDuplicates(["key"])
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -201,17 +205,18 @@ def differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """(hub, key, size, parts): how each set of a group differs from the group's centre.
 
     The centre holds the shingles of more than half of the group's sets, so it
-    is at most twice as large as their mean.
+    is at most twice as large as their mean. Sets given more than once weigh more.
     """
     owned = groups.join(sets, "key")
     most = F.col("count") * 2 > F.col("nodes")
     centres = (owned.select("hub", F.explode("shingles").alias("part")).groupBy("hub", "part").count()
                .where(f"count > {FEW // 2}")  # every group has more than FEW sets
-               .join(groups.groupBy("hub").agg(F.count("*").alias("nodes")), "hub").where(most)
+               .join(owned.groupBy("hub").agg(F.count("*").alias("nodes")), "hub").where(most)
                .groupBy("hub").agg(F.collect_list("part").alias("centre")))
     centre = F.coalesce("centre", F.array().cast("array<bigint>"))
     parts = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
-    return owned.join(centres, "hub", "left").select("hub", "key", F.size("shingles").alias("size"), parts.alias("parts"))
+    apart = owned.join(centres, "hub", "left").select("hub", "key", F.size("shingles").alias("size"), parts.alias("parts"))
+    return apart.dropDuplicates(["hub", "key"])
 
 
 def nearest(apart: DataFrame, percent: int) -> DataFrame:
@@ -247,7 +252,7 @@ def sharing_differences(parts: DataFrame, percent: int) -> DataFrame:
     early = parts.join(least, "hub").where(f"{2 * percent} * at <= {percent} * (n - least) + {100 - percent} * size")
     met = f"{100 + percent} * (2 * {{0}}.at - {{0}}.n + {{1}}.n) <= {100 - percent} * (x.size + y.size)"
     return (outside.alias("x").join(early.alias("y"), ["hub", "part"])
-            .where("x.root <> y.root").where(met.format("x", "y")).where(met.format("y", "x"))
+            .where("x.root <> y.root").where(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)").where(met.format("x", "y")).where(met.format("y", "x"))
             .select(*_ordered("x.key", "y.key")))
 
 
@@ -256,14 +261,15 @@ def linked_nodes(members: DataFrame, sets: Callable[[np.ndarray], DataFrame], pe
     """(node, root) of the sets that are linked with others, from distinct (sig, key).
 
     Only sets that share a signature can be linked. ``sets`` gives (key,
-    shingles) of the keys that a membership filter lets through. ``profiles``
+    shingles) of the keys that a membership filter lets through, also repeatedly. ``profiles``
     (key, profile) save fetching sets that are large. ``members`` is read more
     than once, so pass a stored table.
     """
     plausible = lambda pairs: possible(pairs, profiles, percent) if profiles else pairs.distinct()
-    sizes = members.groupBy("sig").agg(F.count("*").alias("nodes"), F.min(F.struct(F.xxhash64("key"), "key"))["key"].alias("hub"))
-    few = members.join(sizes.where(f"nodes BETWEEN 2 AND {FEW}"), "sig")
-    groups = stored(members.join(sizes.where(f"nodes > {FEW}"), "sig").select("hub", "key").distinct(), "groups")
+    sizes = members.groupBy("sig").agg(F.count("*").alias("nodes"), F.min("key").alias("hub")).where("nodes > 1")
+    shared = stored(members.join(sizes, "sig"), "shared-signatures")
+    few = shared.where(f"nodes <= {FEW}")
+    groups = stored(shared.where(f"nodes > {FEW}").select("hub", "key").distinct(), "groups")
 
     pairs = few.select("sig", F.col("key").alias("a")).join(few.select("sig", F.col("key").alias("b")), "sig").where("a < b")
     near = stored(plausible(pairs.select("a", "b")), "pairs")
@@ -279,7 +285,11 @@ def linked_nodes(members: DataFrame, sets: Callable[[np.ndarray], DataFrame], pe
         .withColumn(name, F.coalesce(name, key))
     placed = stored(root_of(apart, "key", "root").join(root_of(first, "nearest", "main"), "hub"), "placed")
     parts = stored(ranked_parts(placed, percent), "difference-parts")
-    found = stored(verified(plausible(sharing_differences(parts, percent)), found_sets, percent), "links")
+    left = stored(plausible(sharing_differences(parts, percent)), "pairs")
+    if left.isEmpty():
+        return roots
+    ends = left.select(F.col("a").alias("key")).union(left.select("b")).distinct()
+    found = stored(verified(left, found_sets.join(ends, "key", "left_semi"), percent), "links")
     return roots if found.isEmpty() else components(links.unionByName(found))
 
 
