@@ -78,7 +78,7 @@ def test_changelog_latest_versions_equal_batch(spark, scratch, data_root):
     topic = os.path.join(scratch, "topic")
     jobs.replay_topic(messages, topic, slices=4)
     changelog = os.path.join(scratch, "changelog")
-    jobs.hourly_activity_stream(spark, topic, changelog, os.path.join(scratch, "ckpt"))
+    jobs.hourly_activity_stream(spark, topic, changelog, os.path.join(scratch, "ckpt"), max_files=1)
     log = sinks.read_changelog(spark, changelog)
     assert log.select("batch_id").distinct().count() > 1
     latest = post_ops.latest_versions(log, ["window_start", "window_end", "senderUsername"])
@@ -336,6 +336,20 @@ def test_hashtag_counts_stream_resumes(spark, scratch, data_root):
     assert rows_of(sinks.read_latest_result(spark, out)) == rows_of(batch)
 
 
+def test_job_runs_until_stopped(spark, scratch):
+    topic, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    land(spark, [post_message(1, datetime(2022, 3, 10, 10))], topic)
+    query = jobs.hashtag_counts_stream(spark, topic, out, os.path.join(scratch, "ckpt"), every="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, [post_message(2, datetime(2022, 3, 10, 11))], topic)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert [(r.hashtag, r["count"]) for r in sinks.read_latest_result(spark, out).collect()] == [("a", 2)]
+
+
 def test_hashtag_counts_batches_arrive_sorted(spark, scratch, data_root):
     messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "post_messages.parquet"))
     topic = os.path.join(scratch, "topic")

@@ -13,7 +13,7 @@ TARGET_FILE_BYTES = 100 * 1024 * 1024
 
 
 def assemble_traces(spans: DataFrame, idle: str = IDLE, watermark: str | None = None,
-                    bucket: str = "hour") -> DataFrame:
+                    bucket: str = "minute") -> DataFrame:
     """Sessions of each trace that close after ``idle`` without a new span.
 
     A span joins the session when it starts at most ``idle`` after the

@@ -24,15 +24,18 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 
-def read_topic(spark: SparkSession, path: str | None = None, streaming: bool = True,
+def read_topic(spark: SparkSession, path: str | dict | None = None, streaming: bool = True,
                kafka: dict | None = None, max_files_per_trigger: int | None = None,
                schema: T.StructType = TOPIC_SCHEMA) -> DataFrame:
     """Subscribe to a topic.
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``subscribe``,
     ``startingOffsets`` ...) the Kafka source is used; otherwise ``path`` is a
-    folder of topic files read from the earliest file on.
+    folder of topic files read from the earliest file on. The options can also
+    be given in place of ``path``.
     """
+    if isinstance(path, dict):
+        kafka = path
     if kafka:
         reader = spark.readStream if streaming else spark.read
         opts = {"startingOffsets": "earliest", **kafka}

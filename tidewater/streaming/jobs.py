@@ -5,6 +5,10 @@ operators the batch jobs use, and writes through a checkpointed sink, so a
 stopped job resumes without losing or double-counting messages. The
 ``(spark, data_dir)`` functions replay a stored topic table in arrival
 order and run the job over it to the end.
+
+``topic_path`` is a topic folder or a dict of Kafka options. With ``every``,
+such as "5 seconds", a job runs until it is stopped; without it, it reads what
+is there and stops. ``max_files`` bounds the files of one micro-batch.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from tidewater.plans.posts_sql import DECODED_POSTS_SQL
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import read_topic
 from tidewater.streaming import progress as progress_mod
-from tidewater.streaming.runner import run_available
+from tidewater.streaming.runner import run_stream
 from tidewater.streaming.sinks import changelog_writer, latest_result_writer
 
 LATENESS = "10 minutes"
@@ -72,28 +76,27 @@ def _replayed(spark: SparkSession, data_dir: str, table: str, name: str) -> tupl
     return topic, run
 
 
-def hourly_activity_stream(spark: SparkSession, topic_path: str, changelog: str, checkpoint: str,
-                           lateness: str = LATENESS):
+def hourly_activity_stream(spark: SparkSession, topic_path: str | dict, changelog: str, checkpoint: str,
+                           lateness: str = LATENESS, every: str | None = None, max_files: int | None = None):
     """Posts per sender per local hour in update mode, every update in a changelog.
 
-    Runs over what the topic holds now, then stops; re-running with the
-    same checkpoint continues from the saved offsets and state.
+    Running it again with the same checkpoint continues from the saved offsets and state.
     """
-    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
+    stream = read_topic(spark, topic_path, max_files_per_trigger=max_files)
     activity = post_ops.hourly_sender_activity(decode_messages(stream, POST_SCHEMA), watermark=lateness)
-    return run_available(activity, mode="update", checkpoint=checkpoint, foreach_batch=changelog_writer(changelog))
+    return run_stream(activity, every, mode="update", checkpoint=checkpoint, foreach_batch=changelog_writer(changelog))
 
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch progress of the hourly sender-activity stream over the post topic."""
     topic, run = _replayed(spark, data_dir, "post_messages", "stream_progress")
     with progress_mod.ProgressLog(spark) as log:
-        query = hourly_activity_stream(spark, topic, f"{run}/changelog", f"{run}/checkpoint")
+        query = hourly_activity_stream(spark, topic, f"{run}/changelog", f"{run}/checkpoint", max_files=1)
         return progress_mod.stream_progress(log, query)
 
 
-def trending_stream(spark: SparkSession, topic_path: str, checkpoint: str, out: str,
-                    mode: str = "append", lateness: str = LATENESS):
+def trending_stream(spark: SparkSession, topic_path: str | dict, checkpoint: str, out: str,
+                    mode: str = "append", lateness: str = LATENESS, every: str | None = None, max_files: int | None = None):
     """Trending hashtags with a watermark on local event time.
 
     ``append`` emits each window once, after the watermark passes its end;
@@ -101,17 +104,17 @@ def trending_stream(spark: SparkSession, topic_path: str, checkpoint: str, out:
     watermark are dropped in both. ``complete`` re-emits the whole result
     and keeps all state. Complete results land as whole tables per batch.
     """
-    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
+    stream = read_topic(spark, topic_path, max_files_per_trigger=max_files)
     trends = post_ops.trending_hashtags(decode_messages(stream, POST_SCHEMA), watermark=lateness)
     if mode == "complete":
-        return run_complete(trends, out, checkpoint)
-    return run_append(trends, out, checkpoint, mode)
+        return run_complete(trends, out, checkpoint, every)
+    return run_append(trends, out, checkpoint, mode, every)
 
 
 def trending_hashtags_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending hashtags emitted once per final window, late posts dropped."""
     topic, run = _replayed(spark, data_dir, "post_messages", "trending_append")
-    trending_stream(spark, topic, f"{run}/checkpoint", f"{run}/out", mode="append")
+    trending_stream(spark, topic, f"{run}/checkpoint", f"{run}/out", mode="append", max_files=1)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -139,49 +142,55 @@ SELECT * FROM compared WHERE count > 2 AND count > previous_day
 """
 
 
-def run_complete(df: DataFrame, out: str, checkpoint: str):
-    """Drain a complete-mode aggregate; each batch's full result lands under ``out``."""
-    return run_available(df, mode="complete", checkpoint=checkpoint, foreach_batch=latest_result_writer(out))
+def run_complete(df: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Run a complete-mode aggregate; each batch's full result lands under ``out``."""
+    return run_stream(df, every, mode="complete", checkpoint=checkpoint, foreach_batch=latest_result_writer(out))
 
 
-def run_append(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
-    """Drain an append-mode query into a Parquet sink.
+def run_append(df: DataFrame, out: str, checkpoint: str, mode: str = "append", every: str | None = None):
+    """Run an append-mode query into a Parquet sink.
 
     In ``update`` mode every emitted row goes to a changelog under ``out``
     with its batch id (see :func:`tidewater.streaming.sinks.changelog_writer`).
     """
     if mode == "update":
-        return run_available(df, mode="update", checkpoint=checkpoint, foreach_batch=changelog_writer(out))
-    return run_available(df, mode=mode, checkpoint=checkpoint, sink="parquet", path=out)
+        return run_stream(df, every, mode="update", checkpoint=checkpoint, foreach_batch=changelog_writer(out))
+    return run_stream(df, every, mode=mode, checkpoint=checkpoint, sink="parquet", path=out)
 
 
-def hashtag_counts_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str):
+def hashtag_counts_stream(spark: SparkSession, topic_path: str | dict, out: str, checkpoint: str,
+                          every: str | None = None, max_files: int | None = None):
     """Running uses per tag from the earliest offset, whole sorted result per batch."""
-    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
+    stream = read_topic(spark, topic_path, max_files_per_trigger=max_files)
     counts = post_ops.hashtag_counts(decode_messages(stream, POST_SCHEMA))
-    return run_complete(counts, out, checkpoint)
+    return run_complete(counts, out, checkpoint, every)
 
 
-def yearly_user_activity_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-                                year: str = post_ops.PERSIAN_YEAR):
+def yearly_user_activity_stream(spark: SparkSession, topic_path: str | dict, out: str, checkpoint: str,
+                                year: str = post_ops.PERSIAN_YEAR, every: str | None = None, max_files: int | None = None):
     """Posts per sender in a Jalali year, SQL over a named view of the stream."""
-    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
+    stream = read_topic(spark, topic_path, max_files_per_trigger=max_files)
     report = post_ops.yearly_user_activity(decode_messages(stream, POST_SCHEMA), year)
-    return run_complete(report, out, checkpoint)
+    return run_complete(report, out, checkpoint, every)
 
 
-def prepare_posts_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str):
+def prepare_posts_stream(spark: SparkSession, topic_path: str | dict, out: str, checkpoint: str,
+                         every: str | None = None, max_files: int | None = None):
     """Typed posts appended to a Parquet sink, undecodable messages to ``out``_rejects."""
     from tidewater.functions.messages import message_rejects
 
-    stream = read_topic(spark, topic_path, max_files_per_trigger=1)
-    q1 = run_append(post_ops.prepare_posts(decode_messages(stream, POST_SCHEMA)), out, checkpoint)
-    q2 = run_append(message_rejects(stream, POST_SCHEMA), out + "_rejects", checkpoint + "_rejects")
+    stream = read_topic(spark, topic_path, max_files_per_trigger=max_files)
+    q1 = run_append(post_ops.prepare_posts(decode_messages(stream, POST_SCHEMA)), out, checkpoint, every=every)
+    q2 = run_append(message_rejects(stream, POST_SCHEMA), out + "_rejects", checkpoint + "_rejects", every=every)
     return q1, q2
 
 
-def tag_posts_stream(spark: SparkSession, raw_topic: str, tagged_topic: str, checkpoint: str):
-    """Topic to topic: cleansed raw posts in, tagged posts out, keyed by post id."""
+def tag_posts_stream(spark: SparkSession, raw_topic: str, tagged_topic: str | dict, checkpoint: str,
+                     every: str | None = None, max_files: int | None = None):
+    """Topic to topic: cleansed raw posts in, tagged posts out, keyed by post id.
+
+    ``tagged_topic`` is a topic folder, or Kafka options that include ``topic``.
+    """
     from pyspark.sql import types as T
 
     from tidewater.operators.feeds import tag_posts
@@ -191,10 +200,15 @@ def tag_posts_stream(spark: SparkSession, raw_topic: str, tagged_topic: str, che
         T.StructField("page_id", T.LongType()), T.StructField("item_index", T.IntegerType()),
         T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
     ])
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(raw_topic)
+    raw = read_topic(spark, raw_topic, max_files_per_trigger=max_files, schema=schema)
     from tidewater.streaming.runner import drain
 
-    return drain(publish(tag_posts(raw), path=tagged_topic, checkpoint=checkpoint, trigger={"availableNow": True}))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    if isinstance(tagged_topic, dict):
+        query = publish(tag_posts(raw), checkpoint=checkpoint, kafka=tagged_topic, topic=tagged_topic["topic"], trigger=trigger)
+    else:
+        query = publish(tag_posts(raw), path=tagged_topic, checkpoint=checkpoint, trigger=trigger)
+    return query if every else drain(query)
 
 
 def replay_by_time(df: DataFrame, path: str, time: str, slices: int = 4) -> None:
@@ -232,8 +246,8 @@ def notification_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
-def deduplicated_trending_stream(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-                                 within: str = "1 hour"):
+def deduplicated_trending_stream(spark: SparkSession, topic_path: str | dict, out: str, checkpoint: str,
+                                 within: str = "1 hour", every: str | None = None, max_files: int | None = None):
     """Trending tags counting each post id once, complete result per batch.
 
     One watermark, on local event time with delay ``within``, serves both
@@ -242,7 +256,7 @@ def deduplicated_trending_stream(spark: SparkSession, topic_path: str, out: str,
     de-duplication state stays bounded on an endless topic; the windows use
     the same watermark.
     """
-    stream = decode_messages(read_topic(spark, topic_path, max_files_per_trigger=1), POST_SCHEMA)
+    stream = decode_messages(read_topic(spark, topic_path, max_files_per_trigger=max_files), POST_SCHEMA)
     local = post_ops.with_local_time(stream).withWatermark("local_time", within)
     firsts = local.dropDuplicatesWithinWatermark(["id"])
-    return run_complete(post_ops.windowed_tag_counts(firsts), out, checkpoint)
+    return run_complete(post_ops.windowed_tag_counts(firsts), out, checkpoint, every)

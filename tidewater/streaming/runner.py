@@ -41,6 +41,11 @@ def drain(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery
     return query
 
 
+def run_stream(df: DataFrame, every: str | None = None, **kwargs) -> StreamingQuery:
+    """Run until stopped, with a batch ``every`` so often; without it, process what is there and stop."""
+    return start_stream(df, every=every, **kwargs) if every else run_available(df, **kwargs)
+
+
 def run_available(df: DataFrame, **kwargs) -> StreamingQuery:
     """Process everything available now, then stop; re-runs pick up only new input."""
     return drain(start_stream(df, available_now=True, **kwargs))
