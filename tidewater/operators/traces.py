@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.times import interval_seconds
+from tidewater.operators.intervals import uncovered
 
 IDLE = "10 seconds"
 TARGET_FILE_BYTES = 100 * 1024 * 1024
@@ -206,6 +207,28 @@ def service_call_graph(spans: DataFrame) -> DataFrame:
     return met.groupBy("caller", "callee", "trace_id").agg(*sums).groupBy("caller", "callee").agg(*sums, F.count("*").alias("traces"))
 
 
+def service_self_time(spans: DataFrame) -> DataFrame:
+    """Per service and operation: spans, their total time and the part of it in which they wait for no direct child.
+
+    Copies of a span count once; a null or negative duration is 0. Time that
+    several children share is taken off once, and what a child runs outside its
+    parent's time takes off nothing. The children of one span are cut into parts
+    that do not overlap minute by minute, so a span with most children is spread.
+    """
+    start = F.unix_micros("ts")
+    timed = spans.withColumn("us", F.greatest(F.coalesce("duration_us", F.lit(0)), F.lit(0)))
+    children = timed.where("parent_span_id <> span_id AND us > 0").select(
+        "trace_id", F.col("parent_span_id").alias("span_id"), F.col("ts").alias("starts_at"),
+        F.timestamp_micros(start + F.col("us")).alias("ends_at"))
+    unique = timed.dropDuplicates(["trace_id", "span_id"])
+    shared = F.least(F.unix_micros("ends_at"), start + F.col("us")) - F.greatest(F.unix_micros("starts_at"), start)
+    waits = unique.join(uncovered(children, ["trace_id", "span_id"], "minute"), ["trace_id", "span_id"]).where(shared > 0)
+    none = F.lit(0).cast("bigint")
+    own = unique.select("service", "operation", F.lit(1).alias("spans"), F.col("us").alias("total_us"), F.col("us").alias("self_us"))
+    taken = waits.select("service", "operation", none.alias("spans"), none.alias("total_us"), (-shared).alias("self_us"))
+    return own.unionByName(taken).groupBy("service", "operation").agg(*[F.sum(c).alias(c) for c in ("spans", "total_us", "self_us")])
+
+
 def span_duration_quantiles(spans: DataFrame) -> DataFrame:
     """Span count and approximate p50, p90, p99 of ``duration_us`` per service and operation."""
     from tidewater.operators.sketches import approx_quantiles

@@ -96,6 +96,31 @@ WHERE p.service <> c.service GROUP BY 1, 2
 """
 
 
+def service_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time that each service and operation works itself instead of waiting for its calls."""
+    return ops.service_self_time(spans(spark, data_dir))
+
+
+SERVICE_SELF_TIME_SQL = """
+WITH u AS (
+  SELECT DISTINCT ON (trace_id, span_id) *, epoch_us(ts) AS s, epoch_us(ts) + greatest(coalesce(duration_us, 0), 0) AS e FROM spans
+),
+calls AS (
+  SELECT p.trace_id, p.span_id, greatest(c.s, p.s) AS s, least(c.e, p.e) AS e
+  FROM u p JOIN u c ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id AND c.span_id <> p.span_id
+),
+parts AS (
+  SELECT trace_id, span_id, e, greatest(s, max(e) OVER (
+           PARTITION BY trace_id, span_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS s
+  FROM calls WHERE e > s
+),
+waits AS (SELECT trace_id, span_id, sum(greatest(e - s, 0)) AS us FROM parts GROUP BY 1, 2)
+SELECT service, operation, count(*) AS spans, CAST(sum(e - s) AS BIGINT) AS total_us,
+       CAST(sum(e - s - coalesce(us, 0)) AS BIGINT) AS self_us
+FROM u LEFT JOIN waits USING (trace_id, span_id) GROUP BY 1, 2
+"""
+
+
 def span_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span count and approximate duration quantiles per service and operation."""
     return ops.span_duration_quantiles(spans(spark, data_dir))
