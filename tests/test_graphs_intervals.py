@@ -5,7 +5,8 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
-from tidewater.operators import alerts, intervals, posts, threads, traces
+from tidewater.operators import alerts, intervals, metrics, posts, threads, traces
+from tidewater.sources import post_table
 from tidewater.sources.stores import Store
 
 START = datetime(2022, 3, 7)
@@ -99,3 +100,51 @@ def test_store_deletes_only_expired_rows(spark):
     assert store.delete(expired()) == (100, len(gone))
     assert sorted(map(str, map(tuple, store.read().collect()))) == sorted(str(r) for r in rows if r not in gone)
     assert store.delete(expired()) == (100 - len(gone), 0)
+
+
+def test_uncovered_parts_and_latest_values(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(200):
+        start = START + timedelta(minutes=rng.randrange(0, 2880, 10))
+        rows.append((rng.choice("ab"), start, start + timedelta(minutes=rng.randrange(10, 200, 10))))
+    schema = "k string, starts_at timestamp, ends_at timestamp"
+    parts = [r.asDict() for r in intervals.uncovered(spark.createDataFrame(rows, schema), ["k"]).collect()]
+    for key in "ab":
+        minutes = lambda found: [s + timedelta(minutes=m) for k, s, e in found if k == key for m in range(0, int((e - s).total_seconds() // 60), 10)]
+        cut = minutes([(p["k"], p["starts_at"], p["ends_at"]) for p in parts])
+        assert len(cut) == len(set(cut)) and set(cut) == set(minutes(rows))
+        assert sum(p["opens"] for p in parts if p["k"] == key) == sum(m - timedelta(minutes=10) not in set(cut) for m in set(cut))
+
+
+def test_metric_alerts_of_long_and_short_runs(spark):
+    rng = random.Random(7)
+    series = {name: [(START + timedelta(seconds=15 * i), value) for i, value in enumerate(values)] for name, values in {
+        "m{a}": [1.0, 9.0] + [8.0] * 900 + [2.0, 9.0, 1.0], "m": [9.0] * 3, "mm": [9.0] * 9,
+        "m{b}": [rng.choice([9.0, 9.0, 8.0, 1.0, None, float("nan")]) for _ in range(700)]}.items()}
+    expected = []
+    for name, samples in series.items():
+        run = []
+        for time, value in [s for s in samples if s[1] is not None and s[1] == s[1]] + [(None, 0.0)]:
+            if value > 5:
+                run.append((time, value))
+                continue
+            late = [t for t, _ in run if t >= run[0][0] + timedelta(seconds=30)]
+            if late and name != "mm":
+                expected.append(("high", name, late[0], time, max(v for _, v in run)))
+            run = []
+    rows = [(name, *s) for name, samples in series.items() for s in samples]
+    got = metrics.metric_alerts(spark.createDataFrame(rows + rows[::3], "series string, ts timestamp, value double").repartition(5),
+                                (metrics.Threshold("high", "m", 5, 30),))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
+
+
+def test_posts_merge_alike_in_any_order(spark, sf001, scratch):
+    pages = spark.read.parquet(f"{sf001}/feed_pages.parquet")
+    post_table.merge_pages(pages, f"{scratch}/once")
+    for part in (2, 0, 1, 2):
+        post_table.merge_pages(pages.where(f"page_id % 3 = {part}"), f"{scratch}/parts")
+    post_table.compact(spark, f"{scratch}/parts", f"{scratch}/compact")
+    post_table.merge_pages(pages.where("page_id % 5 = 0"), f"{scratch}/compact")
+    once, *others = (sorted(map(str, post_table.current_posts(spark, f"{scratch}/{name}").collect())) for name in ("once", "parts", "compact"))
+    assert once and all(other == once for other in others)

@@ -15,6 +15,8 @@ from tidewater.functions.jalali import split_jalali
 from tidewater.functions.messages import is_json_object
 from tidewater.functions.text import hashtags
 from tidewater.functions.times import TEHRAN, utc_instant, wall_clock
+from tidewater.operators.intervals import with_latest
+from tidewater.session import stored
 
 POST_FIELDS = ["id", "content", "sendTime", "sendTimePersian", "senderName", "senderUsername", "type"]
 
@@ -32,11 +34,12 @@ def _parsed_pages(pages: DataFrame, source: str, items_field: str) -> DataFrame:
     )
 
 
-def page_items(pages: DataFrame, source: str = "posts", items_field: str = "items") -> DataFrame:
-    """One row per element of a successful page's item array: page_id, item_index, item."""
+def page_items(pages: DataFrame, source: str = "posts", items_field: str = "items",
+               keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """One row per element of a successful page's item array: item_index, item and the columns to keep of the page."""
     ok = _parsed_pages(pages, source, items_field).where("_ok")
-    return ok.select("page_id", F.posexplode(f"_p.{items_field}").alias("item_index", "item")).select(
-        "page_id", F.col("item_index").cast("int"), "item",
+    return ok.select(*keep, F.posexplode(f"_p.{items_field}").alias("item_index", "item")).select(
+        *keep, F.col("item_index").cast("int"), "item",
         F.expr("try_parse_json(item)").alias("_v"),
     )
 
@@ -52,10 +55,10 @@ def _field(v: str, name: str, as_type: str | None = None) -> Column:
     return F.expr(f"try_variant_get({v}, '$.{name}', 'variant')")
 
 
-def post_items(pages: DataFrame) -> DataFrame:
+def post_items(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """Items of post pages whose content is neither null nor empty."""
     content = _field("_v", "content", "string")
-    return page_items(pages, "posts", "items").where(content.isNotNull() & (content != ""))
+    return page_items(pages, "posts", "items", keep).where(content.isNotNull() & (content != ""))
 
 
 def cleanse_posts(pages: DataFrame) -> DataFrame:
@@ -77,6 +80,46 @@ def cleanse_posts(pages: DataFrame) -> DataFrame:
     )
 
 
+def poll_gaps(pages: DataFrame) -> DataFrame:
+    """Per page of posts, in order of fetched_at and page_id: posts, new_posts and whether posts may be missing before it.
+
+    A page lists the newest posts, so there is a ``gap`` if it shares none with
+    the page just before. Posts without an id are ignored, and so are pages
+    that hold no others. Only counts per hour are ordered in one task.
+    """
+    ids = stored(page_items(pages, keep=("fetched_at", "page_id")).select("fetched_at", "page_id", _field("_v", "id", "string").alias("id"))
+                 .where("id IS NOT NULL").distinct(), "page-ids")
+    place = F.struct("fetched_at", "page_id")
+    polls = with_latest(ids.groupBy("fetched_at", "page_id").agg(F.count("*").alias("posts")), "before", place, [], ["fetched_at", "page_id"])
+    new = ids.groupBy("id").agg(F.min(place).alias("first")).groupBy("first.page_id").agg(F.count("*").alias("new_posts"))
+    shared = (ids.join(polls.select("page_id", F.col("before.page_id").alias("before")), "page_id").select("page_id", "before", "id")
+              .join(ids.select(F.col("page_id").alias("before"), "id"), ["before", "id"], "left_semi").select("page_id").distinct())
+    return (polls.join(new, "page_id", "left").join(shared.withColumn("shared", F.lit(True)), "page_id", "left")
+            .select("page_id", "fetched_at", "posts", F.coalesce("new_posts", F.lit(0).cast("bigint")).alias("new_posts"),
+                    F.expr("before IS NOT NULL AND shared IS NULL").alias("gap")))
+
+
+POST_STATE = """id string, newest struct<fetched_at: timestamp, page_id: bigint, place: int, content: string, senderUsername: string,
+    sendTime: string, type: string, likeCount: bigint, commentCount: bigint>, first_seen timestamp, last_seen timestamp"""
+
+
+def post_states(pages: DataFrame) -> DataFrame:
+    """What some pages say of each post: its newest version and when it was first and last seen (POST_STATE)."""
+    whole = lambda name: F.when(F.expr(f"schema_of_variant(try_variant_get(_v, '$.{name}', 'variant'))") == "BIGINT", _field("_v", name, "bigint"))
+    version = F.struct(
+        "fetched_at", "page_id", (-F.col("item_index")).alias("place"),
+        *[_field("_v", name, "string").alias(name) for name in ("content", "senderUsername", "sendTime", "type")],
+        *[whole(name).alias(name) for name in ("likeCount", "commentCount")])
+    return merged_states(post_items(pages, ("fetched_at", "page_id")).select(
+        _field("_v", "id", "string").alias("id"), version.alias("newest"),
+        F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen")).where("id IS NOT NULL"))
+
+
+def merged_states(states: DataFrame) -> DataFrame:
+    """One state per post. Order and repeats of the states change nothing."""
+    return states.groupBy("id").agg(F.max("newest").alias("newest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 def profile_messages_from_pages(pages: DataFrame) -> DataFrame:
     """One message per profile in ``results``, keyed by ``login.username``."""
     items = page_items(pages, "profiles", "results")

@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import floor_to_seconds
+from tidewater.operators.intervals import with_latest
+
+
+class Threshold(NamedTuple):
+    """Raise ``alertname`` once a series of ``metric`` has been above ``threshold`` for ``hold`` seconds."""
+
+    alertname: str
+    metric: str
+    threshold: float
+    hold: int
+
+
+THRESHOLDS = (
+    Threshold("LatencyHigh", "request_latency_seconds", 60, 30),
+    Threshold("QueueBacklog", "queue_depth", 60, 30),
+    Threshold("MemoryPressure", "node_memory_used_bytes", 60, 30),
+)
 
 
 def sample_metrics(samples: DataFrame, every_s: int = 15) -> DataFrame:
@@ -66,8 +85,6 @@ def counter_increase(samples: DataFrame, every_s: int = 300) -> DataFrame:
     pairs across an interval edge are then added from one summary row per
     (series, interval), so a busy series is never ordered in one task.
     """
-    from pyspark.sql import Window
-
     valid = (
         samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
         .dropDuplicates(["series", "ts"])
@@ -90,3 +107,36 @@ def counter_increase(samples: DataFrame, every_s: int = 300) -> DataFrame:
         .otherwise(F.col("_first"))
     )
     return inside.select("series", "interval_start", (F.col("_inside") + edge).alias("increase"), "samples")
+
+
+def metric_alerts(samples: DataFrame, rules: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
+    """Alerts for series that stay above a threshold: alertname, series, starts_at, ends_at and peak.
+
+    A run of high samples lasts from one calm sample to the next. It raises an
+    alert at its first sample that is at least ``hold`` later than the run's
+    first, and the next calm sample ends it; ``ends_at`` is null while there is
+    none. Null and NaN values are left out, and copies of a sample change
+    nothing. Runs are summed up per hour first, so neither a busy series nor a
+    run that never ends is gathered in one task.
+    """
+    known = F.array(*[F.struct(F.lit(r.alertname).alias("alertname"), F.lit(r.metric).alias("metric"),
+                               F.lit(float(r.threshold)).alias("threshold"), F.lit(r.hold).alias("hold")) for r in rules])
+    metric = F.substring_index("series", "{", 1)
+    watched = (samples.where("value IS NOT NULL AND NOT isnan(value)")
+               .select("series", "ts", "value", F.explode(F.filter(known, lambda r: r.metric == metric)).alias("rule"))
+               .withColumns({"high": F.expr("value > rule.threshold"), "hour": F.date_trunc("hour", "ts")}))
+    high = F.col("high")
+    run = ["rule", "series", "calm"]
+    # A run is named by the calm sample before it; the calm one after it has the same.
+    runs = (with_latest(watched, "calm", F.when(~high, F.col("ts")), ["rule", "series"], ["ts"])
+            .withColumn("calm", F.coalesce("calm", F.lit("0001-01-01").cast("timestamp"))))
+    hours = runs.groupBy(*run, "hour").agg(
+        F.min(F.when(high, F.col("ts"))).alias("first"), F.max(F.when(high, F.col("ts"))).alias("last"),
+        F.max(F.when(high, F.col("value"))).alias("peak"), F.min(F.when(~high & (F.col("ts") > F.col("calm")), F.col("ts"))).alias("ends_at"))
+    whole = Window.partitionBy(*run)
+    held = lambda time: F.unix_micros(time) - F.unix_micros("first") >= F.col("rule.hold") * 1_000_000
+    raised = (hours.withColumns({"first": F.min("first").over(whole), "peak": F.max("peak").over(whole), "ends_at": F.min("ends_at").over(whole)})
+              .where(held("last")).groupBy(*run).agg(*[F.min(c).alias(c) for c in ("hour", "first", "peak", "ends_at")]))
+    return (runs.where(high).select(*run, "hour", "ts").join(raised, [*run, "hour"]).where(held("ts"))
+            .groupBy("rule", "series", "first", "ends_at", "peak").agg(F.min("ts").alias("starts_at"))
+            .select("rule.alertname", "series", "starts_at", "ends_at", "peak"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import integer_or_null, strip
+from tidewater.operators.intervals import with_latest
 
 
 def project_rename(df: DataFrame, columns: list[str], renames: dict[str, str]) -> DataFrame:
@@ -125,6 +126,23 @@ def vehicle_hourly_reports(kept: DataFrame) -> DataFrame:
     )
 
 
+def stop_headways(kept: DataFrame) -> DataFrame:
+    """Per route, direction and stop: trips, and the mean and longest time between successive ones in seconds.
+
+    ``kept`` comes from :func:`vehicle_report_etl`. A trip, one trip_id on one
+    date, passes a stop when it last reports it as its next one. Times are taken
+    between passes of the same date only; without any, both are null. Reports
+    that lack a time, route, direction, trip or stop are left out.
+    """
+    stop = ["route_id", "direction_id", "stop_id"]
+    known = kept.withColumnRenamed("next_stop_id", "stop_id").dropna(subset=[*stop, "trip_id", "time_received"])
+    passes = known.groupBy(*stop, "report_date", "trip_id").agg(F.max("time_received").alias("passed_at"))
+    seen = with_latest(passes, "previous", F.col("passed_at"), [*stop, "report_date"], ["passed_at"])
+    headway = F.unix_micros("passed_at") - F.unix_micros("previous")
+    return seen.groupBy(*stop).agg(
+        F.count("*").alias("trips"), (F.sum(headway) / F.count(headway) / 1e6).alias("mean_headway_s"), (F.max(headway) / 1e6).alias("max_headway_s"))
+
+
 def enrich_transactions(transactions: DataFrame, customers: DataFrame, on: str = "CustomerID",
                         how: str = "inner") -> DataFrame:
     """Transactions joined to customer gender and age.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater import session
 from tidewater.operators import feeds as ops
 from tidewater.operators import threads
+from tidewater.sources import post_table
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import publish_batch
 
@@ -77,6 +78,45 @@ SELECT id, thread_id, count(*) OVER (PARTITION BY thread_id) AS posts FROM named
 """
 
 
+def current_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all pages into the stored table of posts and read it; ``table`` is its folder, by default a new one."""
+    table = table or session.run_dir(spark, "current_posts")
+    post_table.merge_pages(feed_pages(spark, data_dir), table)
+    return post_table.current_posts(spark, table)
+
+
+CURRENT_POSTS_SQL = POST_PAGE_ITEMS_SQL + """
+, versions AS (
+  SELECT item ->> 'id' AS id, item, timezone('UTC', fetched_at) AS t,
+         row_number() OVER (PARTITION BY item ->> 'id' ORDER BY fetched_at DESC, page_id DESC, item_index) AS age
+  FROM items JOIN feed_pages USING (page_id)
+  WHERE json_type(item) = 'OBJECT' AND coalesce(item ->> 'content', '') != '' AND item ->> 'id' IS NOT NULL
+),
+seen AS (SELECT id, min(t) AS first_seen, max(t) AS last_seen FROM versions GROUP BY id)
+SELECT id, item ->> 'content' AS content, item ->> 'senderUsername' AS senderUsername, item ->> 'sendTime' AS sendTime, item ->> 'type' AS type,
+       CASE WHEN json_type(item, '$.likeCount') IN ('UBIGINT', 'BIGINT') THEN CAST(item ->> 'likeCount' AS BIGINT) END AS likeCount,
+       CASE WHEN json_type(item, '$.commentCount') IN ('UBIGINT', 'BIGINT') THEN CAST(item ->> 'commentCount' AS BIGINT) END AS commentCount,
+       first_seen, last_seen
+FROM versions JOIN seen USING (id) WHERE age = 1
+"""
+
+
+def feed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls before which posts may have been missed."""
+    return ops.poll_gaps(feed_pages(spark, data_dir))
+
+
+FEED_POLL_GAPS_SQL = POST_PAGE_ITEMS_SQL + """
+, ids AS (SELECT DISTINCT page_id, item ->> 'id' AS id FROM items WHERE json_type(item) = 'OBJECT' AND item ->> 'id' IS NOT NULL),
+polls AS (SELECT page_id, timezone('UTC', fetched_at) AS fetched_at, row_number() OVER (ORDER BY fetched_at, page_id) AS place
+          FROM feed_pages WHERE page_id IN (SELECT page_id FROM ids)),
+shown AS (SELECT *, lag(place) OVER (PARTITION BY id ORDER BY place) AS before FROM ids JOIN polls USING (page_id))
+SELECT page_id, fetched_at, count(*) AS posts, count(*) FILTER (WHERE before IS NULL) AS new_posts,
+       place > 1 AND count(*) FILTER (WHERE before = place - 1) = 0 AS gap
+FROM shown GROUP BY page_id, fetched_at, place
+"""
+
+
 def feed_profile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per profile, published keyed by username, read back from the topic."""
     topic = session.run_dir(spark, "profile_topic")

@@ -64,3 +64,29 @@ SELECT series, interval_start,
        count(*) AS samples
 FROM p GROUP BY series, interval_start
 """
+
+
+def metric_alerts(spark: SparkSession, data_dir: str, rules: tuple[ops.Threshold, ...] = ops.THRESHOLDS) -> DataFrame:
+    """An alert for each time a watched series stays above its threshold."""
+    return ops.metric_alerts(samples(spark, data_dir), rules)
+
+
+METRIC_ALERTS_SQL = """
+WITH s AS (
+  SELECT DISTINCT alertname, series, timezone('UTC', ts) AS ts, value, value > 60 AS high
+  FROM metric_samples JOIN (VALUES ('LatencyHigh', 'request_latency_seconds'), ('QueueBacklog', 'queue_depth'),
+                                   ('MemoryPressure', 'node_memory_used_bytes')) AS r(alertname, metric)
+    ON split_part(series, '{', 1) = metric
+  WHERE value IS NOT NULL AND NOT isnan(value)
+),
+n AS (
+  SELECT *, count(*) FILTER (WHERE NOT high) OVER (PARTITION BY alertname, series ORDER BY ts) AS run,
+         min(ts) FILTER (WHERE NOT high) OVER (PARTITION BY alertname, series ORDER BY ts
+                                               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS calm
+  FROM s
+),
+h AS (SELECT *, min(ts) OVER (PARTITION BY alertname, series, run) AS start, max(value) OVER (PARTITION BY alertname, series, run) AS top
+      FROM n WHERE high)
+SELECT alertname, series, min(ts) AS starts_at, calm AS ends_at, top AS peak
+FROM h WHERE ts >= start + INTERVAL 30 SECOND GROUP BY alertname, series, run, calm, top
+"""

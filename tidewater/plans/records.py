@@ -124,6 +124,26 @@ FROM ({_KEPT_VEHICLES}) GROUP BY route_id, report_hour
 """
 
 
+def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each stop is served."""
+    return ops.stop_headways(vehicle_report_etl(spark, data_dir))
+
+
+STOP_HEADWAYS_SQL = f"""
+WITH passes AS (
+  SELECT route_id, direction_id, next_stop_id AS stop_id, report_date, trip_id, max(time_received) AS t
+  FROM ({_KEPT_VEHICLES})
+  WHERE time_received IS NOT NULL AND route_id IS NOT NULL AND direction_id IS NOT NULL AND trip_id IS NOT NULL AND next_stop_id IS NOT NULL
+  GROUP BY ALL
+),
+gaps AS (
+  SELECT *, epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY route_id, direction_id, stop_id, report_date ORDER BY t)) AS gap FROM passes
+)
+SELECT route_id, direction_id, stop_id, count(*) AS trips, avg(gap) / 1e6 AS mean_headway_s, max(gap) / 1e6 AS max_headway_s
+FROM gaps GROUP BY 1, 2, 3
+"""
+
+
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with customer gender and age."""
     session.prepare(spark)
