@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
-from tidewater.operators import alerts, intervals, metrics, posts, threads, traces
+from tidewater.operators import alerts, graphs, intervals, metrics, posts, threads, traces
 from tidewater.sources import post_table
 from tidewater.sources.stores import Store
 
@@ -148,3 +148,17 @@ def test_posts_merge_alike_in_any_order(spark, sf001, scratch):
     post_table.merge_pages(pages.where("page_id % 5 = 0"), f"{scratch}/compact")
     once, *others = (sorted(map(str, post_table.current_posts(spark, f"{scratch}/{name}").collect())) for name in ("once", "parts", "compact"))
     assert once and all(other == once for other in others)
+
+
+def test_influence_solves_its_equations(spark):
+    rng = random.Random(8)
+    names = [f"n{i}" for i in range(40)]
+    links = [(rng.choice(names[:30]), "n0" if rng.random() < 0.3 else rng.choice(names)) for _ in range(90)]
+    got = dict(map(tuple, graphs.influence(spark.createDataFrame([(n,) for n in names * 2], "node string"),
+                                           spark.createDataFrame(links * 2, "a string, b string"), tolerance=1e-3).collect()))
+    out = {a: {y for x, y in links if x == a and y != a} for a in names}
+    idle = sum(got[a] for a in names if not out[a])
+    for b in names:
+        assert abs(got[b] - (0.15 + 0.85 * idle) / 40 - 0.85 * sum(got[a] / len(out[a]) for a in names if b in out[a])) < 1e-3
+    assert abs(sum(got.values()) - 1) < 1e-9
+    assert graphs.influence(spark.createDataFrame([], "node string"), spark.createDataFrame([], "a string, b string")).count() == 0

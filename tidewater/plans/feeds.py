@@ -78,6 +78,29 @@ SELECT id, thread_id, count(*) OVER (PARTITION BY thread_id) AS posts FROM named
 """
 
 
+def sender_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders of polled posts ranked by who answers them."""
+    return threads.sender_influence(feed_pages(spark, data_dir))
+
+
+# DuckDB: what every sender passes on to those it answers, summed over 200 steps.
+SENDER_INFLUENCE_SQL = "WITH RECURSIVE" + POST_PAGE_ITEMS_SQL.removeprefix("\nWITH") + """
+, posts AS (
+  SELECT DISTINCT item ->> 'id' AS id, item ->> 'senderUsername' AS sender, item ->> 'parentId' AS parent FROM items
+  WHERE json_type(item) = 'OBJECT' AND coalesce(item ->> 'content', '') != '' AND item ->> 'id' IS NOT NULL
+    AND item ->> 'senderUsername' IS NOT NULL
+),
+answers AS (SELECT DISTINCT r.sender AS a, p.sender AS b FROM posts r JOIN posts p ON p.id = r.parent WHERE r.sender <> p.sender),
+shares AS (SELECT a, b, 0.85::DOUBLE / count(*) OVER (PARTITION BY a) AS share FROM answers),
+moved AS (
+  SELECT DISTINCT sender, 0 AS step, 1.0::DOUBLE AS score FROM posts
+  UNION ALL SELECT b, step + 1, sum(score * share) FROM moved JOIN shares ON a = sender WHERE step < 200 GROUP BY b, step
+)
+SELECT sender, (SELECT count(*) FROM answers WHERE b = sender) AS repliers, sum(score) / sum(sum(score)) OVER () AS score
+FROM moved GROUP BY sender
+"""
+
+
 def current_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge all pages into the stored table of posts and read it; ``table`` is its folder, by default a new one."""
     table = table or session.run_dir(spark, "current_posts")
