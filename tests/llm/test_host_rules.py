@@ -44,7 +44,7 @@ def test_metrics_equal_a_plain_count(spark):
 def test_a_failing_host_takes_its_documents_with_it(spark):
     good = " ".join(f"w{i}" for i in range(40))
     rows = [("spam", "short")] * 95 + [("spam", good)] * 5 + [(f"h{i % 9}", good) for i in range(90)] + [(None, good)]
-    docs = spark.createDataFrame(rows, "source string, text string").selectExpr("*", "1 AS n_words", "'x' AS host")
+    docs = spark.createDataFrame(rows, "source string, text string").selectExpr("*", "1 AS n_words", "'x' AS host", "0 AS host_rate")
     kept = [(r.source, r.n_words) for r in host_rules.judge(docs).where("verdict.kept").collect()]
     assert len(kept) == 91 and ("spam", 1) not in kept and (None, 1) in kept
 

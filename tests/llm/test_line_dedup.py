@@ -23,7 +23,7 @@ def test_cuts_equal_a_plain_search(spark):
     rng = random.Random(5)
     rows = [(i, "\n".join(rng.choice(["a b", "c", "d  e", "", "é", "f"]) for _ in range(rng.randint(0, 14)))) for i in range(60)]
     rows += [(100, None), (101, "only one line"), (102, "x\ny\nz\n" * 50), (103, "q" * 50_000 + "\nx\ny\nz")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "'n' AS cut", "text", "1 AS text_key").repartition(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "'n' AS cut", "text", "1 AS text_key", "'x' AS n_removed_lines").repartition(4)
     got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.without_repeats(docs).collect()}
     assert got == slow(rows)
     assert line_dedup.without_repeats(docs.limit(0)).count() == 0

@@ -1,3 +1,6 @@
+import re
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -36,6 +39,39 @@ def test_held_out_languages(spark, folder):
     assert same > 0.98
 
 
+def best_reading(gain, token):
+    """The likeliest of all readings of a word, one by one: each character stands for a letter, a word break or nothing."""
+    choices = []
+    for c in re.sub(r"(.)\1{2,}", r"\1\1", token):
+        letters = toxicity.LOOKALIKES.get(c, c if "a" <= c <= "z" else "")
+        choices.append([*letters, None] if letters else [" ", None] if c in toxicity.GAPS else [" "])
+    best = (-np.inf, "")
+    for reading in product(*choices):
+        value, text, code, allowed = 0.0, "", [0, 0], True
+        for c, o, options in zip(re.sub(r"(.)\1{2,}", r"\1\1", token), reading, choices, strict=True):
+            if o is None:  # a gap, or a repeat of the letter before
+                allowed &= c in toxicity.GAPS or code[1] > 0 and chr(96 + code[1]) in options
+            elif o == " ":
+                allowed &= c not in toxicity.GAPS or code[1] > 0
+                value += gain[code[0]][code[1]][0] - np.log(27) if c in toxicity.GAPS else 0
+                text, code = text + o, [code[1], 0]
+            else:
+                letter = ord(o) - 96
+                value += gain[code[0]][code[1]][letter]
+                text, code = text + o, [code[1], letter]
+        if allowed:
+            best = max(best, (value + gain[code[0]][code[1]][0], text))
+    return best[1]
+
+
+def test_restored_words_are_the_likeliest_of_all_readings(spark):
+    rng = np.random.default_rng(1)
+    restorer = toxicity.Restorer(rng.integers(0, 50, (27, 27, 27)))
+    for _ in range(400):
+        token = "".join(rng.choice(list("abbl1!3$-. é"), rng.integers(1, 8)))  # made up for the test
+        assert restorer.word(token) == best_reading(restorer.gain, token)
+
+
 def test_disguised_words_are_restored(spark, folder):
     restorer = toxicity.Restorer(toxicity.letter_counts(spark.read.parquet(f"{folder}/documents.parquet").select("text")))
     texts = ["an 1d10t here", "st u p i d x", "so l o s e r.", "a looooser", "c.l.o.w.n", "plain words, 12 or 3rd."]  # made up for the test

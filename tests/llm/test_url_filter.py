@@ -19,7 +19,7 @@ def test_verdicts_equal_a_plain_search(spark):
     urls = [f"{rng.choice(['http', 'x'])}://{rng.choice(['', 'a.', 'B.a.', 'not'])}{rng.choice(['example.ORG', 'org', 'x', 'y.x'])}"
             f"{rng.choice(['', '/', '/en/', '/en/12', '/es/a', '/ES/'])}{rng.choice(['', '?q=/en/', '#t://z'])}" for _ in range(200)]
     urls += [None, "", "no scheme/org/", "://org/", "http://", "http://org/" + "p" * 100_000, urls[0], "http://É.org/é\nx"]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "'q' AS host", "1 AS digest")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "'q' AS host", "1 AS digest", "2 AS best")
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
     assert got == {i: slow(u) for i, u in enumerate(urls)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.llm import hashing
-from tidewater.llm.tables import arrow_map, stored
+from tidewater.llm.tables import arrow_map, free_name, stored
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
@@ -107,11 +107,12 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", name: str =
     """
     seen = measured(docs.select(F.col(host).alias("host"), F.col(text).alias("text")), "text", "m")
     rates = host_failure_rates(seen.select("host", base_failed("m").alias("failed")))
-    rates = rates.select(F.struct(F.col("host"), F.col("rate")).alias("_host_rate"))
     rows = measured(docs, text, name)
-    joined = rows.join(rates, rows[host] == F.col("_host_rate.host"), "left")
-    rate = F.col("_host_rate.rate")
+    found = free_name(rows, "host_rate")
+    rates = rates.select(F.struct("host", "rate").alias(found))
+    joined = rows.join(rates, rows[host] == F.col(f"{found}.host"), "left")
+    rate = F.col(f"{found}.rate")
     failed = base_failed(name)
     verdict = F.struct(*[F.col(f"{name}.{m}") for m in METRICS], failed.alias("base_failed"), rate.alias("host_rate"),
                        (~failed & (F.coalesce(rate, F.lit(0.0)) <= max_host_failures)).alias("kept"))
-    return joined.withColumn(name, verdict).drop("_host_rate")
+    return joined.withColumn(name, verdict).drop(found)

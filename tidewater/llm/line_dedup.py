@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import hashing
-from tidewater.llm.tables import arrow_map, maybe_in, membership
+from tidewater.llm.tables import arrow_map, free_name, maybe_in, membership
 
 MIN_LINES = 3
 MIN_WORDS = 50
@@ -110,13 +110,16 @@ def without_repeats(docs: DataFrame, min_lines: int = MIN_LINES, removed: str =
                     min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with repeated runs cut from ``text``, and the number of lines cut from each.
 
-    Needs doc_id and text; other columns pass through. Null and empty texts,
+    Needs doc_id and text; other columns pass through, but for one named
+    ``removed``, which is replaced. Null and empty texts,
     and texts shorter than a run, stay as they are.
     """
-    cuts = repeated_lines(docs, min_lines, min_words).select(F.struct("doc_id", "text_key", "cut").alias("_cut"))
-    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("_cut.doc_id"))
-                       & (F.xxhash64(docs["text"]) == F.col("_cut.text_key")), "left")
-    rows = joined.select(*[docs[c] for c in docs.columns], F.col("_cut.cut").alias(removed))
+    docs = docs.drop(removed)
+    found = free_name(docs, "cut")
+    cuts = repeated_lines(docs, min_lines, min_words).select(F.struct("doc_id", "text_key", "cut").alias(found))
+    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col(f"{found}.doc_id"))
+                       & (F.xxhash64(docs["text"]) == F.col(f"{found}.text_key")), "left")
+    rows = joined.select(*docs.columns, F.col(f"{found}.cut").alias(removed))
     at = docs.columns.index("text")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -46,6 +46,14 @@ def numbered(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
             .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("at"), "of"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that is no column of the table."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batch: pa.RecordBatch, rows: int = 500, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a part has at most ``rows`` rows and, but for one long text, ``size`` bytes of text."""
     texts = [pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns if pa.types.is_string(c.type)]

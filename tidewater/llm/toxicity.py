@@ -26,7 +26,8 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 GAPS = " .-_*"
 REMEMBERED = 40  # longer words are restored anew each time
 MAX_SAMPLE = 20_000
-MAX_WORDS = 500
+MIN_LIFT = 3  # how far, in standard deviations, a word is more frequent in toxic texts than chance explains
+PENALTY = 0.1  # of large weights
 
 
 def letter_counts(texts: DataFrame) -> np.ndarray:
@@ -163,8 +164,8 @@ class ToxicityModel:
 def fit(sample: DataFrame, restorer: Restorer, steps: int = 400) -> ToxicityModel:
     """Learn from (text, label), a bounded sample with labels 0 and 1; equal texts count once.
 
-    The words are the MAX_WORDS most over-represented in toxic texts, with at
-    least three of these each. Without toxic texts every score is low.
+    The words are all that at least three toxic texts hold and whose lift is
+    MIN_LIFT or more. Without toxic texts every score is low.
     """
 
     def words(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -179,21 +180,26 @@ def fit(sample: DataFrame, restorer: Restorer, steps: int = 400) -> ToxicityMode
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), -3.0)
     n, toxic = F.count("*"), F.sum("y")
     chosen = (seen.select("y", F.explode("words").alias("word")).groupBy("word").agg(n.alias("n"), toxic.alias("toxic"))
-              .where("toxic >= 3").withColumn("lift", (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share))
-              .where("lift > 0").orderBy(F.desc("lift"), "word").limit(MAX_WORDS).select("word"))
-    known = np.sort(np.array([r.word for r in chosen.collect()], dtype=np.int64).view(np.uint64))
-    some = F.array(*[F.lit(int(w)) for w in known.view(np.int64)]).cast("array<bigint>")
-    docs = seen.select("y", F.array_intersect("words", some).alias("words")).toArrow()
-    counts = docs.column("words").combine_chunks().value_lengths().to_numpy()
-    x = np.zeros((len(docs), len(known)))
-    x[np.repeat(np.arange(len(docs)), counts),
-      np.searchsorted(known, docs.column("words").combine_chunks().flatten().to_numpy().view(np.uint64))] = 1
-    y = docs.column("y").to_numpy()
+              .where((F.col("toxic") >= 3) & (F.col("toxic") - F.col("n") * share >= MIN_LIFT * F.sqrt(F.col("n") * share))).select("word"))
+    known = np.sort(chosen.toArrow().column("word").to_numpy().view(np.uint64))
+
+    def places(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = batch.column(0).flatten().to_numpy().view(np.uint64)
+        rows = np.repeat(np.arange(batch.num_rows), batch.column(0).value_lengths().to_numpy())
+        hit = np.isin(words, known)
+        return pa.RecordBatch.from_arrays(
+            [hashing.lists(np.searchsorted(known, words[hit]), np.bincount(rows[hit], minlength=batch.num_rows)), batch.column(1)],
+            names=["places", "y"])
+
+    docs = arrow_map(seen, places, "places array<bigint>, y double").toArrow()
+    found, y = docs.column("places").combine_chunks(), docs.column("y").to_numpy()
+    row, place = np.repeat(np.arange(len(docs)), found.value_lengths().to_numpy()), found.flatten().to_numpy()
+    texts = np.bincount(place, minlength=len(known))
     weights, bias = np.zeros(len(known)), np.log(share / (1 - share + 1e-9) + 1e-9)
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) - y
-        slope = x.T @ error + 0.3 * weights
-        weights -= slope / (0.25 * x.sum(axis=0) + 0.3) / 2
+        error = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[place], len(y)) + bias, -30, 30))) - y
+        slope = np.bincount(place, error[row], len(known)) + PENALTY * weights
+        weights -= slope / (0.25 * texts + PENALTY) / 2
         bias -= error.mean()
     return ToxicityModel(known, weights, float(bias))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import free_name
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HASH_PREFIX = 8  # hex digits joined on before whole digests are compared
 
@@ -52,7 +54,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     rank = F.struct((F.char_length("rule_host") + F.char_length("rule_path")).alias("length"),
                     F.char_length("rule_host").alias("host_length"), F.col("says").alias("verdict"),
                     F.concat("rule_host", "rule_path").alias("rule"))
-    best = (expanded.join(rules, "short").where("full = digest").groupBy("host", "path").agg(F.max(rank).alias("_best")))
+    found = free_name(pages, "best")
+    best = (expanded.join(rules, "short").where("full = digest").groupBy("host", "path").agg(F.max(rank).alias(found)))
     return placed.join(best, ["host", "path"], "left").select(
         *[placed[c] for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path",
-        F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+        F.col(f"{found}.rule").alias("rule"), F.coalesce(f"{found}.verdict", F.lit(default)).alias("verdict"))
