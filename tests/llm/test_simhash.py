@@ -47,6 +47,14 @@ def test_search_finds_all_within_the_radius(spark):
     assert simhash.within(table.limit(0), table).count() == 0
 
 
+def test_search_does_not_broadcast_its_tables(spark, scratch):
+    spark.createDataFrame([([1, 2],), ([1, 3],)], "fingerprint array<long>").write.parquet(f"{scratch}/prints")
+    prints = spark.read.parquet(f"{scratch}/prints")  # Spark expects few rows of so small a file
+    found = simhash.within(prints, prints)
+    assert found.count() == 4
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_likeness_of_changed_texts(spark):
     words = [f"word{i}" for i in range(300)]
     texts = [" ".join(words), " ".join(words[:290] + ["other"]), " ".join(f"else{i}" for i in range(300))]

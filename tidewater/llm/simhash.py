@@ -79,8 +79,10 @@ def within(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, blocks:
     cut into equal blocks. A pair that differs in ``radius`` bits has at least
     ``blocks - radius`` equal blocks, so it meets in the table of that choice.
     Fingerprints without a pair give no row. Null fingerprints are left out.
+    Neither side is broadcast: both have many times the rows that Spark expects
+    from the size of their files.
     """
     left = queries.select(F.col("fingerprint").alias("query"), F.explode(_tables("fingerprint", radius, blocks)).alias("key"))
     right = prints.select("fingerprint", F.explode(_tables("fingerprint", radius, blocks)).alias("key"))
-    return (left.join(right, "key").select("query", "fingerprint", distance("query", "fingerprint").alias("distance"))
+    return (left.join(right.hint("merge"), "key").select("query", "fingerprint", distance("query", "fingerprint").alias("distance"))
             .where(F.col("distance") <= radius).distinct())
