@@ -390,3 +390,11 @@ def test_trending_update_mode_never_exceeds_batch(spark, scratch, data_root):
     for r in latest:
         assert r["count"] > 2
         assert r["count"] <= batch[(r.window_start, r.hashtag)]
+
+
+def test_replay_reads_a_whole_slice_per_micro_batch(spark, scratch, monkeypatch):
+    day = datetime(2022, 3, 10)
+    land(spark, [post_message(i, day + timedelta(minutes=i)) for i in range(400)], os.path.join(scratch, "post_messages.parquet"))
+    monkeypatch.setattr(jobs, "REPLAY_FILE_BYTES", 1000)  # several files per slice
+    batches = [r.input_rows for r in jobs.stream_progress(spark, scratch).where("input_rows > 0").collect()]
+    assert len(batches) == 4 and sum(batches) == 400 and max(batches) < 110

@@ -13,6 +13,9 @@ is there and stops. ``max_files`` bounds the files of one micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from tidewater import session
 from tidewater.functions.messages import POST_SCHEMA, decode_messages
 from tidewater.operators import posts as post_ops
 from tidewater.plans.posts_sql import DECODED_POSTS_SQL
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import input_bytes, read_table
 from tidewater.sources.topics import read_topic
 from tidewater.streaming import progress as progress_mod
 from tidewater.streaming.runner import run_stream
@@ -29,51 +32,56 @@ from tidewater.streaming.sinks import changelog_writer, latest_result_writer
 LATENESS = "10 minutes"
 
 
-REPLAY_FILE_BYTES = 128 * 1024 * 1024
+REPLAY_FILE_BYTES = 8 * 1024 * 1024  # small, as one task reads a file
+
+
+def files_per_slice(df: DataFrame, slices: int) -> int:
+    """How many files each slice of a replayed table has; a stream that takes so many at once gets a slice per micro-batch."""
+    return max(1, -(-input_bytes(df) // (slices * REPLAY_FILE_BYTES)))
+
+
+def time_slices(df: DataFrame, time: str, slices: int) -> Iterator[DataFrame]:
+    """The rows in up to ``slices`` parts, one after the other in ``time``.
+
+    Bounds are approximate quantiles (``slices`` numbers reach the driver).
+    Every part has rows, dealt evenly over its files, so all cores share in
+    writing and reading it.
+    """
+    files = files_per_slice(df, slices)
+    first, *bounds = df.select(F.unix_micros(time).alias("_t")).approxQuantile("_t", [i / slices for i in range(slices)], 0.001) or [None]
+    edges = [None, *[F.timestamp_micros(F.lit(int(b))) for b in sorted(set(bounds) - {first})], None]
+    for low, high in pairwise(edges):
+        part = df if low is None else df.where(F.col(time) >= low)
+        part = part if high is None else part.where(F.col(time) < high)
+        yield part.repartition(files).sortWithinPartitions(time)
 
 
 def replay_topic(messages: DataFrame, path: str, slices: int = 8, time: str = "timestamp",
                  first_slice: int = 0) -> list[str]:
     """Land topic records as ``slices`` arrival-ordered folders, one write per slice.
 
-    Slice bounds are approximate quantiles of the arrival time (``slices - 1``
-    numbers reach the driver), and slices are written one after another so
-    file modification order follows arrival order, as on a live topic.
-    Within a slice, records are range partitioned on time into files of
-    about 128 MB of input each, so no slice is written by a single task.
+    Slices are written one after another so file modification order follows
+    arrival order, as on a live topic. The files of one slice have no order
+    among them, so a stream should take :func:`files_per_slice` at once.
     """
-    from tidewater.sources.tables import input_bytes
-
-    files = max(1, -(-input_bytes(messages) // (slices * REPLAY_FILE_BYTES)))
-    micros = messages.select(F.unix_micros(time).alias("_t"))
-    qs = [i / slices for i in range(1, slices)]
-    bounds = sorted(set(int(b) for b in micros.approxQuantile("_t", qs, 0.001)))
-    edges = [None, *bounds, None]
     written = []
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.unix_micros(time) >= lo)
-        if hi is not None:
-            cond = cond & (F.unix_micros(time) < hi)
-        out = f"{path}/slice={first_slice + i:05d}"
-        (messages.where(cond).repartitionByRange(files, F.col(time))
-         .sortWithinPartitions(time).write.mode("overwrite").parquet(out))
-        written.append(out)
+    for i, part in enumerate(time_slices(messages, time, slices)):
+        written.append(f"{path}/slice={first_slice + i:05d}")
+        part.write.mode("overwrite").parquet(written[-1])
     return written
 
 
 REPLAY_SLICES = 4
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str]:
-    """Replay a stored topic table; returns (topic folder, run folder)."""
+def _replayed(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str, int]:
+    """Replay a stored topic table; returns (topic folder, run folder, files per slice)."""
     session.prepare_streaming(spark)
     run = session.run_dir(spark, name)
     topic = f"{run}/topic"
-    replay_topic(read_table(spark, data_dir, table), topic, slices=REPLAY_SLICES)
-    return topic, run
+    messages = read_table(spark, data_dir, table)
+    replay_topic(messages, topic, slices=REPLAY_SLICES)
+    return topic, run, files_per_slice(messages, REPLAY_SLICES)
 
 
 def hourly_activity_stream(spark: SparkSession, topic_path: str | dict, changelog: str, checkpoint: str,
@@ -89,9 +97,9 @@ def hourly_activity_stream(spark: SparkSession, topic_path: str | dict, changelo
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch progress of the hourly sender-activity stream over the post topic."""
-    topic, run = _replayed(spark, data_dir, "post_messages", "stream_progress")
+    topic, run, files = _replayed(spark, data_dir, "post_messages", "stream_progress")
     with progress_mod.ProgressLog(spark) as log:
-        query = hourly_activity_stream(spark, topic, f"{run}/changelog", f"{run}/checkpoint", max_files=1)
+        query = hourly_activity_stream(spark, topic, f"{run}/changelog", f"{run}/checkpoint", max_files=files)
         return progress_mod.stream_progress(log, query)
 
 
@@ -113,8 +121,8 @@ def trending_stream(spark: SparkSession, topic_path: str | dict, checkpoint: str
 
 def trending_hashtags_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending hashtags emitted once per final window, late posts dropped."""
-    topic, run = _replayed(spark, data_dir, "post_messages", "trending_append")
-    trending_stream(spark, topic, f"{run}/checkpoint", f"{run}/out", mode="append", max_files=1)
+    topic, run, files = _replayed(spark, data_dir, "post_messages", "trending_append")
+    trending_stream(spark, topic, f"{run}/checkpoint", f"{run}/out", mode="append", max_files=files)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -123,7 +131,7 @@ def surging_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.streaming import surges
     from tidewater.streaming.runner import drain
 
-    topic, run = _replayed(spark, data_dir, "post_messages", "surging_hashtags")
+    topic, run, _ = _replayed(spark, data_dir, "post_messages", "surging_hashtags")
     drain(surges.surging_hashtags_stream(spark, f"{run}/checkpoint", topic, f"{run}/surges", every=None))
     return surges.current_surges(spark, f"{run}/surges")
 
@@ -211,22 +219,10 @@ def tag_posts_stream(spark: SparkSession, raw_topic: str, tagged_topic: str | di
     return query if every else drain(query)
 
 
-def replay_by_time(df: DataFrame, path: str, time: str, slices: int = 4) -> None:
+def replay_by_time(df: DataFrame, path: str, time: str, slices: int = REPLAY_SLICES) -> None:
     """Land any table as ``slices`` time-ordered writes into ``path``, one write per slice."""
-    from tidewater.sources.tables import input_bytes
-
-    files = max(1, -(-input_bytes(df) // (slices * REPLAY_FILE_BYTES)))
-    qs = [i / slices for i in range(1, slices)]
-    bounds = sorted(set(int(b) for b in df.select(F.unix_micros(time).alias("_t")).approxQuantile("_t", qs, 0.001)))
-    edges = [None, *bounds, None]
-    for i in range(len(edges) - 1):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.unix_micros(time) >= edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (F.unix_micros(time) < edges[i + 1])
-        df.where(cond).repartitionByRange(files, F.col(time)).sortWithinPartitions(time).write.mode(
-            "append").parquet(path)
+    for part in time_slices(df, time, slices):
+        part.write.mode("append").parquet(path)
 
 
 def notification_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +237,7 @@ def notification_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = session.run_dir(spark, "notification_stream")
     alerts = read_table(spark, data_dir, "alerts")
     replay_by_time(alerts, f"{run}/alerts", "starts_at")
-    stream = spark.readStream.schema(alerts.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/alerts")
+    stream = spark.readStream.schema(alerts.schema).option("maxFilesPerTrigger", files_per_slice(alerts, REPLAY_SLICES)).parquet(f"{run}/alerts")
     run_append(notification_stream(stream), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
