@@ -258,7 +258,7 @@ def sharing_differences(parts: DataFrame, percent: int) -> DataFrame:
 
 def linked_nodes(members: DataFrame, sets: Callable[[np.ndarray], DataFrame], percent: int,
                  profiles: DataFrame | None = None) -> DataFrame:
-    """(node, root) of the sets that are linked with others, from distinct (sig, key).
+    """(node, root) of the sets that are linked with others, from (sig, key).
 
     Only sets that share a signature can be linked. ``sets`` gives (key,
     shingles) of the keys that a membership filter lets through, also repeatedly. ``profiles``
@@ -266,6 +266,7 @@ def linked_nodes(members: DataFrame, sets: Callable[[np.ndarray], DataFrame], pe
     than once, so pass a stored table.
     """
     plausible = lambda pairs: possible(pairs, profiles, percent) if profiles else pairs.distinct()
+    members = members.repartition("sig").distinct()  # sizes, and the join with them, use the same shuffle
     sizes = members.groupBy("sig").agg(F.count("*").alias("nodes"), F.min("key").alias("hub")).where("nodes > 1")
     shared = stored(members.join(sizes, "sig"), "shared-signatures")
     few = shared.where(f"nodes <= {FEW}")
@@ -309,7 +310,7 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
     totals = shingle_counts(texts, k)
     shared = (signatures(texts, k, percent, totals, None).groupBy("sig")
               .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("sig"))
-    members = stored(signatures(texts, k, percent, totals, membership(shared)).distinct(), "signatures")
+    members = stored(signatures(texts, k, percent, totals, membership(shared)), "signatures")
     roots = linked_nodes(members, lambda wanted: sets_of(texts, k, wanted), percent, nodes)
 
     nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")

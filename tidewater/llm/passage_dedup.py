@@ -122,7 +122,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     half = F.col("key").bitwiseAND(F.lit(2**31 - 1)).cast("int")
     shared = (paragraph_bands(texts).select("sig", half.alias("half")).groupBy("sig")
               .agg(F.min("half").alias("low"), F.max("half").alias("high")).where("low <> high").select("sig"))
-    members = stored(paragraph_bands(texts, membership(shared)).distinct(), "bands")
+    members = stored(paragraph_bands(texts, membership(shared)), "bands")
     roots = linked_nodes(members, lambda wanted: paragraph_sets(texts, wanted), PERCENT).withColumnRenamed("node", "key")
     place = F.struct("doc_id", "at")
     keys = (parts.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "key", "left")
