@@ -65,3 +65,11 @@ def test_short_passages_are_found_amid_other_text(spark):
 def least_hash(text):
     values, _, _ = passage_dedup._keys(passage_dedup.paragraphs(pa.array([text]))[0])
     return int(passage_dedup.hashing.mixed(values).min())
+
+
+def test_paragraphs_that_no_others_resemble_are_not_kept_on_disk(spark, monkeypatch):
+    kept, stored = [], passage_dedup.stored
+    monkeypatch.setattr(passage_dedup, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    docs = [(i, " ".join(f"w{i}x{j}." if j % 12 == 0 else f"w{i}x{j}" for j in range(90))) for i in range(5)]
+    assert passage_dedup.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).count() == 0
+    assert kept and sum(table.count() for table in kept) == 0

@@ -256,12 +256,12 @@ def sharing_differences(parts: DataFrame, percent: int) -> DataFrame:
             .select(*_ordered("x.key", "y.key")))
 
 
-def linked_nodes(members: DataFrame, sets: Callable[[np.ndarray], DataFrame], percent: int,
+def linked_nodes(members: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int,
                  profiles: DataFrame | None = None) -> DataFrame:
     """(node, root) of the sets that are linked with others, from (sig, key).
 
     Only sets that share a signature can be linked. ``sets`` gives (key,
-    shingles) of the keys that a membership filter lets through, also repeatedly. ``profiles``
+    shingles) of at least the keys in a table, also repeatedly. ``profiles``
     (key, profile) save fetching sets that are large. ``members`` is read more
     than once, so pass a stored table.
     """
@@ -274,8 +274,8 @@ def linked_nodes(members: DataFrame, sets: Callable[[np.ndarray], DataFrame], pe
 
     pairs = few.select("sig", F.col("key").alias("a")).join(few.select("sig", F.col("key").alias("b")), "sig").where("a < b")
     near = stored(plausible(pairs.select("a", "b")), "pairs")
-    wanted = near.select("a").union(near.select("b")).union(groups.select("key")).distinct()
-    found_sets = stored(sets(membership(wanted)), "shingle-sets")
+    wanted = near.select(F.col("a").alias("key")).union(near.select("b")).union(groups.select("key")).distinct()
+    found_sets = stored(sets(wanted), "shingle-sets")
     apart = stored(differences(groups, found_sets), "differences")
     first = nearest(apart, percent)
     central = apart.join(first, "hub").where("key <> nearest").select(*_ordered("key", "nearest"))
@@ -311,7 +311,7 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
     shared = (signatures(texts, k, percent, totals, None).groupBy("sig")
               .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("sig"))
     members = stored(signatures(texts, k, percent, totals, membership(shared)), "signatures")
-    roots = linked_nodes(members, lambda wanted: sets_of(texts, k, wanted), percent, nodes)
+    roots = linked_nodes(members, lambda wanted: sets_of(texts, k, membership(wanted)), percent, nodes)
 
     nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "first", F.coalesce("root", "key").alias("root")))

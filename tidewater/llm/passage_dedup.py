@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tidewater.llm import hashing
 from tidewater.llm.jaccard_join import linked_nodes
-from tidewater.llm.tables import arrow_map, maybe_in, membership, stored
+from tidewater.llm.tables import arrow_map, marked, maybe_in, maybe_shared, membership, shared_signatures, stored
 
 SHINGLE = 5
 PERCENT = 80
@@ -61,31 +61,39 @@ def placed_paragraphs(docs: DataFrame) -> DataFrame:
             [batch.column(0).take(pa.array(owner)), pa.array(at), pa.array(t.counts), pa.array(keys.view(np.int64))],
             names=["doc_id", "at", "n_words", "key"])
 
-    return arrow_map(docs, run, "doc_id bigint, at bigint, n_words bigint, key bigint")
+    return arrow_map(docs, run, "doc_id bigint, at bigint, n_words bigint, key bigint NOT NULL")
 
 
-def paragraph_bands(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """(sig, key): the bands of each paragraph, or those that ``wanted`` lets through.
+def _bands(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of each paragraph and its key, once for equal paragraphs.
 
-    Equal paragraphs of a batch give them once. Paragraphs of fewer than
-    LEAST_SHINGLES have none, as they are like enough only to equal ones.
+    Paragraphs of fewer than LEAST_SHINGLES have none, as they are like enough
+    only to equal ones.
     """
+    values, sizes, keys = _keys(paragraphs(column)[0])
+    new = np.zeros(len(keys), dtype=bool)
+    new[np.unique(keys, return_index=True)[1]] = True
+    new &= sizes >= LEAST_SHINGLES
+    values, sizes, keys = values[np.repeat(new, sizes)], sizes[new], keys[new]
+    bands = np.zeros((len(sizes), BANDS), dtype=np.uint64)
+    for i, seed in enumerate(_SEEDS if len(sizes) else []):
+        least = np.minimum.reduceat(hashing.mixed(values ^ seed), np.cumsum(sizes) - sizes)
+        bands[:, i // BAND_ROWS] = hashing.mixed(bands[:, i // BAND_ROWS] + least + np.uint64(i))
+    return bands.ravel(), np.repeat(keys, BANDS)
+
+
+def marked_bands(texts: DataFrame) -> DataFrame:
+    """The bands of each paragraph, marked with its key."""
+    return arrow_map(texts, lambda batch: marked(*_bands(batch.column(0))), "marked bigint")
+
+
+def paragraph_bands(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """(sig, key): the bands of each paragraph that ``wanted``, a filter of shared signatures, lets through."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values, sizes, keys = _keys(paragraphs(batch.column(0))[0])
-        new = np.zeros(len(keys), dtype=bool)
-        new[np.unique(keys, return_index=True)[1]] = True
-        new &= sizes >= LEAST_SHINGLES
-        values, sizes, keys = values[np.repeat(new, sizes)], sizes[new], keys[new]
-        bands = np.zeros((len(sizes), BANDS), dtype=np.uint64)
-        for i, seed in enumerate(_SEEDS if len(sizes) else []):
-            least = np.minimum.reduceat(hashing.mixed(values ^ seed), np.cumsum(sizes) - sizes)
-            bands[:, i // BAND_ROWS] = hashing.mixed(bands[:, i // BAND_ROWS] + least + np.uint64(i))
-        bands, keys = bands.ravel(), np.repeat(keys, BANDS)
-        if wanted is not None:
-            kept = maybe_in(wanted, bands)
-            bands, keys = bands[kept], keys[kept]
-        return pa.RecordBatch.from_arrays([pa.array(bands.view(np.int64)), pa.array(keys.view(np.int64))], names=["sig", "key"])
+        bands, keys = _bands(batch.column(0))
+        kept = maybe_shared(wanted, bands)
+        return pa.RecordBatch.from_arrays([pa.array(bands[kept].view(np.int64)), pa.array(keys[kept].view(np.int64))], names=["sig", "key"])
 
     return arrow_map(texts, run, "sig bigint, key bigint")
 
@@ -117,30 +125,29 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     texts = docs.select("text")
-    parts = stored(placed_paragraphs(docs), "paragraphs")
-    # Half of a key's bits tell two keys under one band apart.
-    half = F.col("key").bitwiseAND(F.lit(2**31 - 1)).cast("int")
-    shared = (paragraph_bands(texts).select("sig", half.alias("half")).groupBy("sig")
-              .agg(F.min("half").alias("low"), F.max("half").alias("high")).where("low <> high").select("sig"))
-    members = stored(paragraph_bands(texts, membership(shared)), "bands")
-    roots = linked_nodes(members, lambda wanted: paragraph_sets(texts, wanted), PERCENT).withColumnRenamed("node", "key")
+    members = stored(paragraph_bands(texts, shared_signatures(marked_bands(texts))), "bands")
+    roots = linked_nodes(members, lambda wanted: paragraph_sets(texts, membership(wanted)), PERCENT).withColumnRenamed("node", "key")
+    roots = roots.unionByName(roots.select(F.col("root").alias("key"), "root").distinct())
     place = F.struct("doc_id", "at")
-    keys = (parts.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(roots, "key", "left")
-            .withColumn("root", F.coalesce("root", "key")))
-    groups = keys.groupBy("root").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <> last")
-    shared = keys.select("key", "root").join(groups.select("root", "first"), "root")
+    bounds = lambda window: (F.min(place).over(window), F.max(place).over(window))
+    parts = placed_paragraphs(docs).repartition("key").distinct()  # linked and equal paragraphs are found in the same shuffle
+    groups = parts.join(roots, "key").groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    low, high = bounds(Window.partitionBy("key"))
+    found = (parts.withColumn("low", low).withColumn("high", high).join(roots.join(groups, "root"), "key", "left")
+             .withColumn("first", F.coalesce("first", "low")).where(F.col("first") != F.coalesce("last", "high"))
+             .select("doc_id", "at", "n_words", F.coalesce("root", "key").alias("root"), F.col("first.doc_id").alias("first_doc"),
+                     (place != F.col("first")).alias("later")))
     order = Window.partitionBy("doc_id").orderBy("at")
     before = F.lag(F.struct("root", (F.col("at") + F.col("n_words")).alias("end"))).over(order)
-    found = stored(parts.select("doc_id", "at", "n_words", "key").distinct().join(shared, "key").withColumn("before", before)
-                   .withColumn("before", F.when(F.col("at") - F.col("before.end") <= GAP, F.col("before.root"))), "shared")
-    steps = (found.where("before IS NOT NULL").groupBy("before", "root").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-             .where("low <> high").select("before", "root", F.lit(0).alias("begins")))
-    later = F.when(place != F.col("first"), F.col("n_words")).otherwise(0)
+    # What a paragraph follows is known by one hash; one that follows nothing has a hash of its own.
+    step = F.when(F.col("at") - F.col("before.end") <= GAP, F.xxhash64("before.root", "root")).otherwise(F.xxhash64(F.lit("at"), "doc_id", "at"))
+    found = found.withColumn("before", before).withColumn("step", step).drop("before", "root")
+    low, high = bounds(Window.partitionBy("step"))
     end = F.max(F.col("at") + F.col("n_words"))
-    return (found.join(steps, ["before", "root"], "left").withColumn("begins", F.coalesce("begins", F.lit(1)))
+    return (found.withColumn("begins", F.when(low != high, 0).otherwise(1)).drop("step")
             .withColumn("passage", F.sum("begins").over(order))
             .groupBy("doc_id", "passage").agg(F.min("at").alias("start"), (end - F.min("at")).alias("n_words"),
-                                              F.sum(later).alias("removed_words"),
-                                              F.array_sort(F.collect_set("first.doc_id")).alias("first_docs"),
+                                              F.sum(F.when(F.col("later"), F.col("n_words")).otherwise(0)).alias("removed_words"),
+                                              F.array_sort(F.collect_set("first_doc")).alias("first_docs"),
                                               F.sum("n_words").alias("same"))
             .where((F.col("n_words") >= min_words) & (2 * F.col("same") >= F.col("n_words"))).drop("passage", "same"))

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.llm import hashing
 from tidewater.session import stored
 
 FILTER_BITS = 26  # a filter has 2**26 bits (8 MB), however much is put in it
+MARK_BITS = 26  # of the 64 that tell a signature and a key under it
 BATCH_ROWS = 1000
 _CHUNK = 32768  # bits in one bitmap of bitmap_construct_agg
 
@@ -123,3 +125,23 @@ def membership(values: DataFrame) -> np.ndarray:
 def maybe_in(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     slot = (values & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def marked(signatures: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One number per signature and key: the signature, with a mark of the key in place of its last MARK_BITS bits."""
+    low = np.uint64((1 << MARK_BITS) - 1)
+    return pa.RecordBatch.from_arrays([pa.array((signatures & ~low | hashing.mixed(keys ^ signatures) & low).view(np.int64))], names=["marked"])
+
+
+def shared_signatures(numbers: DataFrame) -> np.ndarray:
+    """A membership filter of the signatures that different keys have, from :func:`marked` numbers.
+
+    Each number is shuffled once, and nothing else is. Ask the filter with :func:`maybe_shared`.
+    """
+    signature = F.shiftrightunsigned("marked", MARK_BITS)
+    return membership(numbers.repartition(signature).groupBy(signature.alias("signature"))
+                      .agg(F.min("marked").alias("low"), F.max("marked").alias("high")).where("low <> high").select("signature"))
+
+
+def maybe_shared(bits: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    return maybe_in(bits, signatures >> np.uint64(MARK_BITS))
