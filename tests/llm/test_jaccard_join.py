@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tidewater.llm import jaccard_join
 
 
@@ -96,3 +98,9 @@ def test_signatures_grow_in_proportion_to_the_text(spark):
         hot = jaccard_join.np.where(jaccard_join.np.arange(2**18) % 4 == 0, 10**6, 0)
         counts.append(jaccard_join.signatures(docs, 3, 90, hot, None).count())
     assert counts[1] < 12 * counts[0]
+
+
+def test_each_set_is_given_once_though_its_copies_lie_in_many_tasks(spark):
+    docs = spark.createDataFrame([(i, f"a b c d {i % 2}") for i in range(40)] + [(None, "a null id")], "doc_id long, text string").repartition(8)
+    holders = jaccard_join.shingle_keys(docs, 3).groupBy("key").agg(F.min("doc_id").alias("first"))
+    assert jaccard_join.sets_of(docs, 3, holders).count() == 3

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import hashing
-from tidewater.llm.tables import arrow_map, maybe_in, membership, stored, summed
+from tidewater.llm.tables import arrow_map, marked, maybe_in, maybe_shared, membership, shared_signatures, stored, summed
 from tidewater.operators.graphs import components
 
 SHINGLE = 3
@@ -104,7 +104,7 @@ def _cell_counts(size: int, percent: int) -> set[int]:
 
 
 def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted: np.ndarray | None) -> DataFrame:
-    """(sig, key): the signatures of each document that ``wanted`` lets through.
+    """(sig, key): the signatures of each document that ``wanted`` lets through; without it, all of them as marked numbers.
 
     A set of n shingles can miss at most ``slack`` of them in a linked one. A
     prefix is long enough when its rare shingles, and the frequent ones beyond
@@ -134,29 +134,32 @@ def signatures(docs: DataFrame, k: int, percent: int, totals: np.ndarray, wanted
                 sigs.append(pairs)
                 owners.append(np.full(len(pairs), row))
         sig, row = np.concatenate(sigs), np.concatenate(owners)
-        if wanted is not None:
-            kept = maybe_in(wanted, sig)
-            sig, row = sig[kept], row[kept]
-            size_class = np.searchsorted(classes, sizes[row], side="right").astype(np.uint64)
-            sig = np.concatenate([hashing.mixed(sig + size_class), hashing.mixed(sig + size_class + np.uint64(1))])
-            row = np.concatenate([row, row])
+        if wanted is None:
+            return marked(sig, keys[row])
+        kept = maybe_shared(wanted, sig)
+        sig, row = sig[kept], row[kept]
+        size_class = np.searchsorted(classes, sizes[row], side="right").astype(np.uint64)
+        sig = np.concatenate([hashing.mixed(sig + size_class), hashing.mixed(sig + size_class + np.uint64(1))])
+        row = np.concatenate([row, row])
         return pa.RecordBatch.from_arrays(
             [pa.array(sig.view(np.int64)), pa.array(keys[row].view(np.int64))], names=["sig", "key"])
 
-    return arrow_map(docs, run, "sig bigint, key bigint")
+    return arrow_map(docs, run, "marked bigint" if wanted is None else "sig bigint, key bigint")
 
 
-def sets_of(docs: DataFrame, k: int, wanted: np.ndarray) -> DataFrame:
-    """(key, shingles) of the sets whose key ``wanted`` lets through, each at most once per task."""
-    given: set[int] = set()
+def sets_of(docs: DataFrame, k: int, holders: DataFrame) -> DataFrame:
+    """(key, shingles) of the sets in ``holders`` (key, first) and a few others.
+
+    Only the document ``first`` gives its set, so copies in other tasks do not
+    give it again. Rows that repeat a doc_id may do so.
+    """
+    wanted = membership(holders.select(F.col("key").bitwiseXOR(F.coalesce("first", F.lit(0))).alias("holder")))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, values, sizes, keys = _sets(batch.column(0), k)
-        kept = np.zeros(len(keys), dtype=bool)
-        kept[np.unique(keys, return_index=True)[1]] = True
-        kept &= maybe_in(wanted, keys) & (sizes > 0)
-        kept[kept] = [key not in given for key in keys[kept].tolist()]
-        given.update(keys[kept].tolist())
+        _, values, sizes, keys = _sets(batch.column(1), k)
+        ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+        kept = maybe_in(wanted, keys ^ ids) & (sizes > 0)
+        kept[kept] = np.isin(np.arange(kept.sum()), np.unique(keys[kept], return_index=True)[1])
         return pa.RecordBatch.from_arrays(
             [pa.array(keys[kept].view(np.int64)),
              hashing.lists(values[np.repeat(kept, sizes)].view(np.int64), sizes[kept])], names=["key", "shingles"])
@@ -308,10 +311,9 @@ def linked_components(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT)
     keys = stored(shingle_keys(docs, k), "shingle-keys")
     nodes = keys.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("profile").alias("profile"))
     totals = shingle_counts(texts, k)
-    shared = (signatures(texts, k, percent, totals, None).groupBy("sig")
-              .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("sig"))
-    members = stored(signatures(texts, k, percent, totals, membership(shared)), "signatures")
-    roots = linked_nodes(members, lambda wanted: sets_of(texts, k, membership(wanted)), percent, nodes)
+    shared = shared_signatures(signatures(texts, k, percent, totals, None))
+    members = stored(signatures(texts, k, percent, totals, shared), "signatures")
+    roots = linked_nodes(members, lambda wanted: sets_of(docs, k, nodes.join(wanted, "key").select("key", "first")), percent, nodes)
 
     nodes = (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "first", F.coalesce("root", "key").alias("root")))
