@@ -398,3 +398,8 @@ def test_replay_reads_a_whole_slice_per_micro_batch(spark, scratch, monkeypatch)
     monkeypatch.setattr(jobs, "REPLAY_FILE_BYTES", 1000)  # several files per slice
     batches = [r.input_rows for r in jobs.stream_progress(spark, scratch).where("input_rows > 0").collect()]
     assert len(batches) == 4 and sum(batches) == 400 and max(batches) < 110
+
+
+def test_a_small_topic_is_replayed_in_files_for_several_cores(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "input_bytes", lambda df: 64 * 1024 * 1024)
+    assert jobs.files_per_slice(spark.range(1), 4) >= 8

@@ -32,7 +32,7 @@ from tidewater.streaming.sinks import changelog_writer, latest_result_writer
 LATENESS = "10 minutes"
 
 
-REPLAY_FILE_BYTES = 8 * 1024 * 1024  # small, as one task reads a file
+REPLAY_FILE_BYTES = 2 * 1024 * 1024  # small, as one task reads a file and all cores should have an equal share
 
 
 def files_per_slice(df: DataFrame, slices: int) -> int:
