@@ -1,5 +1,9 @@
 """Access-log, text and record operators on small made-up rows with odd cases."""
 
+import random
+from collections import Counter
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from tidewater.operators import records as R
@@ -56,6 +60,50 @@ def test_visits_and_tops(spark):
     assert months["04"] == ("/c", 1) or months["04"] == ("", 1)
 
 
+def slow_sessions(rows):
+    """Sessions of (ip, time, url) by walking through each visitor's requests."""
+    found = []
+    for ip in {r[0] for r in rows} - {None}:
+        visit = []
+        for at, url in [*sorted(((t, u) for i, t, u in rows if i == ip), key=lambda r: (r[0], r[1] or "")), (datetime.max, None)]:
+            if visit and at - visit[-1][0] > timedelta(minutes=30):
+                urls = [u for _, u in visit]
+                found.append((ip, visit[0][0], visit[-1][0], len(visit), len({*urls} - {None}), urls[0], urls[-1]))
+                visit = []
+            visit.append((at, url))
+    return Counter(found)
+
+
+def session_log(spark, rows):
+    return spark.createDataFrame([(i, f"{t:%Y-%m-%d}", f"{t:%H:%M:%S}", u) for i, t, u in rows], "ip string, date string, time string, url string")
+
+
+def test_sessions_equal_a_walk_through_the_log(spark):
+    """Made-up requests: gaps around half an hour, one busy visitor, repeats, null fields, times before 1970."""
+    rng, rows = random.Random(5), []
+    for ip, n in (("busy", 900), ("a", 60), ("b", 60), (None, 5), ("", 5)):
+        at = datetime(1969, 12, 31, 20)
+        for _ in range(n):
+            at += timedelta(seconds=rng.choice([0, 0, 1, 59, 600, 1799, 1800, 1800, 1801, 3600, 90_000]))
+            rows += [(ip, at, rng.choice(["/a", "/b", "/B", "/é", None]))] * rng.choice([1, 1, 2])
+    log = session_log(spark, rows).unionByName(spark.createDataFrame(
+        [("a", "2014-02-30", "10:00:00", "/x"), ("a", "2014-02-03", "10:00", "/x"), ("a", None, "10:00:00", "/x")],
+        "ip string, date string, time string, url string"))
+    assert Counter(map(tuple, W.visitor_sessions(log).collect())) == slow_sessions(rows)
+    assert W.visitor_sessions(log.limit(0)).count() == 0
+
+
+def test_sessions_need_few_shuffles(spark):
+    """The requests are shuffled once for the sessions' starts and for their pages."""
+    log = session_log(spark, [("a", datetime(2014, 1, 1), "/")])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = W.visitor_sessions(log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("- Exchange hashpartitioning") <= 5 and plan.count("ReusedExchange") == 1
+
+
 def test_top_page_tie_goes_to_greater_url(spark):
     df = spark.createDataFrame([("f", "2014-02-01 t /a ip 1"), ("f", "2014-02-01 t /b ip 1")], "log_file string, line string")
     got = [(r.month, r.url) for r in W.top_page_per_month(W.parse_access_log(df)).collect()]

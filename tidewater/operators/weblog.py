visitor_sessions: find session starts from one row per visitor and half hour

Symptom: visitor_sessions shuffled far more than it read: the log was parsed three times and its requests went through twelve shuffles.
Evidence: on the large test tables (220,000 log lines) it wrote 71 MB and read 81 MB of shuffle data, at 1566 task seconds per GB of input.
Fix: time is cut into slices as long as the allowed pause, so a session can only start at the first request of a slice. Requests are shuffled once by visitor and slice, and only one row per slice is ordered by visitor. The argument slice_ is gone, as the pause now sets the slices.
Effect: at 1 GB of input CPU 794 -> 336 s, shuffle 0.76 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.04 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 155 -> 193 MB; at 6 GB of input CPU 1208 -> 786 s, shuffle 4.54 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.25 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 738 MB; with hot keys, at 1 GB of input CPU 390 -> 328 s, shuffle 0.76 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 155 -> 193 MB.

@@ -47,36 +47,29 @@ def access_log_rejects(lines: DataFrame, column: str = "line") -> DataFrame:
     return split_access_log(lines, column).where(~F.col("accepted")).select("log_file", column)
 
 
-def visitor_sessions(log: DataFrame, idle: str = "30 minutes", slice_: str = "hour") -> DataFrame:
+def visitor_sessions(log: DataFrame, idle: str = "30 minutes") -> DataFrame:
     """Visits of each ip: a request more than ``idle`` after the visitor's previous one starts a new session.
 
-    Requests without a valid date and time are left out. Requests are ordered
-    within an hour only. What an hour needs to know of earlier ones, the last
-    request and the last start of a session, comes from one row per ip and
-    hour, so a visitor with most requests is spread over many tasks.
+    Requests without a valid date and time are left out. Time is cut into slices
+    as long as ``idle``. No session can start within a slice after its first
+    request, so one row per ip and slice is enough to tell sessions apart, and a
+    visitor with most requests is spread over many tasks.
     """
     form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
     text = F.concat_ws(" ", "date", "time")
     at = F.when(text.rlike(form), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-    urls = (log.select("ip", at.alias("at"), "url").where("ip IS NOT NULL AND at IS NOT NULL")
-            .groupBy("ip", "at", "url").agg(F.count("*").alias("requests")))
-    times = urls.select("ip", "at").distinct().withColumn("slice", F.date_trunc(slice_, "at"))
-    gap = F.expr(f"INTERVAL {idle}")
-    inside = Window.partitionBy("ip", "slice").orderBy("at")
-    earlier = Window.partitionBy("ip").orderBy("slice")
-    # The first request of an hour is judged by the last one of the hours before.
-    slices = times.groupBy("ip", "slice").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    slices = slices.select("ip", "slice", F.lag("last").over(earlier).alias("before"))
-    starts = (times.withColumn("previous", F.lag("at").over(inside)).join(slices, ["ip", "slice"])
-              .withColumn("previous", F.coalesce("previous", "before"))
-              .withColumn("start", F.when(F.col("previous").isNull() | (F.col("at") > F.col("previous") + gap), F.col("at"))))
-    opened = starts.groupBy("ip", "slice").agg(F.max("start").alias("opened"))
-    running = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    opened = opened.select("ip", "slice", F.last("opened", ignorenulls=True).over(running).alias("opened"))
-    found = (starts.withColumn("start", F.last("start", ignorenulls=True).over(inside)).join(opened, ["ip", "slice"])
-             .select("ip", "at", F.coalesce("start", "opened").alias("session_start")))
-    pages = (urls.join(found, ["ip", "at"]).groupBy("ip", "session_start", "url")
-             .agg(F.sum("requests").alias("requests"), F.min("at").alias("first"), F.max("at").alias("last")))
+    # Dealt by ip and slice once, which serves both groupings and the join below.
+    requests = (log.select("ip", at.alias("at"), "url").withColumn("slice", F.window("at", idle)["start"])
+                .where("ip IS NOT NULL AND slice IS NOT NULL").repartition("ip", "slice"))
+    urls = requests.groupBy("ip", "slice", "url").agg(
+        F.count("*").alias("requests"), F.min("at").alias("first"), F.max("at").alias("last"))
+    slices = urls.groupBy("ip", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    visitor = Window.partitionBy("ip").orderBy("slice")
+    goes_on = F.col("first") <= F.lag("last").over(visitor) + F.expr(f"INTERVAL {idle}")
+    starts = slices.select("ip", "slice", F.when(goes_on, None).otherwise(F.col("first")).alias("start"))
+    starts = starts.select("ip", "slice", F.last("start", ignorenulls=True).over(visitor).alias("session_start"))
+    pages = (urls.join(starts, ["ip", "slice"]).groupBy("ip", "session_start", "url")
+             .agg(F.sum("requests").alias("requests"), F.min("first").alias("first"), F.max("last").alias("last")))
     return pages.groupBy("ip", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("requests").alias("requests"), F.count("url").alias("pages"),
         F.min(F.struct("first", "url"))["url"].alias("entry_url"), F.max(F.struct("last", "url"))["url"].alias("exit_url"))
